@@ -81,3 +81,34 @@ def rank_in_groups(
 
 
 _BUCKET = "__bucket"
+
+
+def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int, numbered=None) -> tuple[DataFrame, int]:
+    """Materialize ``df`` with consecutive ids ``start, start+1, ...`` in ``order_cols`` order.
+
+    Used to issue surrogate keys.  The rows are range-partitioned, sorted and
+    written once through ``checkpoint()`` (which also cuts the lineage, so a
+    lost executor cannot renumber them); the per-partition counts -- one
+    small row per partition -- then give each partition its offset.
+    ``numbered`` (a boolean Column) limits numbering to some rows, which must
+    sort first: other rows get a NULL id.  Returns the frame and the number of
+    ids issued.
+    """
+    flag = numbered if numbered is not None else F.lit(True)
+    keyed = df.withColumn("__numbered", flag)
+    order = [F.col("__numbered").desc(), *[F.col(c) for c in order_cols]]
+    ranged = (
+        keyed.repartitionByRange(_partition_count(df), *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+        .checkpoint()
+    )
+    counts = dict(ranged.filter("__numbered").groupBy(_PID).count().collect())
+    offsets, total = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col(_PID) + 1) if offsets else F.lit(0)
+    out = ranged.withColumn(id_col, F.when(F.col("__numbered"), (F.lit(start) + offset + F.col(_LOCAL)).cast("long")))
+    return out.drop(_PID, _LOCAL, "__numbered"), total

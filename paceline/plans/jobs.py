@@ -69,6 +69,13 @@ def create_tables_in_scratch(spark: SparkSession, root: str) -> DataFrame:
     return create_tables(spark, scratch_folder(spark, "create-tables"))
 
 
+# Over a folder where all five tables already exist: nothing is created.
+CREATE_TABLES_EXISTING_SQL = """
+SELECT * FROM (VALUES ('athletes', false, 5), ('target_races', false, 5), ('match_results', false, 14),
+  ('practice_sessions', false, 12), ('practice_menus', false, 12)) t(table_name, created, column_count)
+"""
+
+
 # -- ingest ----------------------------------------------------------------------
 
 
@@ -177,3 +184,44 @@ def peaking_report(spark: SparkSession, root: str, folder: str | None = None) ->
             (F.coalesce("practice_days", F.lit(0)) > 0).alias("has_practice"),
         )
     )
+
+
+# -- streams run to completion over a folder's tables -------------------------------
+
+
+def _run_stream(start, spark: SparkSession, purpose: str, **kwargs) -> TableStore:
+    work = scratch_folder(spark, purpose)
+    query = start(spark, store_root=f"{work}/store", checkpoint=f"{work}/checkpoint", **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return TableStore.open(spark, f"{work}/store")
+
+
+def stream_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Run the submissions stream over ``root``'s request log until it is consumed."""
+    from paceline.streaming.jobs import source_of, start_submissions_stream
+
+    store = _run_stream(start_submissions_stream, spark, "submission-stream",
+                        source=source_of(spark, root, "submissions"), seed_from=root)
+    return posts.request_report(store).select("request_id", "kind", "accepted")
+
+
+def stream_meet_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Run the meet-sheet stream over ``root``'s sheet rows until they are consumed."""
+    from paceline.streaming.jobs import source_of, start_meet_sheet_stream
+
+    store = _run_stream(start_meet_sheet_stream, spark, "meet-sheet-stream",
+                        source=source_of(spark, root, "meet_sheet_rows"), seed_from=root)
+    return sheet_loads.sheet_report(store)
+
+
+def stream_daily_training_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily-load stream over ``root``'s sessions and menus until they are consumed."""
+    from paceline.plans.daily_load import DAILY_TABLE
+    from paceline.streaming.jobs import source_of, start_daily_load_stream
+
+    store = _run_stream(start_daily_load_stream, spark, "daily-load-stream",
+                        sessions_source=source_of(spark, root, "practice_sessions"),
+                        menus_source=source_of(spark, root, "practice_menus"))
+    return store.read(DAILY_TABLE)

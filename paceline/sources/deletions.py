@@ -60,6 +60,8 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
     if store.has(DELETION_LOG):
         requests = requests.join(store.read(DELETION_LOG).select("request_id"), "request_id", "left_anti")
     athletes, results, targets = store.read("athletes"), store.read("match_results"), store.read("target_races")
+    # Pin the highest ids before rows disappear, so deleted ids are never issued again.
+    pinned = {name: store.highest_id(name) for name in ("athletes", "match_results", "target_races")}
     outcomes = deletion_outcomes(requests, athletes, results, targets).checkpoint()
     deleted = outcomes.filter(F.col("outcome") == "deleted")
 
@@ -80,6 +82,7 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
     return store.commit(
         replaces={"athletes": new_athletes, "match_results": new_results, "target_races": new_targets},
         appends={DELETION_LOG: outcomes.select("request_id", "kind", "ref_id", "outcome")},
+        issued=pinned,
     )
 
 

@@ -20,14 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paceline.functions.days import ISO_DAY_PATTERN, parse_day
-from paceline.functions.numbers import DECIMAL_NUMBER_PATTERN
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_FLOAT_TYPES = ("DOUBLE", "FLOAT")
-_WHOLE_NUMBER_TEXT = r"^-?[0-9]+(\.0+)?$"
-_DIGITS = r"^[0-9]+$"
 
 
 @dataclass(frozen=True)
@@ -96,88 +91,117 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _typed(fv: Column, kind: str) -> tuple[Column, Column]:
-    """(value, type_ok) of one present, non-null field variant."""
-    typ = F.schema_of_variant(fv)
-    text = F.try_variant_get(fv, "$", "string")
-    is_string = typ == F.lit("STRING")
-    is_numeric = typ.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | typ.startswith("DECIMAL")
-    if kind == "string":
-        return text, is_string
-    if kind == "boolean":
-        return F.try_variant_get(fv, "$", "boolean"), typ == F.lit("BOOLEAN")
-    if kind == "number":
-        from_text = F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
-        value = F.when(is_string, from_text).when(is_numeric, F.try_variant_get(fv, "$", "double"))
-        return value, value.isNotNull()
-    if kind == "integer":
-        whole = F.when(is_numeric & text.rlike(_WHOLE_NUMBER_TEXT), F.regexp_extract(text, r"^(-?[0-9]+)", 1))
-        digits = F.when(is_string & text.rlike(_DIGITS), text)
-        value = F.coalesce(whole, digits).try_cast("int")
-        return value, value.isNotNull()
-    if kind in ("day", "day_text"):
-        day = F.when(is_string, parse_day(text))
-        value = day if kind == "day" else F.when(day.isNotNull() & text.rlike(ISO_DAY_PATTERN), text)
-        return value, day.isNotNull()
-    raise ValueError(kind)
-
-
-def check_fields(v: Column, fields: list[Field]) -> tuple[Column, dict[str, Column]]:
-    """(first error or NULL, typed values by name) for the fields of an object variant."""
-    errors, values = [], {}
+# Patterns written without backslashes so they can sit inside SQL string literals.
+_SQL_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_SQL_WHOLE = "^-?[0-9]+([.]0+)?$"
+_SQL_DIGITS = "^[0-9]+$"
+_SQL_ISO_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _rules(f: Field) -> tuple[str, str]:
+    """SQL (value, type_ok) of one field from its staged variant, type and text columns."""
+    t, s, n = f"__t_{f.name}", f"__s_{f.name}", f.name
+    numeric = f"({t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL'))"
+    if f.kind == "string":
+        return s, f"{t} = 'STRING'"
+    if f.kind == "boolean":
+        return f"try_variant_get(__fv_{n}, '$', 'boolean')", f"{t} = 'BOOLEAN'"
+    if f.kind == "number":
+        value = (
+            f"CASE WHEN {t} = 'STRING' THEN (CASE WHEN {s} RLIKE '{_SQL_DECIMAL}' THEN try_cast({s} AS DOUBLE) END) "
+            f"WHEN {numeric} THEN try_variant_get(__fv_{n}, '$', 'double') END"
+        )
+        return value, f"({value}) IS NOT NULL"
+    if f.kind == "integer":
+        value = (
+            f"try_cast(CASE WHEN {numeric} AND {s} RLIKE '{_SQL_WHOLE}' THEN regexp_extract({s}, '^(-?[0-9]+)', 1) "
+            f"WHEN {t} = 'STRING' AND {s} RLIKE '{_SQL_DIGITS}' THEN {s} END AS INT)"
+        )
+        return value, f"({value}) IS NOT NULL"
+    day = f"(CASE WHEN {t} = 'STRING' AND {s} RLIKE '{_SQL_ISO_DAY}' THEN try_to_date({s}, 'yyyy-MM-dd') END)"
+    if f.kind == "day":
+        return day, f"{day} IS NOT NULL"
+    return f"CASE WHEN {day} IS NOT NULL THEN {s} END", f"{day} IS NOT NULL"
+
+
+def _check(df: DataFrame, source: str, fields: list[Field], prefix: str) -> DataFrame:
+    """Add ``<prefix>reason`` and ``<prefix><field>`` typed values for the object variant ``source``.
+
+    The rules are written as SQL expressions over staged columns: each field's
+    variant, JSON type and text are extracted once, and the checks read them.
+    """
+    staged = df.selectExpr("*", *[f"variant_get({source}, '$.{f.name}', 'variant') AS __fv_{f.name}" for f in fields])
+    staged = staged.selectExpr(
+        "*",
+        *[f"schema_of_variant(__fv_{f.name}) AS __t_{f.name}" for f in fields],
+        *[f"try_variant_get(__fv_{f.name}, '$', 'string') AS __s_{f.name}" for f in fields],
+    )
+    errors, values = [], []
     for f in fields:
-        fv = F.variant_get(v, f"$.{f.name}", "variant")
-        absent = fv.isNull()
-        missing = absent | F.is_variant_null(fv)
-        value, ok = _typed(fv, f.kind)
+        absent = f"__fv_{f.name} IS NULL"
+        missing = f"({absent} OR __t_{f.name} = 'VOID')"
+        value, ok = _rules(f)
         if f.required:
-            errors.append(F.when(missing, F.lit(f"missing {f.name}")))
-        errors.append(F.when(~missing & ~F.coalesce(ok, F.lit(False)), F.lit(f"bad {f.name}")))
-        values[f.name] = F.when(~missing, value)
+            errors.append(f"CASE WHEN {missing} THEN 'missing {f.name}' END")
+        errors.append(f"CASE WHEN NOT {missing} AND NOT coalesce({ok}, false) THEN 'bad {f.name}' END")
+        value = f"CASE WHEN NOT {missing} THEN {value} END"
         if f.name == "is_active":
             # An omitted flag means active; an explicit null stays NULL.
-            values[f.name] = F.when(absent, F.lit(True)).otherwise(values[f.name])
-    return F.coalesce(*errors), values
+            value = f"CASE WHEN {absent} THEN true ELSE {value} END"
+        values.append(f"{value} AS {prefix}{f.name}")
+    keep = [f"`{c}`" for c in df.columns]
+    return staged.selectExpr(*keep, f"coalesce({', '.join(errors)}) AS {prefix}reason", *values)
+
+
+def check_menus(requests: DataFrame) -> DataFrame:
+    """Per request with a ``menus`` array: the first bad menu's reason and the typed menus.
+
+    Menus are checked as exploded rows (one per menu) and gathered back per
+    request in their posted order.
+    """
+    items = requests.select(
+        "request_id", F.posexplode(F.try_variant_get("__v", "$.menus", "array<variant>")).alias("pos", "__m")
+    )
+    checked = _check(items, "__m", MENU_FIELDS, "m_")
+    checked = checked.withColumn(
+        "m_reason", F.coalesce(F.when(~_is_object(F.col("__m")), F.lit("menu is not a JSON object")), "m_reason")
+    )
+    menu = F.struct(*[F.col(f"m_{f.name}").alias(f.name) for f in MENU_FIELDS])
+    return checked.groupBy("request_id").agg(
+        F.min_by("m_reason", F.when(F.col("m_reason").isNotNull(), F.col("pos"))).alias("menu_reason"),
+        F.array_sort(F.collect_list(F.struct(F.col("pos"), menu.alias("m")))).alias("__menus"),
+    ).select("request_id", "menu_reason", F.transform("__menus", lambda x: x["m"]).alias("menus"))
 
 
 def parse_bodies(requests: DataFrame, fields: list[Field], with_menus: bool = False) -> DataFrame:
-    """Validate ``body`` of each request: adds ``reason`` and one column per field.
+    """Validate ``body`` of each request: adds ``reason`` and ``f_<field>`` typed values.
 
     With ``with_menus`` the body must also hold ``menus``, an array of menu
-    objects; one bad menu rejects the whole body.  The valid menus are kept
-    as an array of structs in ``menus``.
+    objects; one bad menu rejects the whole body.  The typed menus are kept,
+    in posted order, as an array of structs in ``menus``.
     """
-    v = F.try_parse_json("body")
-    parsed = requests.withColumn("__v", v)
-    body = F.col("__v")
-    err, values = check_fields(body, fields)
-    not_object = F.when(~_is_object(body), F.lit("body is not a JSON object"))
-    reasons = [not_object, err]
-    cols = [F.col(c) for c in requests.columns]
+    base = requests.select("*", F.try_parse_json("body").alias("__v"))
+    parsed = _check(base, "__v", fields, "f_")
+    reasons = [F.when(~_is_object(F.col("__v")), F.lit("body is not a JSON object")), F.col("f_reason")]
     if with_menus:
-        mv = F.variant_get(body, "$.menus", "variant")
-        is_array = F.coalesce(F.schema_of_variant(mv).startswith("ARRAY"), F.lit(False))
-        items = F.try_variant_get(body, "$.menus", "array<variant>")
-
-        def menu(m: Column) -> Column:
-            m_err, m_vals = check_fields(m, MENU_FIELDS)
-            m_reason = F.coalesce(F.when(~_is_object(m), F.lit("menu is not a JSON object")), m_err)
-            return F.struct(m_reason.alias("reason"), *[m_vals[f.name].alias(f.name) for f in MENU_FIELDS])
-
-        checked = F.transform(items, menu)
-        first_menu_error = F.try_element_at(F.array_compact(F.transform(checked, lambda x: x["reason"])), F.lit(1))
+        mv = F.variant_get("__v", "$.menus", "variant")
+        parsed = parsed.withColumn("__mt", F.schema_of_variant(mv))
+        menus = check_menus(parsed.filter(F.col("__mt").startswith("ARRAY")))
+        parsed = parsed.join(menus, "request_id", "left")
         reasons.append(
-            F.when(mv.isNull() | F.is_variant_null(mv), F.lit("missing menus"))
-            .when(~is_array, F.lit("bad menus"))
+            F.when(F.col("__mt").isNull() | (F.col("__mt") == F.lit("VOID")), F.lit("missing menus"))
+            .when(~F.col("__mt").startswith("ARRAY"), F.lit("bad menus"))
         )
-        reasons.append(first_menu_error)
-        menus_col = F.transform(checked, lambda x: x.dropFields("reason")).alias("menus")
-        cols.append(menus_col)
-    return parsed.select(
-        *cols,
-        F.coalesce(*reasons).alias("reason"),
-        *[values[f.name].alias(f"f_{f.name}") for f in fields],
-    )
+        reasons.append(F.col("menu_reason"))
+        empty = F.array().cast(T.ArrayType(T.StructType([T.StructField(f.name, _SPARK_TYPES[f.kind]) for f in MENU_FIELDS])))
+        parsed = parsed.withColumn("menus", F.coalesce("menus", empty))
+    out = parsed.withColumn("reason", F.coalesce(*reasons))
+    return out.drop(*[c for c in out.columns if c.startswith("__")] + ["f_reason", "menu_reason"])
+
+
+_SPARK_TYPES = {
+    "string": T.StringType(), "number": T.DoubleType(), "integer": T.IntegerType(), "boolean": T.BooleanType(),
+}
 
 
 def distinct_requests(submissions: DataFrame, kind: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.positions import with_positions
+from paceline.operators.positions import number_rows
 from paceline.sources.ingest import (
     ATHLETE_FIELDS,
     MENU_FIELDS,
@@ -52,12 +52,10 @@ def _athlete_check(parsed: DataFrame, athlete_ids: DataFrame) -> DataFrame:
 
 
 def _number(parsed: DataFrame, table: str, store: TableStore) -> tuple[DataFrame, int]:
-    """Give accepted requests new ids (in arrival order) and materialize the batch."""
-    accepted = with_positions(parsed.filter(F.col("reason").isNull()), _ARRIVAL_ORDER, "new_id", store.next_id(table))
-    rejected = parsed.filter(F.col("reason").isNotNull()).withColumn("new_id", F.lit(None).cast("long"))
-    batch = accepted.unionByName(rejected).checkpoint()
-    high = batch.agg(F.max("new_id")).first()[0]
-    return batch, int(high) if high is not None else 0
+    """Give accepted requests new ids in arrival order; returns the materialized batch and the top id."""
+    start = store.next_id(table)
+    batch, issued = number_rows(parsed, _ARRIVAL_ORDER, "new_id", start, numbered=F.col("reason").isNull())
+    return batch, start + issued - 1
 
 
 def _log(batch: DataFrame, kind: str, menu_count=None) -> DataFrame:
@@ -145,8 +143,8 @@ def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
     exploded = batch.filter(F.col("reason").isNull()).select(
         F.col("new_id").alias("session_id"), F.posexplode("menus").alias("pos", "m")
     )
-    menus = with_positions(exploded, ["session_id", "pos"], "id", store.next_id("practice_menus")).checkpoint()
-    menu_high = menus.agg(F.max("id")).first()[0]
+    menu_start = store.next_id("practice_menus")
+    menus, menu_issued = number_rows(exploded, ["session_id", "pos"], "id", menu_start)
     menu_rows = menus.select(
         "id", "session_id",
         *[F.col(f"m.{f.name}").alias(f.name) for f in MENU_FIELDS],
@@ -160,7 +158,7 @@ def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
             REQUEST_LOG: _log(batch, "practice", menu_count),
             QUARANTINE: _quarantine(batch, "practice"),
         },
-        issued={"practice_sessions": high, "practice_menus": int(menu_high) if menu_high is not None else 0},
+        issued={"practice_sessions": high, "practice_menus": menu_start + menu_issued - 1},
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.positions import with_positions
+from paceline.operators.positions import number_rows
 from paceline.operators.sheets import SAVED, saved_results, sheet_outcomes
 from paceline.schemas import MATCH_RESULTS
 from paceline.sources.store import TableStore
@@ -29,16 +29,15 @@ def load_sheets(store: TableStore, sheet_rows: DataFrame, athletes: DataFrame |
     """Resolve, classify and save pending sheet rows; publish rows and log together."""
     names = athletes if athletes is not None else store.read("athletes")
     outcomes = sheet_outcomes(pending_sheet_rows(store, sheet_rows), names)
-    saved = with_positions(saved_results(outcomes), ["sheet_id", "row_no"], "id", store.next_id("match_results"))
-    saved = saved.checkpoint()
-    high = saved.agg(F.max("id")).first()[0]
+    start = store.next_id("match_results")
+    saved, issued = number_rows(saved_results(outcomes), ["sheet_id", "row_no"], "id", start)
     log = (
         outcomes.select("sheet_id", "row_no", "outcome", "user_id")
         .join(saved.select("sheet_id", "row_no", F.col("id").alias("result_id")), ["sheet_id", "row_no"], "left")
     )
     return store.commit(
         appends={"match_results": saved.select(*MATCH_RESULTS.fieldNames()), SHEET_LOG: log},
-        issued={"match_results": int(high) if high is not None else 0},
+        issued={"match_results": start + issued - 1},
     )
 
 

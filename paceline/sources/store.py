@@ -6,7 +6,8 @@ directories first and made visible afterwards by one small manifest file:
 * a table is a list of Parquet directories; an append adds a directory, a
   rewrite (after deletions) replaces the list with one new directory;
 * manifest ``N`` (``_manifests/v=N``, one JSON line written by a Spark job)
-  names every table's directories and the highest id ever issued per table;
+  names every table's directories and the highest id ever issued per table
+  (recorded once a job issues ids in it or deletes from it);
 * readers take the highest manifest, so they see all of a change or none of it;
 * a run that stops before its manifest leaves only unreferenced directories.
 
@@ -65,8 +66,6 @@ class TableStore:
                 paths = [store._write_dir(spark.createDataFrame([], schema), name)]
             store.tables[name] = paths
             store.schemas[name] = schema.json()
-            high = spark.read.schema(schema).parquet(*paths).agg(F.max("id")).first()[0]
-            store.high_water[name] = int(high) if high is not None else 0
         store._write_manifest(0)
         store.version = 0
         return store
@@ -99,9 +98,16 @@ class TableStore:
         """Scan the current version of one table with its recorded schema."""
         return self.spark.read.schema(self.schema(name)).parquet(*self.tables[name])
 
+    def highest_id(self, name: str) -> int:
+        """The highest id ever issued for ``name``; taken from the data the first time it is needed."""
+        if name not in self.high_water:
+            high = self.read(name).agg(F.max("id")).first()[0]
+            self.high_water[name] = int(high) if high is not None else 0
+        return self.high_water[name]
+
     def next_id(self, name: str) -> int:
         """The first id a new row of ``name`` may take: above every id ever issued."""
-        return self.high_water.get(name, 0) + 1
+        return self.highest_id(name) + 1
 
     # -- writing -----------------------------------------------------------
 
@@ -133,7 +139,7 @@ class TableStore:
                 schemas[name] = df.schema.json()
             tables[name].append(self._write_dir(df, name))
         for name, high in (issued or {}).items():
-            high_water[name] = max(high_water.get(name, 0), int(high))
+            high_water[name] = max(self.highest_id(name), int(high))
         nxt = TableStore(self.spark, self.root, self.version + 1, tables, schemas, high_water)
         nxt._write_manifest(nxt.version)
         return nxt
