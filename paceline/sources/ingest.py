@@ -180,9 +180,18 @@ def parse_bodies(requests: DataFrame, fields: list[Field], with_menus: bool = Fa
     objects; one bad menu rejects the whole body.  The typed menus are kept,
     in posted order, as an array of structs in ``menus``.
     """
-    base = requests.select("*", F.try_parse_json("body").alias("__v"))
+    # The parser stops after the first JSON value; wrapping the body in [ ] and
+    # counting one element rejects bodies with anything after that value.
+    base = requests.selectExpr(
+        "*",
+        "try_parse_json(body) AS __v",
+        "coalesce(json_array_length('[' || body || ']') = 1, false) AS __single",
+    )
     parsed = _check(base, "__v", fields, "f_")
-    reasons = [F.when(~_is_object(F.col("__v")), F.lit("body is not a JSON object")), F.col("f_reason")]
+    reasons = [
+        F.when(~_is_object(F.col("__v")) | ~F.col("__single"), F.lit("body is not a JSON object")),
+        F.col("f_reason"),
+    ]
     if with_menus:
         mv = F.variant_get("__v", "$.menus", "variant")
         parsed = parsed.withColumn("__mt", F.schema_of_variant(mv))
