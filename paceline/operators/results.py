@@ -57,10 +57,11 @@ def event_bests(results: DataFrame, athletes: DataFrame, as_of: dt.date) -> Data
     1 April, the same day a university period starts, so "on or after 1 April
     of the enrollment year" is "school year >= enrollment year".
     """
-    day = parse_day("date")
+    day = F.col("day")
     buckets = (
         valid_results(results)
         .filter(F.col("user_id").isNotNull())
+        .select("user_id", "event_name", "time_seconds", parse_day("date").alias("day"))
         .select(
             "user_id",
             "event_name",

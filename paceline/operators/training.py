@@ -127,8 +127,9 @@ def daily_diary(sessions: DataFrame, menus: DataFrame) -> DataFrame:
     """Per athlete and day: the first session (lowest id) whole, and all the day's menus.
 
     The header is chosen with ``min_by`` and the menus collected with their
-    (session id, menu id) sort key, then ordered inside the array, so the work
-    is one aggregation keyed by (user_id, date).
+    (session id, menu id) sort key, then ordered inside the array and the key
+    dropped by field extraction, so the work is one aggregation keyed by
+    (user_id, date) with no interpreted lambda.
     """
     fact = practice_fact(sessions, menus)
     keyed_menu = F.when(
@@ -147,7 +148,7 @@ def daily_diary(sessions: DataFrame, menus: DataFrame) -> DataFrame:
         F.col("h.sleep_hours").alias("sleep_hours"),
         F.col("h.waking_hr").alias("waking_hr"),
         F.col("h.memo").alias("memo"),
-        F.transform(F.array_sort("ms"), lambda x: x["m"]).alias("menus"),
+        F.sort_array("ms").getField("m").alias("menus"),
     )
 
 

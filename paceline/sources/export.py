@@ -20,7 +20,7 @@ def _nested(children: DataFrame, parent_key: str, name: str) -> DataFrame:
     return (
         children.filter(F.col(parent_key).isNotNull())
         .groupBy(F.col(parent_key).alias("__parent"))
-        .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
+        .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
     )
 
 

@@ -169,8 +169,8 @@ def check_menus(requests: DataFrame) -> DataFrame:
     menu = F.struct(*[F.col(f"m_{f.name}").alias(f.name) for f in MENU_FIELDS])
     return checked.groupBy("request_id").agg(
         F.min_by("m_reason", F.when(F.col("m_reason").isNotNull(), F.col("pos"))).alias("menu_reason"),
-        F.array_sort(F.collect_list(F.struct(F.col("pos"), menu.alias("m")))).alias("__menus"),
-    ).select("request_id", "menu_reason", F.transform("__menus", lambda x: x["m"]).alias("menus"))
+        F.sort_array(F.collect_list(F.struct(F.col("pos"), menu.alias("m")))).alias("__menus"),
+    ).select("request_id", "menu_reason", F.col("__menus").getField("m").alias("menus"))
 
 
 def parse_bodies(requests: DataFrame, fields: list[Field], with_menus: bool = False) -> DataFrame:
