@@ -132,3 +132,23 @@ SELECT a.id AS user_id,
   EXISTS (SELECT 1 FROM target_races t WHERE t.user_id = a.id) AS has_targets
 FROM athletes a
 """
+
+
+def for_athletes(df: DataFrame, user_ids) -> DataFrame:
+    """Rows of the chosen athletes; ``user_ids`` is a list or a DataFrame with a ``user_id`` column."""
+    if isinstance(user_ids, DataFrame):
+        return df.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
+    return df.filter(F.col("user_id").isin(list(user_ids)))
+
+
+def lookup_by_id(df: DataFrame, ids) -> DataFrame:
+    """Primary-key lookup: at most one row per id; ``ids`` is a list or a DataFrame with an ``id`` column."""
+    if isinstance(ids, DataFrame):
+        return df.join(ids.select("id").distinct(), "id", "left_semi")
+    return df.filter(F.col("id").isin(list(ids)))
+
+
+def resolve_names(rows: DataFrame, athletes: DataFrame, name_col: str = "athlete_name") -> DataFrame:
+    """``rows`` with ``user_id``: the highest athlete id whose name equals ``name_col`` exactly, else NULL."""
+    lookup = name_lookup(athletes).select(F.col("name").alias(name_col), F.col("resolved_id").alias("user_id"))
+    return rows.join(lookup, name_col, "left")

@@ -189,3 +189,21 @@ SELECT sheet_id, row_no, meet_date, competition_name, athlete_name,
   coalesce(match_memo, '') AS match_memo, submitted_at
 FROM meet_sheet_rows
 """
+
+
+def split_by_reference(child: DataFrame, parent: DataFrame, ref: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``ref`` is NULL or names a parent id, rows whose ``ref`` names none)."""
+    keys = parent.select(F.col("id").alias(ref))
+    valid = child.filter(F.col(ref).isNull()).unionByName(child.join(keys, ref, "left_semi"))
+    orphans = child.filter(F.col(ref).isNotNull()).join(keys, ref, "left_anti")
+    return valid, orphans
+
+
+def drop_blank_menus(documents: DataFrame) -> DataFrame:
+    """Diary documents without the menus whose name is blank; kept names are not trimmed."""
+    return documents.withColumn("menus", F.filter("menus", lambda m: has_text(m["menu_name"])))
+
+
+def admit_targets(targets: DataFrame) -> DataFrame:
+    """Goal races the entry form accepts: a non-empty race name (blanks and a target of 0 pass)."""
+    return targets.filter(F.length("race_name") > 0)

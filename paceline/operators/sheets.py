@@ -92,3 +92,12 @@ SELECT sheet_id, count(*) FILTER (WHERE outcome = 'saved') AS saved,
   count(*) FILTER (WHERE outcome = 'skipped') AS skipped
 FROM o GROUP BY sheet_id
 """
+
+
+def load_outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """One row: how many sheet rows were saved, failed and skipped in a load."""
+    return outcomes.agg(
+        F.count_if(F.col("outcome") == SAVED).alias("saved"),
+        F.count_if(F.col("outcome") == FAILED).alias("failed"),
+        F.count_if(F.col("outcome") == SKIPPED).alias("skipped"),
+    )

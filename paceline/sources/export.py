@@ -67,3 +67,10 @@ def read_profiles(spark, folder: str) -> DataFrame:
 
 def read_practice_documents(spark, folder: str) -> DataFrame:
     return spark.read.schema(PRACTICE_DOCUMENT_SCHEMA).json(folder)
+
+
+def as_json(df: DataFrame) -> DataFrame:
+    """Each row (nested documents included) as one JSON text: explicit nulls, ISO dates."""
+    return df.select(
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}).alias("json")
+    )

@@ -166,3 +166,27 @@ def request_report(store: TableStore, kind: str | None = None) -> DataFrame:
     """The handled requests from the store's log, optionally of one kind."""
     log = store.read(REQUEST_LOG)
     return log if kind is None else log.filter(F.col("kind") == F.lit(kind))
+
+
+NUTRITION_COLUMNS = ["calorie", "protein", "fat", "carbo", "creatine_g"]
+
+
+def append_nutrition(store: TableStore, entries: DataFrame, as_of) -> TableStore:
+    """Save nutrition entries (user_id and the five nutrition columns) as menu-less sessions dated ``as_of``.
+
+    Values not above 0 mean "not entered" and are stored as NULL; each entry
+    becomes a session with a new id.
+    """
+    from paceline.schemas import PRACTICE_SESSIONS
+
+    cleaned = entries.select(
+        "user_id", *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in NUTRITION_COLUMNS]
+    ).withColumn("__entry", F.monotonically_increasing_id())
+    start = store.next_id("practice_sessions")
+    numbered, issued = number_rows(cleaned, ["__entry"], "id", start)
+    sessions = numbered.select(*[
+        (F.lit(as_of) if f.name == "date" else F.col(f.name) if f.name in numbered.columns else F.lit(None))
+        .cast(f.dataType).alias(f.name)
+        for f in PRACTICE_SESSIONS.fields
+    ])
+    return store.commit(appends={"practice_sessions": sessions}, issued={"practice_sessions": start + issued - 1})

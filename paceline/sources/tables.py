@@ -32,3 +32,22 @@ class TableSet:
         if name in ALL_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict,
+    num_partitions: int,
+    lower_id: int,
+    upper_id: int,
+) -> DataFrame:
+    """Read a stored table from a relational database in ``num_partitions`` parallel id ranges.
+
+    The bounds only shape the ranges; rows outside them are still read by the
+    first and last partition.  Columns are cast to the declared schema.
+    """
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=num_partitions, properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ALL_TABLES[name].fields])
