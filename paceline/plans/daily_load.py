@@ -17,6 +17,12 @@ from paceline.operators.training import DAILY_LOAD_COLUMNS, daily_training_load
 from paceline.sources.store import TableStore
 
 DAILY_TABLE = "daily_training_load"
+MONTH = "month"
+
+
+def month_key(day) -> F.Column:
+    """First day of the day's month, as yyyy-MM-dd text: the daily table's partition value."""
+    return F.date_format(F.trunc(F.col(day) if isinstance(day, str) else day, "month"), "yyyy-MM-dd")
 
 DAILY_LOAD = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -60,11 +66,22 @@ def upsert_daily_load(
 ) -> TableStore:
     """Merge new diary entries into the store's daily table and publish the new version.
 
-    ``sessions`` and ``menus`` hold every entry, new ones included.  Optional
-    ``appends`` are published in the same manifest as the merged table.
+    ``sessions`` and ``menus`` hold every entry, new ones included.  The daily
+    table is stored partitioned by month; only the months that hold a touched
+    day are read and rewritten.  Optional ``appends`` are published in the
+    same manifest as the merged months.
     """
-    spark = sessions.sparkSession
-    stored = store.read(DAILY_TABLE) if store.has(DAILY_TABLE) else spark.createDataFrame([], DAILY_LOAD)
     touched = touched_days(new_sessions, new_menus, sessions).checkpoint()
-    merged = merge_daily_load(stored, sessions, menus, touched)
-    return store.commit(appends=appends, replaces={DAILY_TABLE: merged})
+    # One value per touched calendar month: a short list.
+    months = [r[0] for r in touched.select(month_key("date")).distinct().collect()]
+    if store.has(DAILY_TABLE):
+        stored = store.read(DAILY_TABLE, store.partition_paths(DAILY_TABLE, MONTH, months))
+    else:
+        stored = sessions.sparkSession.createDataFrame([], DAILY_LOAD)
+    merged = merge_daily_load(stored, sessions, menus, touched).withColumn(MONTH, month_key("date"))
+    return store.commit(appends=appends, partitions={DAILY_TABLE: (merged, MONTH)})
+
+
+def store_daily_load(store: TableStore, daily: DataFrame) -> TableStore:
+    """Publish a complete daily table (for example one computed from scratch), partitioned by month."""
+    return store.commit(partitions={DAILY_TABLE: (daily.withColumn(MONTH, month_key("date")), MONTH)})

@@ -94,9 +94,17 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schemas[name]))
 
-    def read(self, name: str) -> DataFrame:
-        """Scan the current version of one table with its recorded schema."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.tables[name])
+    def read(self, name: str, paths: list[str] | None = None) -> DataFrame:
+        """Scan the current version of one table (or some of its directories) with its recorded schema."""
+        chosen = self.tables[name] if paths is None else paths
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*chosen)
+
+    def partition_paths(self, name: str, column: str, values) -> list[str]:
+        """The directories of a partitioned table holding the given partition values."""
+        wanted = {f"{column}={v}" for v in values}
+        return [p for p in self.tables.get(name, []) if p.rstrip("/").rsplit("/", 1)[-1] in wanted]
 
     def highest_id(self, name: str) -> int:
         """The highest id ever issued for ``name``; taken from the data the first time it is needed."""
@@ -116,16 +124,33 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_partitions(self, df: DataFrame, name: str, column: str) -> dict[str, str]:
+        """Write ``df`` partitioned by ``column``; returns {partition directory name: path}."""
+        path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = {}
+        for status in fs.listStatus(jpath):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith(f"{column}="):
+                found[part] = f"{path}/{part}"
+        return found
+
     def commit(
         self,
         appends: dict[str, DataFrame] | None = None,
         replaces: dict[str, DataFrame] | None = None,
         issued: dict[str, int] | None = None,
+        partitions: dict[str, tuple[DataFrame, str]] | None = None,
     ) -> "TableStore":
         """Write every change to new directories, then publish them in one manifest.
 
         ``issued`` raises the remembered highest id of a table (ids handed out
-        by this change).  Returns the store at the new version.
+        by this change).  ``partitions`` maps a table to (rows, column): the
+        rows are the complete new content of every ``column`` value they hold,
+        written partitioned by it, and replace only those partitions.  Returns
+        the store at the new version.
         """
         tables = {k: list(v) for k, v in self.tables.items()}
         schemas = dict(self.schemas)
@@ -133,6 +158,11 @@ class TableStore:
         for name, df in (replaces or {}).items():
             tables[name] = [self._write_dir(df, name)]
             schemas[name] = df.schema.json()
+        for name, (df, column) in (partitions or {}).items():
+            written = self._write_partitions(df, name, column)
+            kept = [p for p in tables.get(name, []) if p.rstrip("/").rsplit("/", 1)[-1] not in written]
+            tables[name] = kept + sorted(written.values())
+            schemas[name] = df.drop(column).schema.json()
         for name, df in (appends or {}).items():
             if name not in tables:
                 tables[name] = []

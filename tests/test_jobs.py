@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paceline.operators.sheets import LOAD_MEET_SHEETS_SQL
 from paceline.operators.training import DAILY_TRAINING_LOAD_SQL, daily_training_load
 from paceline.plans import jobs
-from paceline.plans.daily_load import DAILY_TABLE, upsert_daily_load
+from paceline.plans.daily_load import DAILY_TABLE, store_daily_load, upsert_daily_load
 from paceline.sources import deletions, posts, sheet_loads
 from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet
@@ -174,7 +174,7 @@ def test_upsert_recomputes_only_touched_days(spark, scratch_dir, small):
     w = t.practice_sessions.agg(F.percentile_approx("id", 0.8)).first()[0]
     old_s = t.practice_sessions.filter(F.col("id") <= w)
     old_m = t.practice_menus.join(old_s.select(F.col("id").alias("session_id")), "session_id", "left_semi")
-    store = _store(spark, scratch_dir, small).commit(replaces={DAILY_TABLE: daily_training_load(old_s, old_m)})
+    store = store_daily_load(_store(spark, scratch_dir, small), daily_training_load(old_s, old_m))
     before = store.read(DAILY_TABLE)
     new_s = t.practice_sessions.filter(F.col("id") > w)
     new_m = t.practice_menus.join(new_s.select(F.col("id").alias("session_id")), "session_id", "left_semi")
@@ -182,6 +182,10 @@ def test_upsert_recomputes_only_touched_days(spark, scratch_dir, small):
     assert_same_rows(merged.read(DAILY_TABLE), DAILY_TRAINING_LOAD_SQL, small)
     untouched = before.join(new_s.select("user_id", "date"), ["user_id", "date"], "left_anti")
     assert untouched.exceptAll(merged.read(DAILY_TABLE)).count() == 0
+    # Only months holding a touched day were rewritten.
+    months = {r[0] for r in new_s.select(F.date_format(F.trunc("date", "month"), "yyyy-MM-dd")).distinct().collect()}
+    changed = set(merged.tables[DAILY_TABLE]) - set(store.tables[DAILY_TABLE])
+    assert {p.rsplit("month=", 1)[1] for p in changed} == months
     twice = upsert_daily_load(merged, t.practice_sessions, t.practice_menus, new_s, new_m)
     assert twice.read(DAILY_TABLE).exceptAll(merged.read(DAILY_TABLE)).count() == 0
     assert merged.read(DAILY_TABLE).exceptAll(twice.read(DAILY_TABLE)).count() == 0
