@@ -10,6 +10,7 @@ Each returns the job's report read back from what it wrote.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,26 @@ from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet, table_path
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run, under the cluster's shared checkpoint location."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint location, where jobs keep materialized and scratch data.
+
+    On a cluster it must be set (``spark.checkpoint.dir``) to a folder every
+    executor shares.  A local-mode session without one gets a new temporary
+    folder, since all its tasks run on this machine.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    return f"{base.rstrip('/')}/paceline/{purpose}-{uuid.uuid4().hex}"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paceline-"))
+        base = sc.getCheckpointDir()
+    return base
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one run, under the session's checkpoint location."""
+    return f"{checkpoint_base(spark).rstrip('/')}/paceline/{purpose}-{uuid.uuid4().hex}"
 
 
 # -- create tables -------------------------------------------------------------
@@ -172,6 +187,7 @@ def write_peaking_report(results: DataFrame, sessions: DataFrame, menus: DataFra
 def peaking_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the report for every race, then list races with their practice-day counts."""
     t = TableSet(spark, root)
+    checkpoint_base(spark)
     out = folder or scratch_folder(spark, "peaking-report")
     store = write_peaking_report(t.match_results, t.practice_sessions, t.practice_menus, out)
     days = store.read("peaking_daily").groupBy("result_id").agg(F.count(F.lit(1)).cast("int").alias("practice_days"))
