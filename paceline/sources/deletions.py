@@ -4,8 +4,9 @@ Requests are ordered by (requested_at, request_id).  The first request naming
 a row that exists is 'deleted'; a repeat, or a row that never existed, is
 'not_found'; a request naming no row or several is 'invalid'.  Deleting an
 athlete detaches its results and goal races (their user_id becomes NULL) and
-leaves diary sessions alone.  The three tables are rewritten and published in
-one manifest, so readers see all three new versions or none.
+leaves diary sessions alone.  The changed parts of the three tables are
+rewritten and published in one manifest, so readers see all three new
+versions or none.
 """
 
 from __future__ import annotations
@@ -56,7 +57,11 @@ def deletion_outcomes(requests: DataFrame, athletes: DataFrame, results: DataFra
 
 
 def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
-    """Apply pending deletion requests and publish the three tables with the log."""
+    """Apply pending deletion requests and publish the three tables with the log.
+
+    Only the stored directories that hold a deleted row, or a row of a
+    deleted athlete, are read and rewritten; every other directory is kept.
+    """
     if store.has(DELETION_LOG):
         requests = requests.join(store.read(DELETION_LOG).select("request_id"), "request_id", "left_anti")
     athletes, results, targets = store.read("athletes"), store.read("match_results"), store.read("target_races")
@@ -65,22 +70,39 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
     outcomes = deletion_outcomes(requests, athletes, results, targets).checkpoint()
     deleted = outcomes.filter(F.col("outcome") == "deleted")
 
-    def gone(kind: str, name: str) -> DataFrame:
-        return deleted.filter(F.col("kind") == kind).select(F.col("ref_id").alias(name)).withColumn(f"{name}_gone", F.lit(True))
+    def ids(kind: str, name: str) -> DataFrame:
+        return deleted.filter(F.col("kind") == kind).select(F.col("ref_id").alias(name))
 
-    def detach(df: DataFrame) -> DataFrame:
-        # A deleted athlete's rows stay, with user_id set to NULL.
-        return (
-            df.join(gone("athletes", "user_id"), "user_id", "left")
-            .withColumn("user_id", F.when(F.col("user_id_gone").isNull(), F.col("user_id")))
-            .select(*df.columns)
-        )
+    def rewrite(table: str, own_kind: str, detach: bool):
+        rows = store.read(table)
+        located = store.read_with_files(table)
+        hit = located.join(ids(own_kind, "id"), "id", "left_semi")
+        if detach:
+            hit = hit.unionByName(located.join(ids("athletes", "user_id"), "user_id", "left_semi"))
+        entries = store.entries_holding(table, hit)
+        if not entries:
+            return None
+        held = store.read(table, entries)
+        kept = held.join(ids(own_kind, "id"), "id", "left_anti")
+        if detach:
+            # A deleted athlete's rows stay, with user_id set to NULL.
+            gone = ids("athletes", "user_id").withColumn("__gone", F.lit(True))
+            kept = (
+                kept.join(gone, "user_id", "left")
+                .withColumn("user_id", F.when(F.col("__gone").isNull(), F.col("user_id")))
+                .select(*rows.columns)
+            )
+        return entries, kept
 
-    new_athletes = athletes.join(gone("athletes", "id").drop("id_gone"), "id", "left_anti")
-    new_results = detach(results.join(gone("match_results", "id").drop("id_gone"), "id", "left_anti"))
-    new_targets = detach(targets.join(gone("target_races", "id").drop("id_gone"), "id", "left_anti"))
+    swaps = {}
+    for table, kind, detach in (
+        ("athletes", "athletes", False), ("match_results", "match_results", True), ("target_races", "target_races", True),
+    ):
+        change = rewrite(table, kind, detach)
+        if change is not None:
+            swaps[table] = change
     return store.commit(
-        replaces={"athletes": new_athletes, "match_results": new_results, "target_races": new_targets},
+        swaps=swaps,
         appends={DELETION_LOG: outcomes.select("request_id", "kind", "ref_id", "outcome")},
         issued=pinned,
     )

@@ -28,6 +28,16 @@ from pyspark.sql import types as T
 from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import table_path
 
+def _strip_scheme(path: str) -> str:
+    """A path without its URI scheme, so file names and stored paths compare equal."""
+    if "://" in path:
+        path = path.split("://", 1)[1]
+        return "/" + path.lstrip("/")
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("manifest", T.StringType()),
 ])
@@ -101,6 +111,24 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(*chosen)
 
+    def read_with_files(self, name: str) -> DataFrame:
+        """The table with ``__file``, the file each row was read from (taken at the scan)."""
+        return self.read(name).withColumn("__file", F.input_file_name())
+
+    def entries_holding(self, name: str, rows: DataFrame) -> list[str]:
+        """The table's directories (or files) holding ``rows``, which carry ``__file`` from read_with_files.
+
+        Only the distinct file names of the matching rows reach the driver.
+        """
+        files = [r[0] for r in rows.select("__file").distinct().collect()]
+        normalized = [_strip_scheme(f) for f in files]
+        held = []
+        for entry in self.tables[name]:
+            root = _strip_scheme(entry).rstrip("/")
+            if any(f == root or f.startswith(root + "/") for f in normalized):
+                held.append(entry)
+        return held
+
     def partition_paths(self, name: str, column: str, values) -> list[str]:
         """The directories of a partitioned table holding the given partition values."""
         wanted = {f"{column}={v}" for v in values}
@@ -143,14 +171,16 @@ class TableStore:
         replaces: dict[str, DataFrame] | None = None,
         issued: dict[str, int] | None = None,
         partitions: dict[str, tuple[DataFrame, str]] | None = None,
+        swaps: dict[str, tuple[list[str], DataFrame]] | None = None,
     ) -> "TableStore":
         """Write every change to new directories, then publish them in one manifest.
 
         ``issued`` raises the remembered highest id of a table (ids handed out
         by this change).  ``partitions`` maps a table to (rows, column): the
         rows are the complete new content of every ``column`` value they hold,
-        written partitioned by it, and replace only those partitions.  Returns
-        the store at the new version.
+        written partitioned by it, and replace only those partitions.  ``swaps``
+        maps a table to (directories to drop, rows to write in their place).
+        Returns the store at the new version.
         """
         tables = {k: list(v) for k, v in self.tables.items()}
         schemas = dict(self.schemas)
@@ -163,6 +193,9 @@ class TableStore:
             kept = [p for p in tables.get(name, []) if p.rstrip("/").rsplit("/", 1)[-1] not in written]
             tables[name] = kept + sorted(written.values())
             schemas[name] = df.drop(column).schema.json()
+        for name, (dropped, df) in (swaps or {}).items():
+            kept = [p for p in tables[name] if p not in set(dropped)]
+            tables[name] = kept + [self._write_dir(df, name)]
         for name, df in (appends or {}).items():
             if name not in tables:
                 tables[name] = []

@@ -272,3 +272,19 @@ def test_daily_load_stream_with_menus_before_sessions(spark, scratch_dir, small)
         q.awaitTermination()
         assert q.exception() is None
     assert_same_rows(TableStore.open(spark, store_root).read(DAILY_TABLE), DAILY_TRAINING_LOAD_SQL, small)
+
+
+def test_deletion_rewrites_only_directories_it_touches(spark, scratch_dir, small):
+    t = TableSet(spark, small)
+    store = sheet_loads.load_sheets(_store(spark, scratch_dir, small), t.meet_sheet_rows)
+    seed, appended = store.tables["match_results"]
+    new_id = store.read("match_results", [appended]).agg(F.min("id")).first()[0]
+    # A deletion request made up for the test.
+    request = spark.createDataFrame(
+        [(1, t.deletion_requests.first().requested_at, None, new_id, None)], t.deletion_requests.schema)
+    after = deletions.apply_deletions(store, request)
+    assert after.tables["match_results"][0] == seed
+    assert appended not in after.tables["match_results"]
+    assert after.read("match_results").count() == store.read("match_results").count() - 1
+    assert after.tables["athletes"] == store.tables["athletes"]
+    assert [r.outcome for r in deletions.deletion_report(after).collect()] == ["deleted"]
