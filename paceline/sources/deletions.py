@@ -30,13 +30,16 @@ def deletion_outcomes(requests: DataFrame, athletes: DataFrame, results: DataFra
         "request_id", "requested_at", (named[0] + named[1] + named[2] == 1).alias("single"),
         kind.alias("kind"), ref.alias("ref_id"),
     )
+    single = reqs.filter("single")
+    named_keys = single.select("kind", "ref_id").distinct()
+    # Semi joins keep the request side small, so Spark can broadcast it against the id scans.
     existing = (
         athletes.select(F.lit("athletes").alias("kind"), F.col("id").alias("ref_id"))
         .unionByName(results.select(F.lit("match_results").alias("kind"), F.col("id").alias("ref_id")))
         .unionByName(targets.select(F.lit("target_races").alias("kind"), F.col("id").alias("ref_id")))
+        .join(named_keys, ["kind", "ref_id"], "left_semi")
         .withColumn("exists", F.lit(True))
     )
-    single = reqs.filter("single")
     first = single.groupBy("kind", "ref_id").agg(
         F.min(F.struct("requested_at", "request_id"))["request_id"].alias("first_request")
     )
