@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.sources.store import TableStore
+from paceline.sources.store import TableStore, without_seen
 
 DELETION_LOG = "deletion_log"
 
@@ -66,7 +66,7 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
     deleted athlete, are read and rewritten; every other directory is kept.
     """
     if store.has(DELETION_LOG):
-        requests = requests.join(store.read(DELETION_LOG).select("request_id"), "request_id", "left_anti")
+        requests = without_seen(requests, store.read(DELETION_LOG), ["request_id"])
     athletes, results, targets = store.read("athletes"), store.read("match_results"), store.read("target_races")
     # Pin the highest ids before rows disappear, so deleted ids are never issued again.
     pinned = {name: store.highest_id(name) for name in ("athletes", "match_results", "target_races")}

@@ -21,7 +21,7 @@ from paceline.sources.ingest import (
     distinct_requests,
     parse_bodies,
 )
-from paceline.sources.store import TableStore
+from paceline.sources.store import TableStore, without_seen
 
 REQUEST_LOG = "request_log"
 QUARANTINE = "quarantine"
@@ -37,13 +37,19 @@ def pending_requests(store: TableStore, submissions: DataFrame, kind: str) -> Da
     """Distinct requests of one kind that the store's log has not seen yet."""
     requests = distinct_requests(submissions, kind)
     if store.has(REQUEST_LOG):
-        requests = requests.join(store.read(REQUEST_LOG).select("request_id"), "request_id", "left_anti")
+        requests = without_seen(requests, store.read(REQUEST_LOG), ["request_id"])
     return requests
 
 
 def _athlete_check(parsed: DataFrame, athlete_ids: DataFrame) -> DataFrame:
     """Reject requests whose user_id names no athlete (after any body error)."""
-    known = athlete_ids.select(F.col("id").alias("user_id")).withColumn("__known", F.lit(True))
+    asked = parsed.select("user_id").distinct()
+    known = (
+        athlete_ids.select(F.col("id").alias("user_id"))
+        .join(asked, "user_id", "left_semi")
+        .distinct()
+        .withColumn("__known", F.lit(True))
+    )
     return (
         parsed.join(known, "user_id", "left")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("__known").isNull(), F.lit("unknown athlete"))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline.operators.positions import number_rows
 from paceline.operators.sheets import SAVED, saved_results, sheet_outcomes
 from paceline.schemas import MATCH_RESULTS
-from paceline.sources.store import TableStore
+from paceline.sources.store import TableStore, without_seen
 
 SHEET_LOG = "sheet_log"
 
@@ -21,7 +21,7 @@ SHEET_LOG = "sheet_log"
 def pending_sheet_rows(store: TableStore, sheet_rows: DataFrame) -> DataFrame:
     """Sheet rows whose (sheet_id, row_no) the store has not handled yet."""
     if store.has(SHEET_LOG):
-        return sheet_rows.join(store.read(SHEET_LOG).select("sheet_id", "row_no"), ["sheet_id", "row_no"], "left_anti")
+        return without_seen(sheet_rows, store.read(SHEET_LOG), ["sheet_id", "row_no"])
     return sheet_rows
 
 

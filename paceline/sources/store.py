@@ -28,6 +28,18 @@ from pyspark.sql import types as T
 from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import table_path
 
+def without_seen(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose ``keys`` do not occur in ``seen`` (a log that keeps growing).
+
+    The log is first narrowed to the batch's keys with a semi join, where the
+    batch side is small enough for Spark to broadcast, so the log is scanned
+    but never shuffled; only that small remainder meets the batch.
+    """
+    wanted = batch.select(*keys).distinct()
+    seen_here = seen.select(*keys).join(wanted, keys, "left_semi")
+    return batch.join(seen_here, keys, "left_anti")
+
+
 def _strip_scheme(path: str) -> str:
     """A path without its URI scheme, so file names and stored paths compare equal."""
     if "://" in path:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paceline.plans.daily_load import DAILY_TABLE, upsert_daily_load
 from paceline.schemas import MEET_SHEET_ROWS, PRACTICE_MENUS, PRACTICE_SESSIONS, SUBMISSIONS
 from paceline.sources import posts, sheet_loads
-from paceline.sources.store import TableStore
+from paceline.sources.store import TableStore, without_seen
 from paceline.sources.tables import table_path
 
 # Athlete ids (and names) as they stood when a stream first started.
@@ -120,10 +120,10 @@ def start_daily_load_stream(
         store = TableStore.open(spark, store_root)
         seen_s = store.read(SEEN_SESSIONS) if store.has(SEEN_SESSIONS) else spark.createDataFrame([], PRACTICE_SESSIONS)
         seen_m = store.read(SEEN_MENUS) if store.has(SEEN_MENUS) else spark.createDataFrame([], PRACTICE_MENUS)
-        new_s = rows.filter(F.col("s").isNotNull()).select("s.*").dropDuplicates(["id"]).join(
-            seen_s.select("id"), "id", "left_anti").checkpoint()
-        new_m = rows.filter(F.col("m").isNotNull()).select("m.*").dropDuplicates(["id"]).join(
-            seen_m.select("id"), "id", "left_anti").checkpoint()
+        new_s = without_seen(rows.filter(F.col("s").isNotNull()).select("s.*").dropDuplicates(["id"]),
+                             seen_s, ["id"]).checkpoint()
+        new_m = without_seen(rows.filter(F.col("m").isNotNull()).select("m.*").dropDuplicates(["id"]),
+                             seen_m, ["id"]).checkpoint()
         all_s, all_m = seen_s.unionByName(new_s), seen_m.unionByName(new_m)
         # The seen entries and the merged days are published together.
         upsert_daily_load(store, all_s, all_m, new_s, new_m, appends={SEEN_SESSIONS: new_s, SEEN_MENUS: new_m})
