@@ -91,3 +91,26 @@ def test_page_athletes_deep_page(spark, sf):
     skip = TOP_K_PAGE_DEPTH - 5 if TOP_K_PAGE_DEPTH < 300 else 250
     assert_same_rows(reports.page_athletes(spark, sf, skip=skip, limit=20),
                      render(ath.PAGE_ATHLETES_SQL, skip=skip, limit=20), sf)
+
+
+def test_lift_progression_is_the_pivot_of_daily_maxima(spark, sf):
+    import math
+
+    from tests.oracle import duckdb_rows
+
+    wide = reports.lift_progression(spark, sf)
+    _, long_rows = duckdb_rows(tr.LIFT_DAILY_MAX_SQL, sf)
+    expected = {}
+    for user_id, day, label, weight in long_rows:
+        expected.setdefault((user_id, day.isoformat()), {})[label] = weight
+    labels = sorted({r[2] for r in long_rows})
+    assert wide.columns == ["user_id", "date", *labels]
+    got = 0
+    for row in wide.collect():
+        cells = expected[(row.user_id, row.date.isoformat())]
+        for label in labels:
+            value = row[label]
+            want = cells.get(label)
+            assert (value is None and want is None) or math.isclose(value, want)
+        got += 1
+    assert got == len(expected)
