@@ -31,5 +31,5 @@ def best_rep_time(times_detail="times_detail") -> Column:
     )
     kept = F.filter(tokens, lambda t: t != F.lit(""))
     readable = F.forall(kept, lambda t: t.rlike(DECIMAL_NUMBER_PATTERN))
-    values = F.transform(kept, lambda t: t.cast("double"))
+    values = F.transform(kept, lambda t: t.try_cast("double"))
     return F.when(readable & (F.size(kept) > 0), F.array_min(values))
