@@ -92,7 +92,8 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int, n
     small row per partition -- then give each partition its offset.
     ``numbered`` (a boolean Column) limits numbering to some rows, which must
     sort first: other rows get a NULL id.  Returns the frame and the number of
-    ids issued.
+    ids issued.  Range partitioning samples its input first, so an expensive
+    ``df`` is best materialized before it is numbered.
     """
     flag = numbered if numbered is not None else F.lit(True)
     keyed = df.withColumn("__numbered", flag)

@@ -60,6 +60,8 @@ def _athlete_check(parsed: DataFrame, athlete_ids: DataFrame) -> DataFrame:
 def _number(parsed: DataFrame, table: str, store: TableStore) -> tuple[DataFrame, int]:
     """Give accepted requests new ids in arrival order; returns the materialized batch and the top id."""
     start = store.next_id(table)
+    # Parse once: the range partitioner samples its input, which would otherwise re-run the parse.
+    parsed = parsed.checkpoint()
     batch, issued = number_rows(parsed, _ARRIVAL_ORDER, "new_id", start, numbered=F.col("reason").isNull())
     return batch, start + issued - 1
 

@@ -28,7 +28,8 @@ def pending_sheet_rows(store: TableStore, sheet_rows: DataFrame) -> DataFrame:
 def load_sheets(store: TableStore, sheet_rows: DataFrame, athletes: DataFrame | None = None) -> TableStore:
     """Resolve, classify and save pending sheet rows; publish rows and log together."""
     names = athletes if athletes is not None else store.read("athletes")
-    outcomes = sheet_outcomes(pending_sheet_rows(store, sheet_rows), names)
+    # Materialized once: numbering samples it, and the log reads it again.
+    outcomes = sheet_outcomes(pending_sheet_rows(store, sheet_rows), names).checkpoint()
     start = store.next_id("match_results")
     saved, issued = number_rows(saved_results(outcomes), ["sheet_id", "row_no"], "id", start)
     log = (

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,22 +198,33 @@ class TableStore:
         tables = {k: list(v) for k, v in self.tables.items()}
         schemas = dict(self.schemas)
         high_water = dict(self.high_water)
+        # The directories of one change are independent: write them as concurrent Spark jobs.
+        jobs = {}
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for name, df in (replaces or {}).items():
+                jobs[("replace", name)] = pool.submit(self._write_dir, df, name)
+            for name, (df, column) in (partitions or {}).items():
+                jobs[("partitions", name)] = pool.submit(self._write_partitions, df, name, column)
+            for name, (_, df) in (swaps or {}).items():
+                jobs[("swap", name)] = pool.submit(self._write_dir, df, name)
+            for name, df in (appends or {}).items():
+                jobs[("append", name)] = pool.submit(self._write_dir, df, name)
+        written = {key: job.result() for key, job in jobs.items()}
         for name, df in (replaces or {}).items():
-            tables[name] = [self._write_dir(df, name)]
+            tables[name] = [written[("replace", name)]]
             schemas[name] = df.schema.json()
         for name, (df, column) in (partitions or {}).items():
-            written = self._write_partitions(df, name, column)
-            kept = [p for p in tables.get(name, []) if p.rstrip("/").rsplit("/", 1)[-1] not in written]
-            tables[name] = kept + sorted(written.values())
+            parts = written[("partitions", name)]
+            kept = [p for p in tables.get(name, []) if p.rstrip("/").rsplit("/", 1)[-1] not in parts]
+            tables[name] = kept + sorted(parts.values())
             schemas[name] = df.drop(column).schema.json()
         for name, (dropped, df) in (swaps or {}).items():
-            kept = [p for p in tables[name] if p not in set(dropped)]
-            tables[name] = kept + [self._write_dir(df, name)]
+            tables[name] = [p for p in tables[name] if p not in set(dropped)] + [written[("swap", name)]]
         for name, df in (appends or {}).items():
             if name not in tables:
                 tables[name] = []
                 schemas[name] = df.schema.json()
-            tables[name].append(self._write_dir(df, name))
+            tables[name].append(written[("append", name)])
         for name, high in (issued or {}).items():
             high_water[name] = max(self.highest_id(name), int(high))
         nxt = TableStore(self.spark, self.root, self.version + 1, tables, schemas, high_water)
