@@ -231,6 +231,23 @@ class TableStore:
         nxt._write_manifest(nxt.version)
         return nxt
 
+    def compact(self, name: str, target_bytes_per_file: int = 128 * 1024 * 1024) -> "TableStore":
+        """Rewrite a table's directories as one, in files of about ``target_bytes_per_file``.
+
+        Appends add a directory each; compaction keeps scans and planning fast
+        as they accumulate.  Rows are unchanged, and readers switch over with
+        the manifest, as for any other change.
+        """
+        if len(self.tables.get(name, [])) <= 1:
+            return self
+        df = self.read(name)
+        total = 0
+        for entry in self.tables[name]:
+            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(entry)
+            total += jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+        files = max(1, -(-total // target_bytes_per_file))
+        return self.commit(replaces={name: df.repartition(int(files))})
+
     def _write_manifest(self, version: int) -> None:
         doc = json.dumps({
             "version": version, "tables": self.tables, "schemas": self.schemas, "high_water": self.high_water,

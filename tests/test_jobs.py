@@ -288,3 +288,17 @@ def test_deletion_rewrites_only_directories_it_touches(spark, scratch_dir, small
     assert after.read("match_results").count() == store.read("match_results").count() - 1
     assert after.tables["athletes"] == store.tables["athletes"]
     assert [r.outcome for r in deletions.deletion_report(after).collect()] == ["deleted"]
+
+
+def test_compaction_keeps_rows(spark, scratch_dir, small):
+    t = TableSet(spark, small)
+    store = _store(spark, scratch_dir, small)
+    store = posts.ingest_results(store, t.submissions)
+    store = sheet_loads.load_sheets(store, t.meet_sheet_rows)
+    assert len(store.tables["match_results"]) == 3
+    before = store.read("match_results")
+    compacted = store.compact("match_results")
+    assert len(compacted.tables["match_results"]) == 1
+    after = compacted.read("match_results")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert compacted.next_id("match_results") == store.next_id("match_results")
