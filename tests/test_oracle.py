@@ -71,8 +71,7 @@ def test_report_matches_reference_sql(spark, sf, name):
     assert_same_rows(getattr(reports, name)(spark, sf), CASES[name], sf)
 
 
-ODD = ["best_marks", "competition_history", "list_results", "diary_archive", "peaking_daily", "nutrition_matrix",
-       "best_rep_times", "domain_violations", "repeated_results", "race_choices", "data_coverage", "meet_sheet_counts"]
+ODD = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD)
