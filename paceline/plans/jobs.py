@@ -103,21 +103,25 @@ def _request_report(store: TableStore, kind: str) -> DataFrame:
 
 
 def ingest_athlete_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Validate posted athlete bodies, append the valid ones with new ids, quarantine the rest."""
     store = posts.ingest_athletes(_store(spark, root, "athlete-posts"), TableSet(spark, root).submissions)
     return _request_report(store, "athlete")
 
 
 def ingest_target_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Validate posted goal races of existing athletes, append the valid ones, quarantine the rest."""
     store = posts.ingest_targets(_store(spark, root, "target-posts"), TableSet(spark, root).submissions)
     return _request_report(store, "target")
 
 
 def ingest_result_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Validate posted meet results of existing athletes, append the valid ones, quarantine the rest."""
     store = posts.ingest_results(_store(spark, root, "result-posts"), TableSet(spark, root).submissions)
     return _request_report(store, "result")
 
 
 def ingest_practice_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Split valid diary posts into a session and its menus with new ids; quarantine the rest."""
     store = posts.ingest_practices(_store(spark, root, "practice-posts"), TableSet(spark, root).submissions)
     return posts.request_report(store, "practice").select(
         "request_id", "accepted", "reason", F.col("new_id").alias("session_id"), "menu_count"
@@ -125,11 +129,13 @@ def ingest_practice_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_meet_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve, classify and save meet-sheet rows; report each row's outcome."""
     store = sheet_loads.load_sheets(_store(spark, root, "meet-sheets"), TableSet(spark, root).meet_sheet_rows)
     return sheet_loads.sheet_report(store)
 
 
 def apply_deletion_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply deletion requests for athletes, results and goal races; report each outcome."""
     store = deletions.apply_deletions(_store(spark, root, "deletions"), TableSet(spark, root).deletion_requests)
     return deletions.deletion_report(store)
 
@@ -138,6 +144,7 @@ def apply_deletion_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_athlete_profiles(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one JSON document per athlete with its results and goal races; count them back."""
     t = TableSet(spark, root)
     out = folder or scratch_folder(spark, "athlete-profiles")
     export.write_json_documents(export.athlete_profiles(t.athletes, t.match_results, t.target_races), out)
@@ -147,6 +154,7 @@ def export_athlete_profiles(spark: SparkSession, root: str, folder: str | None =
 
 
 def export_practice_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one JSON document per diary session with its menus; count them back."""
     t = TableSet(spark, root)
     out = folder or scratch_folder(spark, "practice-documents")
     export.write_json_documents(export.practice_documents(t.practice_sessions, t.practice_menus), out)
