@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,9 @@ def _read_stream(spark: SparkSession, source: str, schema, max_files: int | None
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    # Query names must be unique among active queries; the checkpoint carries the identity.
+    unique = f"{name}_{uuid.uuid4().hex[:8]}"
+    writer = stream.writeStream.queryName(unique).foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
