@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paceline.functions.text import strip
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
 # leading point, optional exponent.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# A comma-separated list of plain decimal numbers; entries may be empty and
+# padded with white space of any script.
+_TIMES_LIST_PATTERN = r"(?U)^\s*(" + _NUMBER + r")?\s*(,\s*(" + _NUMBER + r")?\s*)*$"
+
 # Full-width digits and period, and their ASCII counterparts.
 _FULL_WIDTH = "０１２３４５６７８９．"
 _ASCII = "0123456789."
@@ -21,15 +26,14 @@ def _c(col) -> Column:
 def best_rep_time(times_detail="times_detail") -> Column:
     """Smallest rep time in a comma-separated list as typed.
 
-    Splits on ASCII commas, strips white space of any script from each token,
-    skips empty tokens and reads full-width digits as ASCII.  One token that is
-    not a plain decimal number voids the whole list; an empty list gives NULL.
+    Splits on ASCII commas, ignores white space of any script around each
+    entry, skips empty entries and reads full-width digits as ASCII.  One
+    entry that is not a plain decimal number voids the whole list; a list
+    without numbers gives NULL.  The whole list is checked with one pattern,
+    and the entries are converted by an element-wise array cast, so no
+    per-element lambda runs.
     """
-    tokens = F.transform(
-        F.split(F.translate(_c(times_detail), _FULL_WIDTH, _ASCII), ","),
-        lambda t: strip(t),
-    )
-    kept = F.filter(tokens, lambda t: t != F.lit(""))
-    readable = F.forall(kept, lambda t: t.rlike(DECIMAL_NUMBER_PATTERN))
-    values = F.transform(kept, lambda t: t.try_cast("double"))
-    return F.when(readable & (F.size(kept) > 0), F.array_min(values))
+    text = F.translate(_c(times_detail), _FULL_WIDTH, _ASCII)
+    values = F.split(F.regexp_replace(text, r"(?U)\s", ""), ",").try_cast("array<double>")
+    readable = text.rlike(_TIMES_LIST_PATTERN) & text.rlike("[0-9]")
+    return F.when(readable, F.array_min(values))
