@@ -8,7 +8,9 @@ directories first and made visible afterwards by one small manifest file:
 * manifest ``N`` (``_manifests/v=N``, one JSON line written by a Spark job)
   names every table's directories and the highest id ever issued per table
   (recorded once a job issues ids in it or deletes from it);
-* readers take the highest manifest, so they see all of a change or none of it;
+* readers take the highest committed manifest (found by listing folder names,
+  so opening costs one small read however many versions exist), so they see
+  all of a change or none of it;
 * a run that stops before its manifest leaves only unreferenced directories.
 
 One writer at a time is assumed.  Besides the five stored tables, jobs keep
@@ -95,15 +97,22 @@ class TableStore:
 
     @staticmethod
     def _latest_manifest(spark: SparkSession, root: str) -> dict | None:
-        path = f"{root}/_manifests"
-        try:
-            manifests = spark.read.schema(_MANIFEST_SCHEMA).json(path)
-            row = manifests.orderBy(F.col("v").desc()).select("manifest").first() if "v" in manifests.columns else None
-        except Exception as err:  # a missing folder means "no version yet"
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return json.loads(row[0]) if row is not None else None
+        """The highest complete manifest: folder names are listed, and only that one file is read."""
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_manifests")
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return None
+        versions = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                versions.append((int(name[2:]), status.getPath()))
+        for _, path in sorted(versions, reverse=True):
+            # A manifest counts once its write has committed.
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                row = spark.read.schema(_MANIFEST_SCHEMA).json(path.toString()).first()
+                return json.loads(row[0])
+        return None
 
     @classmethod
     def _from_manifest(cls, spark: SparkSession, root: str, m: dict) -> "TableStore":
