@@ -241,21 +241,25 @@ class TableStore:
         return nxt
 
     def compact(self, name: str, target_bytes_per_file: int = 128 * 1024 * 1024) -> "TableStore":
-        """Rewrite a table's directories as one, in files of about ``target_bytes_per_file``.
+        """Merge a table's small directories (under half a target file each) into one.
 
         Appends add a directory each; compaction keeps scans and planning fast
-        as they accumulate.  Rows are unchanged, and readers switch over with
-        the manifest, as for any other change.
+        as they accumulate, without rewriting the large directories.  Rows are
+        unchanged, and readers switch over with the manifest, as for any other
+        change.
         """
-        if len(self.tables.get(name, [])) <= 1:
-            return self
-        df = self.read(name)
-        total = 0
-        for entry in self.tables[name]:
+        conf = self.spark._jsc.hadoopConfiguration()
+        small, total = [], 0
+        for entry in self.tables.get(name, []):
             jpath = self.spark._jvm.org.apache.hadoop.fs.Path(entry)
-            total += jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+            size = jpath.getFileSystem(conf).getContentSummary(jpath).getLength()
+            if size < target_bytes_per_file // 2:
+                small.append(entry)
+                total += size
+        if len(small) <= 1:
+            return self
         files = max(1, -(-total // target_bytes_per_file))
-        return self.commit(replaces={name: df.repartition(int(files))})
+        return self.commit(swaps={name: (small, self.read(name, small).repartition(int(files)))})
 
     def _write_manifest(self, version: int) -> None:
         doc = json.dumps({

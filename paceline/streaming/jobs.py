@@ -20,6 +20,17 @@ SEEN_SESSIONS = "stream_seen_sessions"
 SEEN_MENUS = "stream_seen_menus"
 
 
+# A table that has gathered this many directories is compacted by the next micro-batch.
+COMPACT_AFTER_DIRECTORIES = 64
+
+
+def _compact_grown(store: TableStore) -> TableStore:
+    for name, paths in list(store.tables.items()):
+        if len(paths) > COMPACT_AFTER_DIRECTORIES and name != DAILY_TABLE:
+            store = store.compact(name)
+    return store
+
+
 def _open_with_reference(spark: SparkSession, store_root: str, seed_from: str | None) -> TableStore:
     store = TableStore.open(spark, store_root, seed_from=seed_from)
     if not store.has(REFERENCE_ATHLETES):
@@ -66,7 +77,7 @@ def start_submissions_stream(
         store = posts.ingest_athletes(store, rows)
         store = posts.ingest_targets(store, rows, reference)
         store = posts.ingest_results(store, rows, reference)
-        posts.ingest_practices(store, rows)
+        _compact_grown(posts.ingest_practices(store, rows))
         rows.unpersist()
 
     stream = _read_stream(spark, source, SUBMISSIONS, max_files_per_trigger)
@@ -87,7 +98,7 @@ def start_meet_sheet_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = TableStore.open(spark, store_root)
-        sheet_loads.load_sheets(store, batch, store.read(REFERENCE_ATHLETES))
+        _compact_grown(sheet_loads.load_sheets(store, batch, store.read(REFERENCE_ATHLETES)))
 
     stream = _read_stream(spark, source, MEET_SHEET_ROWS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "meet_sheets")
@@ -130,7 +141,8 @@ def start_daily_load_stream(
                              seen_m, ["id"]).checkpoint()
         all_s, all_m = seen_s.unionByName(new_s), seen_m.unionByName(new_m)
         # The seen entries and the merged days are published together.
-        upsert_daily_load(store, all_s, all_m, new_s, new_m, appends={SEEN_SESSIONS: new_s, SEEN_MENUS: new_m})
+        merged = upsert_daily_load(store, all_s, all_m, new_s, new_m, appends={SEEN_SESSIONS: new_s, SEEN_MENUS: new_m})
+        _compact_grown(merged)
         rows.unpersist()
 
     return _start(sessions.unionByName(menus), handle, checkpoint, available_now, "daily_load")

@@ -299,6 +299,8 @@ def test_compaction_keeps_rows(spark, scratch_dir, small):
     before = store.read("match_results")
     compacted = store.compact("match_results")
     assert len(compacted.tables["match_results"]) == 1
+    # Large directories are left alone.
+    assert compacted.compact("match_results", target_bytes_per_file=1).tables == compacted.tables
     after = compacted.read("match_results")
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert compacted.next_id("match_results") == store.next_id("match_results")
