@@ -12,40 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.session import checkpoint_base
+
 _PID = "__pid"
 _LOCAL = "__local"
-_OFFSET = "__offset"
 
 
 def _partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_positions(df: DataFrame, order_cols: list[str], position_col: str, start=1) -> DataFrame:
+def with_positions(df: DataFrame, order_cols: list[str], position_col: str, start: int = 1) -> DataFrame:
     """Number the rows ``start, start+1, ...`` in ascending ``order_cols`` order.
 
-    ``order_cols`` must be a unique key of ``df`` so the numbering is stable.
-    ``start`` may be a Column, for example an offset taken from another table.
+    ``order_cols`` must be a unique key of ``df``.  The numbering is
+    materialized (see ``number_rows``), so every later use of the result sees
+    the same numbers.
     """
-    ranged = (
-        df.repartitionByRange(_partition_count(df), *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-    )
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: small by construction, so broadcasting it is safe.
-    offsets = (
-        ranged.groupBy(_PID)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranged.join(F.broadcast(offsets), _PID)
-        .withColumn(position_col, (start_col + F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-        .drop(_PID, _LOCAL, _OFFSET)
-    )
+    checkpoint_base(df.sparkSession)
+    numbered, _ = number_rows(df, order_cols, position_col, start)
+    return numbered
 
 
 def rank_in_groups(

@@ -10,7 +10,6 @@ Each returns the job's report read back from what it wrote.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +19,12 @@ from paceline.operators import history as hist
 from paceline.operators import peaking as peak
 from paceline.operators import training as tr
 from paceline.schemas import STORED_TABLES
+from paceline.session import checkpoint_base
 from paceline.sources import deletions, export, posts, sheet_loads
 from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet, table_path
 
 
-def checkpoint_base(spark: SparkSession) -> str:
-    """The session's checkpoint location, where jobs keep materialized and scratch data.
-
-    On a cluster it must be set (``spark.checkpoint.dir``) to a folder every
-    executor shares.  A local-mode session without one gets a new temporary
-    folder, since all its tasks run on this machine.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paceline-"))
-        base = sc.getCheckpointDir()
-    return base
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run, under the session's checkpoint location."""
     return f"{checkpoint_base(spark).rstrip('/')}/paceline/{purpose}-{uuid.uuid4().hex}"
