@@ -304,3 +304,33 @@ def test_compaction_keeps_rows(spark, scratch_dir, small):
     after = compacted.read("match_results")
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert compacted.next_id("match_results") == store.next_id("match_results")
+
+
+def test_submission_stream_survives_a_crash_mid_batch(spark, scratch_dir, small, monkeypatch):
+    t = TableSet(spark, small)
+    landing = os.path.join(scratch_dir, "landing")
+    _stage(spark, _split(t.submissions.withColumn("k", F.unix_micros("received_at")), "k", 2,
+                         os.path.join(scratch_dir, "staged")), landing, 2)
+    store_root, ck = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck")
+    real = posts.ingest_targets
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("simulated loss of the job after the athlete posts were committed")
+
+    monkeypatch.setattr(posts, "ingest_targets", crash)
+    q = start_submissions_stream(spark, landing, store_root, ck, seed_from=small)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert q.exception() is not None
+    partial = TableStore.open(spark, store_root)
+    assert {r.kind for r in posts.request_report(partial).collect()} == {"athlete"}
+    monkeypatch.setattr(posts, "ingest_targets", real)
+    q = start_submissions_stream(spark, landing, store_root, ck, seed_from=small)
+    q.awaitTermination()
+    assert q.exception() is None
+    final = TableStore.open(spark, store_root)
+    report = posts.request_report(final)
+    assert report.count() == report.select("request_id").distinct().count()
+    assert report.count() == t.submissions.select("request_id").distinct().count()
+    athletes_added = final.read("athletes").count() - t.athletes.count()
+    assert athletes_added == report.filter("kind = 'athlete' AND accepted").count()
