@@ -334,3 +334,25 @@ def test_submission_stream_survives_a_crash_mid_batch(spark, scratch_dir, small,
     assert report.count() == t.submissions.select("request_id").distinct().count()
     athletes_added = final.read("athletes").count() - t.athletes.count()
     assert athletes_added == report.filter("kind = 'athlete' AND accepted").count()
+
+
+def test_ingest_stopped_before_publishing_leaves_nothing(spark, scratch_dir, small, monkeypatch):
+    t = TableSet(spark, small)
+    store = _store(spark, scratch_dir, small)
+    real = TableStore._write_manifest
+
+    def stop(self, version):
+        raise RuntimeError("simulated stop after the data was written, before it was published")
+
+    monkeypatch.setattr(TableStore, "_write_manifest", stop)
+    with pytest.raises(RuntimeError):
+        posts.ingest_practices(store, t.submissions)
+    monkeypatch.setattr(TableStore, "_write_manifest", real)
+    reopened = TableStore.open(spark, os.path.join(scratch_dir, "store"))
+    assert not reopened.has(posts.REQUEST_LOG)
+    assert reopened.read("practice_sessions").count() == t.practice_sessions.count()
+    done = posts.ingest_practices(reopened, t.submissions)
+    accepted = posts.request_report(done, "practice").filter("accepted").count()
+    assert done.read("practice_sessions").count() == t.practice_sessions.count() + accepted
+    again = posts.ingest_practices(TableStore.open(spark, os.path.join(scratch_dir, "store")), t.submissions)
+    assert again.read("practice_sessions").count() == t.practice_sessions.count() + accepted
