@@ -26,8 +26,6 @@ from paceline.sources.store import TableStore, without_seen
 REQUEST_LOG = "request_log"
 QUARANTINE = "quarantine"
 
-_LOG_COLUMNS = ["request_id", "kind", "received_at", "accepted", "reason", "new_id", "menu_count"]
-_QUARANTINE_COLUMNS = ["request_id", "kind", "received_at", "user_id", "body", "reason"]
 
 # New ids follow arrival order.
 _ARRIVAL_ORDER = ["received_at", "request_id"]
