@@ -53,3 +53,13 @@ def test_aggregates_are_partial_before_shuffles(spark, sf):
     for name in ("best_marks", "daily_training_load", "lift_daily_max", "data_coverage"):
         plan = physical(getattr(reports, name)(spark, sf))
         assert "partial_" in plan, name
+
+
+def test_choosing_one_athlete_reaches_the_scan(spark, sf):
+    from pyspark.sql import functions as F
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for name in ("best_marks", "competition_history", "daily_training_load"):
+        plan = physical(getattr(reports, name)(spark, sf).filter(F.col("user_id") == 7))
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert any("EqualTo(user_id,7)" in line for line in scans), name
