@@ -50,35 +50,47 @@ def _negative(col: str) -> Column:
     return F.col(col) < 0
 
 
+def domain_rules(table: str) -> dict[str, Column]:
+    """The entry forms' rule per column of a stored table: True where a value breaks it."""
+    if table == "match_results":
+        return {
+            "event_name": _outside("event_name", EVENTS),
+            "round": _outside("round", ROUNDS),
+            "status": _outside("status", STATUSES),
+            "weather": _outside("weather", WEATHERS),
+        }
+    if table == "practice_menus":
+        return {
+            "category": _outside("category", CATEGORIES),
+            "purpose": _outside("purpose", PURPOSES),
+            "rpe": ~F.col("rpe").between(1, 10),
+            "menu_name": ~has_text("menu_name"),
+            **{c: _negative(c) for c in MENU_SENTINEL_COLUMNS},
+        }
+    if table == "practice_sessions":
+        return {
+            "sleep_hours": ~F.col("sleep_hours").between(0, 24),
+            "waking_hr": ~F.col("waking_hr").between(0, 200),
+            **{c: _negative(c) for c in ["body_weight", "calorie", "protein", "fat", "carbo", "creatine_g"]},
+        }
+    if table == "target_races":
+        return {"race_name": F.col("race_name") == F.lit(""), "target_time": _negative("target_time")}
+    raise ValueError(f"no entry-form rules for {table}")
+
+
+def with_violations(df: DataFrame, table: str) -> DataFrame:
+    """``df`` plus ``violations``: the columns whose value breaks its rule (empty when none)."""
+    rules = domain_rules(table)
+    return df.withColumn("violations", F.array_compact(F.array(*[F.when(r, F.lit(c)) for c, r in rules.items()])))
+
+
 def domain_violations(results: DataFrame, sessions: DataFrame, menus: DataFrame, targets: DataFrame) -> DataFrame:
     """Every stored value outside the entry forms' vocabularies and ranges."""
-    result_rules = {
-        "event_name": _outside("event_name", EVENTS),
-        "round": _outside("round", ROUNDS),
-        "status": _outside("status", STATUSES),
-        "weather": _outside("weather", WEATHERS),
-    }
-    menu_rules = {
-        "category": _outside("category", CATEGORIES),
-        "purpose": _outside("purpose", PURPOSES),
-        "rpe": ~F.col("rpe").between(1, 10),
-        "menu_name": ~has_text("menu_name"),
-        **{c: _negative(c) for c in MENU_SENTINEL_COLUMNS},
-    }
-    session_rules = {
-        "sleep_hours": ~F.col("sleep_hours").between(0, 24),
-        "waking_hr": ~F.col("waking_hr").between(0, 200),
-        **{c: _negative(c) for c in ["body_weight", "calorie", "protein", "fat", "carbo", "creatine_g"]},
-    }
-    target_rules = {
-        "race_name": F.col("race_name") == F.lit(""),
-        "target_time": _negative("target_time"),
-    }
     return (
-        _violations(results, "match_results", result_rules)
-        .unionByName(_violations(menus, "practice_menus", menu_rules))
-        .unionByName(_violations(sessions, "practice_sessions", session_rules))
-        .unionByName(_violations(targets, "target_races", target_rules))
+        _violations(results, "match_results", domain_rules("match_results"))
+        .unionByName(_violations(menus, "practice_menus", domain_rules("practice_menus")))
+        .unionByName(_violations(sessions, "practice_sessions", domain_rules("practice_sessions")))
+        .unionByName(_violations(targets, "target_races", domain_rules("target_races")))
     )
 
 

@@ -92,3 +92,14 @@ def test_append_nutrition(spark, scratch_dir):
     assert (rows[0].calorie, rows[0].fat, rows[1].calorie, rows[1].carbo) == (2500, None, None, None)
     assert sorted(r.id for r in rows) == [1, 2]
     assert store.read("practice_sessions").filter(F.col("sleep_hours").isNotNull()).count() == 0
+
+
+def test_with_violations_lists_broken_columns(spark):
+    from paceline.operators.quality import with_violations
+
+    menus = spark.createDataFrame(
+        [(1, 1, "スプリント", "60m", None, 11, -5.0, None, None, None, None, None),
+         (2, 1, "sprint", " 　", "設定なし", 5, None, None, None, None, None, None)],
+        fx.menus(spark).schema)
+    got = {r.id: r.violations for r in with_violations(menus, "practice_menus").collect()}
+    assert got == {1: ["rpe", "distance"], 2: ["category", "menu_name"]}
