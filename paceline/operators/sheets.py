@@ -22,13 +22,27 @@ def distinct_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.dropDuplicates(["sheet_id", "row_no"])
 
 
+def recorded_without_mark() -> F.Column:
+    """A row claiming a recorded mark (記録あり) without a mark above 0: the form skips it."""
+    return (F.col("status") == F.lit(MARK_RECORDED)) & ~F.coalesce(F.col("mark") > 0, F.lit(False))
+
+
+def admit_result_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Sheet rows the entry form accepts: any non-recorded status, or a recorded mark above 0."""
+    return sheet_rows.filter(~recorded_without_mark())
+
+
+def mask_marks(sheet_rows: DataFrame) -> DataFrame:
+    """Keep the mark only for rows with status 記録あり; DNS, DNF and the like keep no mark."""
+    return sheet_rows.withColumn("mark", F.when(F.col("status") == F.lit(MARK_RECORDED), F.col("mark")))
+
+
 def sheet_outcomes(sheet_rows: DataFrame, athletes: DataFrame) -> DataFrame:
     """Every distinct sheet row with ``outcome`` and the resolved ``user_id`` (NULL unless saved)."""
     rows = distinct_sheet_rows(sheet_rows)
     lookup = name_lookup(athletes).select(F.col("name").alias("athlete_name"), F.col("resolved_id"))
-    skipped = (F.col("status") == F.lit(MARK_RECORDED)) & ~F.coalesce(F.col("mark") > 0, F.lit(False))
     outcome = (
-        F.when(skipped, F.lit(SKIPPED))
+        F.when(recorded_without_mark(), F.lit(SKIPPED))
         .when(F.col("resolved_id").isNull(), F.lit(FAILED))
         .otherwise(F.lit(SAVED))
     )
@@ -42,14 +56,14 @@ def sheet_outcomes(sheet_rows: DataFrame, athletes: DataFrame) -> DataFrame:
 
 def saved_results(outcomes: DataFrame) -> DataFrame:
     """The match_results rows (without id) that the saved sheet rows become."""
-    return outcomes.filter(F.col("outcome") == SAVED).select(
+    return mask_marks(outcomes).filter(F.col("outcome") == SAVED).select(
         "sheet_id",
         "row_no",
         "user_id",
         date_text("meet_date").alias("date"),
         "event_name",
         "competition_name",
-        F.when(F.col("status") == F.lit(MARK_RECORDED), F.col("mark")).alias("time_seconds"),
+        F.col("mark").alias("time_seconds"),
         "wind",
         "round",
         "status",

@@ -103,3 +103,14 @@ def test_with_violations_lists_broken_columns(spark):
         fx.menus(spark).schema)
     got = {r.id: r.violations for r in with_violations(menus, "practice_menus").collect()}
     assert got == {1: ["rpe", "distance"], 2: ["category", "menu_name"]}
+
+
+def test_sheet_entry_rules(spark):
+    from paceline.operators.sheets import admit_result_rows, mask_marks
+
+    # Sheet rows made up for the test.
+    rows = spark.createDataFrame(
+        [("Ren", "記録あり", 7.0), ("Ren", "記録あり", 0.0), ("Ren", "DNS", 6.5), ("Ren", "記録あり", None)],
+        "athlete_name string, status string, mark double")
+    assert [(r.status, r.mark) for r in admit_result_rows(rows).collect()] == [("記録あり", 7.0), ("DNS", 6.5)]
+    assert [r.mark for r in mask_marks(rows).collect()] == [7.0, 0.0, None, None]
