@@ -185,3 +185,12 @@ def test_data_coverage_flags(t):
     assert tuple(got[1])[1:] == (True, True, True, True, True, True)
     assert tuple(got[4])[1:] == (True, False, False, False, False, False)
     assert tuple(got[3])[1:] == (True, True, False, False, False, False)
+
+
+def test_nutrition_by_date_for_one_race(t):
+    daily = pk.peaking_daily(t.results, t.sessions, t.menus)
+    table = pk.nutrition_by_date(daily, 4)
+    assert table.columns == ["nutrient", "05/01", "05/10", "05/15"]
+    rows = [tuple(r) for r in table.collect()]
+    assert rows[0] == ("protein", "120.0", "130.0", "-")
+    assert [r[0] for r in rows] == ["protein", "fat", "carbo", "creatine_g"]
