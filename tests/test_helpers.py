@@ -114,3 +114,16 @@ def test_sheet_entry_rules(spark):
         "athlete_name string, status string, mark double")
     assert [(r.status, r.mark) for r in admit_result_rows(rows).collect()] == [("記録あり", 7.0), ("DNS", 6.5)]
     assert [r.mark for r in mask_marks(rows).collect()] == [7.0, 0.0, None, None]
+
+
+def test_profiles_write_nested_nulls_and_empty_arrays(spark, scratch_dir):
+    from paceline.sources.export import athlete_profiles, write_json_documents
+
+    out = os.path.join(scratch_dir, "profiles")
+    write_json_documents(athlete_profiles(fx.athletes(spark), fx.results(spark), fx.targets(spark)), out)
+    docs = {d["id"]: d for d in (json.loads(r.value) for r in spark.read.text(out).collect())}
+    assert docs[4]["targets"] == [] and len(docs[4]["results"]) == 1
+    first = docs[2]["results"][0]
+    assert set(first) == {f.name for f in fx.MATCH_RESULTS.fields} and first["weather"] is None
+    assert [r["id"] for r in docs[1]["results"]] == [1, 2, 3, 4, 5, 11, 12]
+    assert docs[3]["block"] is None and docs[1]["targets"][0]["race_date"] == "2024-05-20"
