@@ -6,7 +6,10 @@
 
 Reports are the functions of ``paceline.plans.reports``; jobs those of
 ``paceline.plans.jobs`` that take (spark, folder).  Jobs leave the input
-folder untouched and keep their table store under ``spark.checkpoint.dir``.
+folder untouched and keep their table store under ``spark.checkpoint.dir``, or,
+to add to the same tables run after run, where ``--store`` says:
+
+    python -m paceline run ingest_result_posts --tables /data/team --store /data/store --out /data/out/posts
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from paceline.plans import jobs, reports
 
 _JOBS = [
     "create_tables_in_scratch", "ingest_athlete_posts", "ingest_target_posts", "ingest_result_posts",
-    "ingest_practice_posts", "load_meet_sheets", "apply_deletion_requests", "export_athlete_profiles",
+    "ingest_practice_posts", "load_meet_sheets", "apply_deletion_requests", "append_nutrition", "export_athlete_profiles",
     "export_practice_documents", "peaking_report", "stream_submissions", "stream_meet_sheets",
     "stream_daily_training_load",
 ]
@@ -43,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--out", required=True, help="where to write the result")
+    run.add_argument("--store", help="lasting table store that ingest, sheet, nutrition and deletion jobs add to")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
 
@@ -53,8 +57,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.name not in registry:
         parser.error(f"unknown report or job {args.name!r}; see 'python -m paceline list'")
+    job = registry[args.name]
+    if args.store and "store" not in inspect.signature(job).parameters:
+        parser.error(f"{args.name} keeps no store")
     spark = SparkSession.builder.appName(f"paceline-{args.name}").getOrCreate()
-    result = registry[args.name](spark, args.tables)
+    result = job(spark, args.tables, **({"store": args.store} if args.store else {}))
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -1,14 +1,7 @@
 """Column expressions shared by the reports."""
 
 from paceline.functions.days import academic_year, enrollment_start, parse_day, window_days
-from paceline.functions.labels import (
-    countdown_label,
-    diary_header_label,
-    fill_placeholder,
-    fill_placeholders,
-    pre_race_diary_label,
-    result_listing_label,
-)
+from paceline.functions.labels import fill_placeholder, fill_placeholders
 from paceline.functions.loads import lift_label, sprint_load, weight_load
 from paceline.functions.marks import best_of, is_field_event, is_valid_status, result_outcome, wind_text
 from paceline.functions.numbers import best_rep_time
@@ -18,6 +11,5 @@ __all__ = [
     "academic_year", "best_of", "best_rep_time", "blank_to_null", "date_text", "decimal_text",
     "enrollment_start", "has_text", "is_field_event", "is_valid_status", "lift_label", "parse_day",
     "result_outcome", "sprint_load", "strip", "weight_load", "wind_text", "window_days",
-    "countdown_label", "diary_header_label", "fill_placeholder", "fill_placeholders", "pre_race_diary_label",
-    "result_listing_label",
+    "fill_placeholder", "fill_placeholders",
 ]

@@ -4,15 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# A plain decimal number: optional sign, digits with an optional fraction or a
-# leading point, optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-
-# A comma-separated list of plain decimal numbers; entries may be empty and
-# padded with white space of any script.
-_TIMES_LIST_PATTERN = r"(?U)^\s*(" + _NUMBER + r")?\s*(,\s*(" + _NUMBER + r")?\s*)*$"
+# What a list of plain decimal numbers is written with, white space of any script included.
+_LIST_CHARACTERS = r"(?U)^[0-9eE+.,\s-]*$"
+_BROKEN_NUMBER = r"(?U)[^,\s]\s+[^,\s]"
 
 # Full-width digits and period, and their ASCII counterparts.
 _FULL_WIDTH = "０１２３４５６７８９．"
@@ -29,11 +23,11 @@ def best_rep_time(times_detail="times_detail") -> Column:
     Splits on ASCII commas, ignores white space of any script around each
     entry, skips empty entries and reads full-width digits as ASCII.  One
     entry that is not a plain decimal number voids the whole list; a list
-    without numbers gives NULL.  The whole list is checked with one pattern,
-    and the entries are converted by an element-wise array cast, so no
-    per-element lambda runs.
+    without numbers gives NULL.  Entries are converted by one array cast, and
+    the list counts if every entry came through.
     """
     text = F.translate(_c(times_detail), _FULL_WIDTH, _ASCII)
-    values = F.split(F.regexp_replace(text, r"(?U)\s", ""), ",").try_cast("array<double>")
-    readable = text.rlike(_TIMES_LIST_PATTERN) & text.rlike("[0-9]")
+    entries = F.array_remove(F.split(F.regexp_replace(text, r"(?U)\s", ""), ","), "")
+    values = F.array_compact(entries.try_cast("array<double>"))
+    readable = text.rlike(_LIST_CHARACTERS) & ~text.rlike(_BROKEN_NUMBER) & (F.size(values) == F.size(entries))
     return F.when(readable, F.array_min(values))

@@ -7,26 +7,30 @@ from pyspark.sql import functions as F
 
 from paceline.functions import is_valid_status
 from paceline.functions.vocab import SPRINT, WEIGHTS
-from paceline.operators.positions import with_positions
 
-# Pages up to this depth are served by a distributed top-k; deeper pages number
-# the whole table with per-partition offsets instead.
-TOP_K_PAGE_DEPTH = 10_000
+# Athletes are counted by runs of 2^16 ids.
+ID_RUN_BITS = 16
 
 
 def page_athletes(athletes: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
-    """Athletes at places skip+1 .. skip+limit in id order, with their 1-based place."""
+    """Athletes at places skip+1 .. skip+limit in id order, with their 1-based place.
+
+    Athletes are counted per run of ids; the running total over those counts
+    tells which runs the page overlaps, and only their rows are numbered.
+    """
     if skip < 0 or limit < 0:
         raise ValueError("skip and limit must be non-negative")
     cols = ["id", "name", "block", "enrollment_year", "is_active"]
-    if skip + limit <= TOP_K_PAGE_DEPTH:
-        # At most skip+limit rows leave each partition; the page is numbered in one small task.
-        head = athletes.select(*cols).orderBy("id").limit(skip + limit)
-        numbered = head.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("long"))
-    else:
-        numbered = with_positions(athletes.select(*cols), ["id"], "position")
-    return numbered.filter(F.col("position") > skip).filter(F.col("position") <= skip + limit).select(
-        "position", *cols
+    rows = athletes.select(*cols, F.shiftright("id", ID_RUN_BITS).alias("run"))
+    upto = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = rows.groupBy("run").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.sum("n").over(upto) - F.col("n"))
+    wanted = runs.filter((F.col("before") < skip + limit) & (F.col("before") + F.col("n") > skip)).select("run", "before")
+    place = F.col("before") + F.row_number().over(Window.partitionBy("run").orderBy("id"))
+    return (
+        rows.join(wanted, "run")
+        .withColumn("position", place.cast("long"))
+        .filter((F.col("position") > skip) & (F.col("position") <= skip + limit))
+        .select("position", *cols)
     )
 
 

@@ -19,9 +19,8 @@ _LOCAL = "__local"
 
 
 def _partition_count(df: DataFrame) -> int:
-    """As many ranges as the input has partitions (which follow its size), capped by the shuffle setting."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, df.rdd.getNumPartitions()))
+    """As many ranges as the input has partitions, which follow its size."""
+    return max(1, df.rdd.getNumPartitions())
 
 
 def with_positions(df: DataFrame, order_cols: list[str], position_col: str, start: int = 1) -> DataFrame:

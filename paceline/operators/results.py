@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions import academic_year, best_of, enrollment_start, is_valid_status, parse_day
+from paceline.functions import academic_year, best_of, enrollment_start, is_field_event, is_valid_status, parse_day
 from paceline.operators.sql_parts import best_sql, day_sql, valid_sql
 
 
@@ -89,14 +89,21 @@ def best_marks(results: DataFrame, athletes: DataFrame, as_of: dt.date) -> DataF
     return event_bests(results, athletes, as_of).select("user_id", "event_name", "pb", "ub", "sb")
 
 
+def _bests(results: DataFrame, athletes: DataFrame, best: F.Column) -> DataFrame:
+    """One aggregate of the valid results of each existing athlete and event."""
+    grouped = valid_results(results).filter(F.col("user_id").isNotNull()).groupBy("user_id", "event_name").agg(best)
+    return grouped.join(_existing_athletes(athletes).select("user_id"), "user_id", "left_semi")
+
+
 def personal_best(results: DataFrame, athletes: DataFrame) -> DataFrame:
     """All-time best per athlete and event; unknown days still count."""
-    return event_bests(results, athletes, dt.date(1970, 1, 1)).select("user_id", "event_name", "pb")
+    return _bests(results, athletes, best_of("time_seconds").alias("pb"))
 
 
 def season_best(results: DataFrame, athletes: DataFrame, as_of: dt.date) -> DataFrame:
     """Best of as_of's calendar year per athlete and event; NULL when none that year."""
-    return event_bests(results, athletes, as_of).select("user_id", "event_name", "sb")
+    in_season = F.year(parse_day("date")) == F.lit(as_of.year)
+    return _bests(results, athletes, best_of(F.when(in_season, F.col("time_seconds"))).alias("sb"))
 
 
 def university_best(results: DataFrame, athletes: DataFrame) -> DataFrame:
@@ -127,6 +134,38 @@ def athlete_events(results: DataFrame, athletes: DataFrame) -> DataFrame:
     return events.join(_existing_athletes(athletes).select("user_id"), "user_id", "left_semi")
 
 
+def event_rankings(results: DataFrame, athletes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Athletes ranked by their best mark of as_of's calendar year in every event; equal marks share a place.
+
+    Marks are reduced to one per athlete and event, then counted per event and
+    mark: an athlete's place follows from the athletes with better marks.
+    """
+    season = valid_results(results).filter(
+        (F.col("time_seconds") > 0) & (F.year(parse_day("date")) == F.lit(as_of.year)))
+    bests = season.groupBy("event_name", "user_id").agg(best_of("time_seconds").alias("mark"))
+    listed = bests.join(athletes.select(F.col("id").alias("user_id"), "name", "block"), "user_id")
+    better_first = F.when(is_field_event("event_name"), -F.col("mark")).otherwise(F.col("mark"))
+    better = Window.partitionBy("event_name").orderBy(better_first).rowsBetween(Window.unboundedPreceding, -1)
+    marks = listed.groupBy("event_name", "mark").agg(F.count(F.lit(1)).alias("n"))
+    places = marks.select("event_name", "mark", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).cast("int").alias("place"))
+    same = F.col("l.event_name").eqNullSafe(F.col("p.event_name")) & (F.col("l.mark") == F.col("p.mark"))
+    return listed.alias("l").join(places.alias("p"), same).select("l.event_name", "place", "user_id", "name", "block", "l.mark")
+
+
+EVENT_RANKINGS_SQL = """
+WITH best AS (
+  SELECT event_name, user_id, CASE WHEN contains(event_name, '跳') OR contains(event_name, '投') THEN max(time_seconds) ELSE min(time_seconds) END AS mark
+  FROM match_results WHERE (status = '記録あり' OR status IS NULL) AND time_seconds > 0
+    AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND year(try_cast(date AS DATE)) = {as_of_year}
+  GROUP BY event_name, user_id
+), listed AS (SELECT b.*, a.name, a.block FROM best b JOIN athletes a ON a.id = b.user_id)
+SELECT event_name, 1 + (SELECT count(*) FROM listed o WHERE o.event_name IS NOT DISTINCT FROM l.event_name AND
+    CASE WHEN contains(l.event_name, '跳') OR contains(l.event_name, '投') THEN o.mark > l.mark ELSE o.mark < l.mark END) AS place,
+  user_id, name, block, mark
+FROM listed l
+"""
+
+
 def competition_years(results: DataFrame) -> DataFrame:
     """Years in which each athlete has any result with a known day."""
     return (

@@ -57,8 +57,7 @@ def sheet_outcomes(sheet_rows: DataFrame, athletes: DataFrame) -> DataFrame:
 def saved_results(outcomes: DataFrame) -> DataFrame:
     """The match_results rows (without id) that the saved sheet rows become."""
     return mask_marks(outcomes).filter(F.col("outcome") == SAVED).select(
-        "sheet_id",
-        "row_no",
+        *[c for c in ("id", "sheet_id", "row_no") if c in outcomes.columns],
         "user_id",
         date_text("meet_date").alias("date"),
         "event_name",

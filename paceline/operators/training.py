@@ -20,9 +20,6 @@ MENU_FACT_COLUMNS = [
 CONDITION_COLUMNS = ["sleep_hours", "waking_hr", "protein", "fat", "carbo", "creatine_g"]
 DAILY_LOAD_COLUMNS = ["user_id", "date", "sprint_load", "weight_load", *CONDITION_COLUMNS]
 
-# Upper bound on lift labels turned into columns by lift_progression.
-MAX_PIVOT_LABELS = 10_000
-
 
 def _sessions(sessions: DataFrame, *cols: str) -> DataFrame:
     return sessions.select(F.col("id").alias("session_id"), *cols)
@@ -54,6 +51,31 @@ def sprint_observations(sessions: DataFrame, menus: DataFrame) -> DataFrame:
     )
 
 
+def sprint_condition_correlation(sessions: DataFrame, menus: DataFrame) -> DataFrame:
+    """How sprint times go with effort (rpe) and sleep, per athlete and exercise.
+
+    Pearson's coefficient over the pairs with both values; NULL if either side
+    has fewer than two different values.
+    """
+    columns = []
+    for name, measure in (("rpe", "rpe"), ("sleep", "sleep_hours")):
+        other, time = F.col(measure).cast("double"), F.when(F.col(measure).isNotNull(), F.col("time_seconds"))
+        varied = (F.min(time) < F.max(time)) & (F.min(other) < F.max(other))
+        pearson = F.try_divide(F.covar_pop(time, other), F.stddev_pop(time) * F.stddev_pop(F.when(time.isNotNull(), other)))
+        columns += [F.count(time).alias(f"{name}_pairs"), F.when(varied, F.round(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)), 4)).alias(f"{name}_corr")]
+    return sprint_observations(sessions, menus).groupBy("user_id", "menu_name").agg(*columns)
+
+
+SPRINT_CONDITION_CORRELATION_SQL = """
+SELECT user_id, menu_name, count(m.rpe) AS rpe_pairs,
+  CASE WHEN count(DISTINCT m.time_seconds) FILTER (WHERE m.rpe IS NOT NULL) > 1 AND count(DISTINCT m.rpe) > 1 THEN round(corr(m.time_seconds, m.rpe), 4) END AS rpe_corr,
+  count(s.sleep_hours) AS sleep_pairs,
+  CASE WHEN count(DISTINCT m.time_seconds) FILTER (WHERE s.sleep_hours IS NOT NULL) > 1 AND count(DISTINCT s.sleep_hours) > 1 THEN round(corr(m.time_seconds, s.sleep_hours), 4) END AS sleep_corr
+FROM practice_menus m JOIN practice_sessions s ON s.id = m.session_id
+WHERE m.category = 'スプリント' AND m.time_seconds > 0 GROUP BY user_id, menu_name
+"""
+
+
 def lift_observations(sessions: DataFrame, menus: DataFrame) -> DataFrame:
     """Weight menus with a recorded load, with their athlete and day."""
     lifts = _menus(menus).filter((F.col("category") == WEIGHTS) & (F.col("weight") > 0))
@@ -72,19 +94,18 @@ def lift_daily_max(sessions: DataFrame, menus: DataFrame) -> DataFrame:
 
 
 def lift_progression(sessions: DataFrame, menus: DataFrame, labels: list[str] | None = None) -> DataFrame:
-    """lift_daily_max in wide form: one row per athlete and day, one column per lift label.
+    """One row per athlete and day with the day's heaviest weight of each lift.
 
-    Pass ``labels`` to fix the columns.  Without them the distinct labels are
-    found with one aggregation; more than MAX_PIVOT_LABELS is refused, since
-    the long form (lift_daily_max) is the shape that scales with free text.
+    ``weights`` maps each lift label of the day to its weight, so the table
+    keeps its two keys and one column however many exercises are written down.
+    With ``labels``, those lifts get a column each instead, NULL on days without.
     """
     daily = lift_daily_max(sessions, menus)
-    if labels is None:
-        found = daily.select("menu_with_purpose").distinct().limit(MAX_PIVOT_LABELS + 1).collect()
-        if len(found) > MAX_PIVOT_LABELS:
-            raise ValueError(f"more than {MAX_PIVOT_LABELS} lift labels; use lift_daily_max")
-        labels = sorted(r[0] for r in found)
-    return daily.groupBy("user_id", "date").pivot("menu_with_purpose", labels).agg(F.max("weight"))
+    if labels is not None:
+        return daily.groupBy("user_id", "date").pivot("menu_with_purpose", labels).agg(F.max("weight"))
+    entry = F.struct("menu_with_purpose", "weight")
+    return daily.filter("menu_with_purpose IS NOT NULL").groupBy("user_id", "date").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("weights"))
 
 
 def best_rep_times(menus: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ counted as soon as the session arrives.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,22 @@ def month_key(day) -> F.Column:
     """First day of the day's month, as yyyy-MM-dd text: the daily table's partition value."""
     return F.date_format(F.trunc(F.col(day) if isinstance(day, str) else day, "month"), "yyyy-MM-dd")
 
+
+def in_months(day: str, months: list[str]) -> F.Column:
+    """Whether a day lies in one of the months, given by their first days; consecutive months form one range."""
+    ranges: list[list[dt.date]] = []
+    for first in sorted(dt.date.fromisoformat(m) for m in months if m is not None):
+        after = (first + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1][1] = after
+        else:
+            ranges.append([first, after])
+    wanted = F.lit(False)
+    for first, after in ranges:
+        wanted = wanted | ((F.col(day) >= F.lit(first)) & (F.col(day) < F.lit(after)))
+    return wanted | F.col(day).isNull() if None in months else wanted
+
+
 DAILY_LOAD = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("date", T.DateType()),
@@ -78,7 +96,9 @@ def upsert_daily_load(
         stored = store.read(DAILY_TABLE, store.partition_paths(DAILY_TABLE, MONTH, months))
     else:
         stored = sessions.sparkSession.createDataFrame([], DAILY_LOAD)
-    merged = merge_daily_load(stored, sessions, menus, touched).withColumn(MONTH, month_key("date"))
+    # Literal day ranges reach the scan of the sessions, so other months are not read.
+    merged = merge_daily_load(stored, sessions.filter(in_months("date", months)), menus, touched)
+    merged = merged.withColumn(MONTH, month_key("date")).hint("rebalance", MONTH)
     return store.commit(appends=appends, partitions={DAILY_TABLE: (merged, MONTH)})
 
 

@@ -5,7 +5,9 @@ The ``(spark, root)`` functions run a job against the tables in ``root``
 without modifying them: the job's table store is a new folder under the
 session's checkpoint location (``spark.checkpoint.dir``), whose first version
 points at ``root``'s tables; only new and rewritten data is written there.
-Each returns the job's report read back from what it wrote.
+Each returns the job's report read back from what it wrote.  Ingest, sheet,
+nutrition and deletion jobs take the location of a lasting ``store`` instead:
+later runs add to it, and inputs that it has handled are skipped.
 """
 
 from __future__ import annotations
@@ -39,32 +41,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def create_tables(spark: SparkSession, location: str) -> DataFrame:
+def create_tables(spark: SparkSession, location: str, create_in: str | None = None) -> DataFrame:
     """Create each missing stored table, empty with its declared schema; never touch existing ones.
 
+    Missing tables are created in ``create_in`` if given, else in ``location``.
     Returns table_name, created and column_count (columns after the run).
     """
     rows = []
     for name, schema in STORED_TABLES.items():
         path = table_path(location, name)
-        created = False
-        if not _exists(spark, path):
+        created = not _exists(spark, path)
+        if created:
+            path = table_path(create_in or location, name)
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-            created = True
-        column_count = len(spark.read.parquet(path).schema.fields)
-        rows.append((name, created, column_count))
+        rows.append((name, created, len(spark.read.parquet(path).schema.fields)))
     return spark.createDataFrame(rows, "table_name string, created boolean, column_count int")
 
 
 def create_tables_in_scratch(spark: SparkSession, root: str) -> DataFrame:
-    """create_tables where ``root``'s tables already exist: reports them, creates nothing.
-
-    ``root`` is only read; when a table is missing there, it is created in a
-    new scratch folder instead of in ``root``.
-    """
-    if all(_exists(spark, table_path(root, n)) for n in STORED_TABLES):
-        return create_tables(spark, root)
-    return create_tables(spark, scratch_folder(spark, "create-tables"))
+    """create_tables that only reads ``root``: tables missing there are created in a new scratch folder."""
+    return create_tables(spark, root, create_in=scratch_folder(spark, "create-tables"))
 
 
 # Over a folder where all five tables already exist: nothing is created.
@@ -77,50 +73,57 @@ SELECT * FROM (VALUES ('athletes', false, 5), ('target_races', false, 5), ('matc
 # -- ingest ----------------------------------------------------------------------
 
 
-def _store(spark: SparkSession, root: str, purpose: str) -> TableStore:
-    return TableStore.open(spark, scratch_folder(spark, purpose), seed_from=root)
+def _store(spark: SparkSession, root: str, purpose: str, store: str | None = None) -> TableStore:
+    """The lasting store at ``store``, or a new one for this run; a store without tables starts with ``root``'s."""
+    return TableStore.open(spark, store or scratch_folder(spark, purpose), seed_from=root)
 
 
 def _request_report(store: TableStore, kind: str) -> DataFrame:
     return posts.request_report(store, kind).select("request_id", "accepted", "reason", "new_id")
 
 
-def ingest_athlete_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_athlete_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Validate posted athlete bodies, append the valid ones with new ids, quarantine the rest."""
-    store = posts.ingest_athletes(_store(spark, root, "athlete-posts"), TableSet(spark, root).submissions)
-    return _request_report(store, "athlete")
+    held = posts.ingest_athletes(_store(spark, root, "athlete-posts", store), TableSet(spark, root).submissions)
+    return _request_report(held, "athlete")
 
 
-def ingest_target_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_target_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Validate posted goal races of existing athletes, append the valid ones, quarantine the rest."""
-    store = posts.ingest_targets(_store(spark, root, "target-posts"), TableSet(spark, root).submissions)
-    return _request_report(store, "target")
+    held = posts.ingest_targets(_store(spark, root, "target-posts", store), TableSet(spark, root).submissions)
+    return _request_report(held, "target")
 
 
-def ingest_result_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_result_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Validate posted meet results of existing athletes, append the valid ones, quarantine the rest."""
-    store = posts.ingest_results(_store(spark, root, "result-posts"), TableSet(spark, root).submissions)
-    return _request_report(store, "result")
+    held = posts.ingest_results(_store(spark, root, "result-posts", store), TableSet(spark, root).submissions)
+    return _request_report(held, "result")
 
 
-def ingest_practice_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_practice_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Split valid diary posts into a session and its menus with new ids; quarantine the rest."""
-    store = posts.ingest_practices(_store(spark, root, "practice-posts"), TableSet(spark, root).submissions)
-    return posts.request_report(store, "practice").select(
+    held = posts.ingest_practices(_store(spark, root, "practice-posts", store), TableSet(spark, root).submissions)
+    return posts.request_report(held, "practice").select(
         "request_id", "accepted", "reason", F.col("new_id").alias("session_id"), "menu_count"
     )
 
 
-def load_meet_sheets(spark: SparkSession, root: str) -> DataFrame:
+def load_meet_sheets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Resolve, classify and save meet-sheet rows; report each row's outcome."""
-    store = sheet_loads.load_sheets(_store(spark, root, "meet-sheets"), TableSet(spark, root).meet_sheet_rows)
-    return sheet_loads.sheet_report(store)
+    held = sheet_loads.load_sheets(_store(spark, root, "meet-sheets", store), TableSet(spark, root).meet_sheet_rows)
+    return sheet_loads.sheet_report(held)
 
 
-def apply_deletion_requests(spark: SparkSession, root: str) -> DataFrame:
+def apply_deletion_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply deletion requests for athletes, results and goal races; report each outcome."""
-    store = deletions.apply_deletions(_store(spark, root, "deletions"), TableSet(spark, root).deletion_requests)
-    return deletions.deletion_report(store)
+    held = deletions.apply_deletions(_store(spark, root, "deletions", store), TableSet(spark, root).deletion_requests)
+    return deletions.deletion_report(held)
+
+
+def append_nutrition(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Save nutrition-only diary entries as practice sessions without menus; list the new sessions."""
+    held = posts.append_nutrition(_store(spark, root, "nutrition", store), TableSet(spark, root).nutrition_entries)
+    return held.read(posts.NUTRITION_LOG)
 
 
 # -- export ----------------------------------------------------------------------

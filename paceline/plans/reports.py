@@ -17,6 +17,7 @@ from paceline.operators import quality as qual
 from paceline.operators import results as res
 from paceline.operators import sheets as sh
 from paceline.operators import training as tr
+from paceline.sources import posts
 from paceline.sources.tables import TableSet
 
 # Reference date for season and countdown reports when none is given: the day
@@ -268,3 +269,31 @@ def meet_sheet_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per meet sheet: rows the bulk loader saves, fails and skips."""
     t = TableSet(spark, root)
     return sh.meet_sheet_counts(t.meet_sheet_rows, t.athletes)
+
+
+def event_rankings(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """All athletes ranked by their best mark of the season in every event."""
+    t = TableSet(spark, root)
+    return res.event_rankings(t.match_results, t.athletes, as_of)
+
+
+def peaking_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Load, sleep and heart rate up to athletes' best races against those up to their others, per event and day."""
+    t = TableSet(spark, root)
+    return peak.peaking_profile(t.match_results, t.practice_sessions, t.practice_menus)
+
+
+def sprint_condition_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of sprint times with effort and with sleep, per athlete and exercise."""
+    t = TableSet(spark, root)
+    return tr.sprint_condition_correlation(t.practice_sessions, t.practice_menus)
+
+
+def admit_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Posted goal races that the entry form admits: valid bodies with a name."""
+    return posts.admitted_targets(TableSet(spark, root).submissions)
+
+
+def drop_blank_menus(spark: SparkSession, root: str) -> DataFrame:
+    """Posted diaries without menus whose name is blank, with the number dropped."""
+    return posts.cleaned_diaries(TableSet(spark, root).submissions)

@@ -103,6 +103,17 @@ DELETION_REQUESTS = T.StructType([
     T.StructField("target_race_id", T.LongType()),
 ])
 
+NUTRITION_ENTRIES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("entered_at", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("calorie", T.IntegerType()),
+    T.StructField("protein", T.DoubleType()),
+    T.StructField("fat", T.DoubleType()),
+    T.StructField("carbo", T.DoubleType()),
+    T.StructField("creatine_g", T.DoubleType()),
+])
+
 # The five stored tables, in the order they are created.
 STORED_TABLES = {
     "athletes": ATHLETES,
@@ -117,6 +128,7 @@ INPUT_TABLES = {
     "submissions": SUBMISSIONS,
     "meet_sheet_rows": MEET_SHEET_ROWS,
     "deletion_requests": DELETION_REQUESTS,
+    "nutrition_entries": NUTRITION_ENTRIES,
 }
 
 ALL_TABLES = {**STORED_TABLES, **INPUT_TABLES}

@@ -62,8 +62,8 @@ def deletion_outcomes(requests: DataFrame, athletes: DataFrame, results: DataFra
 def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
     """Apply pending deletion requests and publish the three tables with the log.
 
-    Only the stored directories that hold a deleted row, or a row of a
-    deleted athlete, are read and rewritten; every other directory is kept.
+    Only the stored files that hold a deleted row, or a row of a deleted
+    athlete, are read and rewritten; every other file is kept.
     """
     if store.has(DELETION_LOG):
         requests = without_seen(requests, store.read(DELETION_LOG), ["request_id"])

@@ -92,10 +92,14 @@ def _is_object(v: Column) -> Column:
 
 
 # Patterns written without backslashes so they can sit inside SQL string literals.
-_SQL_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_SQL_WHOLE = "^-?[0-9]+([.]0+)?$"
-_SQL_DIGITS = "^[0-9]+$"
-_SQL_ISO_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_SQL_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_SQL_DIGITS = "^[0-9]+"
+_SQL_ISO_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _matches(text: str, pattern: str) -> str:
+    """SQL: the pattern matches the whole text, a final line break included."""
+    return f"regexp_extract({text}, '{pattern}', 0) = {text} AND {text} <> ''"
 
 
 def _rules(f: Field) -> tuple[str, str]:
@@ -108,17 +112,18 @@ def _rules(f: Field) -> tuple[str, str]:
         return f"try_variant_get(__fv_{n}, '$', 'boolean')", f"{t} = 'BOOLEAN'"
     if f.kind == "number":
         value = (
-            f"CASE WHEN {t} = 'STRING' THEN (CASE WHEN {s} RLIKE '{_SQL_DECIMAL}' THEN try_cast({s} AS DOUBLE) END) "
+            f"CASE WHEN {t} = 'STRING' THEN (CASE WHEN {_matches(s, _SQL_DECIMAL)} THEN try_cast({s} AS DOUBLE) END) "
             f"WHEN {numeric} THEN try_variant_get(__fv_{n}, '$', 'double') END"
         )
         return value, f"({value}) IS NOT NULL"
     if f.kind == "integer":
+        number = f"try_variant_get(__fv_{n}, '$', 'double')"
         value = (
-            f"try_cast(CASE WHEN {numeric} AND {s} RLIKE '{_SQL_WHOLE}' THEN regexp_extract({s}, '^(-?[0-9]+)', 1) "
-            f"WHEN {t} = 'STRING' AND {s} RLIKE '{_SQL_DIGITS}' THEN {s} END AS INT)"
+            f"try_cast(CASE WHEN {numeric} AND {number} = floor({number}) THEN {number} "
+            f"WHEN {t} = 'STRING' AND {_matches(s, _SQL_DIGITS)} THEN try_cast({s} AS DECIMAL(38, 0)) END AS INT)"
         )
         return value, f"({value}) IS NOT NULL"
-    day = f"(CASE WHEN {t} = 'STRING' AND {s} RLIKE '{_SQL_ISO_DAY}' THEN try_to_date({s}, 'yyyy-MM-dd') END)"
+    day = f"(CASE WHEN {t} = 'STRING' AND {_matches(s, _SQL_ISO_DAY)} THEN try_to_date({s}, 'yyyy-MM-dd') END)"
     if f.kind == "day":
         return day, f"{day} IS NOT NULL"
     return f"CASE WHEN {day} IS NOT NULL THEN {s} END", f"{day} IS NOT NULL"
@@ -180,12 +185,13 @@ def parse_bodies(requests: DataFrame, fields: list[Field], with_menus: bool = Fa
     objects; one bad menu rejects the whole body.  The typed menus are kept,
     in posted order, as an array of structs in ``menus``.
     """
-    # The parser stops after the first JSON value; wrapping the body in [ ] and
-    # counting one element rejects bodies with anything after that value.
-    base = requests.selectExpr(
-        "*",
-        "try_parse_json(body) AS __v",
-        "coalesce(json_array_length('[' || body || ']') = 1, false) AS __single",
+    # The parser stops after the first JSON value.  In an array of the body and the
+    # body's own hash, the hash comes second only if the body is one whole value.
+    base = (
+        requests.selectExpr("*", "sha2(body, 256) AS __hash")
+        .selectExpr("*", """try_parse_json('[' || body || ',"' || __hash || '"]') AS __pair""")
+        .selectExpr("*", "variant_get(__pair, '$[0]', 'variant') AS __v",
+                    "coalesce(try_variant_get(__pair, '$[1]', 'string') = __hash, false) AS __single")
     )
     parsed = _check(base, "__v", fields, "f_")
     reasons = [
@@ -195,6 +201,8 @@ def parse_bodies(requests: DataFrame, fields: list[Field], with_menus: bool = Fa
     if with_menus:
         mv = F.variant_get("__v", "$.menus", "variant")
         parsed = parsed.withColumn("__mt", F.schema_of_variant(mv))
+        # Read twice, for the menus and for the rest: parse once.
+        parsed = parsed.checkpoint()
         menus = check_menus(parsed.filter(F.col("__mt").startswith("ARRAY")))
         parsed = parsed.join(menus, "request_id", "left")
         reasons.append(

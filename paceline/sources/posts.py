@@ -8,10 +8,14 @@ again handles every request exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.operators.positions import number_rows
+from paceline.operators.quality import admit_targets, drop_blank_menus
+from paceline.schemas import PRACTICE_SESSIONS
 from paceline.sources.ingest import (
     ATHLETE_FIELDS,
     MENU_FIELDS,
@@ -175,24 +179,41 @@ def request_report(store: TableStore, kind: str | None = None) -> DataFrame:
 
 
 NUTRITION_COLUMNS = ["calorie", "protein", "fat", "carbo", "creatine_g"]
+NUTRITION_LOG = "nutrition_log"
 
 
-def append_nutrition(store: TableStore, entries: DataFrame, as_of) -> TableStore:
-    """Save nutrition entries (user_id and the five nutrition columns) as menu-less sessions dated ``as_of``.
+def append_nutrition(store: TableStore, entries: DataFrame) -> TableStore:
+    """Save nutrition entries as practice sessions without menus, dated on the UTC day of entry.
 
-    Values not above 0 mean "not entered" and are stored as NULL; each entry
-    becomes a session with a new id.
+    Values not above 0 mean "not entered" and are stored as NULL.  Each entry_id
+    adds one session with a new id; entries in the store's log are skipped, so a
+    run after a stop adds none twice.
     """
-    from paceline.schemas import PRACTICE_SESSIONS
-
-    cleaned = entries.select(
-        "user_id", *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in NUTRITION_COLUMNS]
-    ).withColumn("__entry", F.monotonically_increasing_id())
+    pending = entries.dropDuplicates(["entry_id"])
+    if store.has(NUTRITION_LOG):
+        pending = without_seen(pending, store.read(NUTRITION_LOG), ["entry_id"])
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
+    cleaned = pending.select(
+        "entry_id", "entered_at", "user_id", day.alias("date"), *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in NUTRITION_COLUMNS])
     start = store.next_id("practice_sessions")
-    numbered, issued = number_rows(cleaned, ["__entry"], "id", start)
+    numbered, issued = number_rows(cleaned, ["entered_at", "entry_id"], "id", start)
     sessions = numbered.select(*[
-        (F.lit(as_of) if f.name == "date" else F.col(f.name) if f.name in numbered.columns else F.lit(None))
-        .cast(f.dataType).alias(f.name)
-        for f in PRACTICE_SESSIONS.fields
+        (F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in PRACTICE_SESSIONS.fields
     ])
-    return store.commit(appends={"practice_sessions": sessions}, issued={"practice_sessions": start + issued - 1})
+    log = numbered.select("entry_id", F.col("id").alias("session_id"), "user_id", "date", *NUTRITION_COLUMNS)
+    return store.commit(appends={"practice_sessions": sessions, NUTRITION_LOG: log}, issued={"practice_sessions": start + issued - 1})
+
+
+def admitted_targets(submissions: DataFrame) -> DataFrame:
+    """Posted goal races with a valid body that the entry form's rule admits: they need a name."""
+    parsed = parse_bodies(distinct_requests(submissions, "target"), TARGET_FIELDS).filter("reason IS NULL")
+    return admit_targets(parsed.select(
+        "request_id", "user_id", F.col("f_race_name").alias("race_name"), F.col("f_race_date").alias("race_date"),
+        F.col("f_target_time").alias("target_time")))
+
+
+def cleaned_diaries(submissions: DataFrame) -> DataFrame:
+    """Valid posted diaries without their blank menus, and how many were dropped."""
+    parsed = parse_bodies(distinct_requests(submissions, "practice"), SESSION_FIELDS, with_menus=True)
+    valid = parsed.filter("reason IS NULL AND user_id IS NOT NULL").select("request_id", "menus", F.size("menus").alias("posted"))
+    return drop_blank_menus(valid).select("request_id", "menus", (F.col("posted") - F.size("menus")).alias("dropped"))

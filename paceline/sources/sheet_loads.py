@@ -31,11 +31,9 @@ def load_sheets(store: TableStore, sheet_rows: DataFrame, athletes: DataFrame |
     # Materialized once: numbering samples it, and the log reads it again.
     outcomes = sheet_outcomes(pending_sheet_rows(store, sheet_rows), names).checkpoint()
     start = store.next_id("match_results")
-    saved, issued = number_rows(saved_results(outcomes), ["sheet_id", "row_no"], "id", start)
-    log = (
-        outcomes.select("sheet_id", "row_no", "outcome", "user_id")
-        .join(saved.select("sheet_id", "row_no", F.col("id").alias("result_id")), ["sheet_id", "row_no"], "left")
-    )
+    numbered, issued = number_rows(outcomes, ["sheet_id", "row_no"], "id", start, numbered=F.col("outcome") == SAVED)
+    saved = saved_results(numbered)
+    log = numbered.select("sheet_id", "row_no", "outcome", "user_id", F.col("id").alias("result_id"))
     return store.commit(
         appends={"match_results": saved.select(*MATCH_RESULTS.fieldNames()), SHEET_LOG: log},
         issued={"match_results": start + issued - 1},

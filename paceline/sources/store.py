@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,19 +139,40 @@ class TableStore:
         return self.read(name).withColumn("__file", F.input_file_name())
 
     def entries_holding(self, name: str, rows: DataFrame) -> list[str]:
-        """The table's directories (or files) holding ``rows``, which carry ``__file`` from read_with_files.
+        """The table's files holding ``rows``, which carry ``__file`` from read_with_files.
 
-        Only the distinct file names of the matching rows reach the driver.
+        A directory that holds some of the rows is listed file by file from now
+        on, so a rewrite can leave its other files alone.  Only the distinct file
+        names of the matching rows reach the driver.
         """
-        files = [r[0] for r in rows.select("__file").distinct().collect()]
-        normalized = [_strip_scheme(f) for f in files]
-        held = []
+        # Spark reports encoded names: a space as %20.
+        files = {_strip_scheme(unquote(r[0])) for r in rows.select("__file").distinct().collect()}
+        entries, held = [], []
         for entry in self.tables[name]:
             root = _strip_scheme(entry).rstrip("/")
-            if any(f == root or f.startswith(root + "/") for f in normalized):
-                held.append(entry)
+            if any(f.startswith(root + "/") for f in files):
+                parts = self._files(entry)
+                entries += parts
+                held += [p for p in parts if _strip_scheme(p) in files]
+            else:
+                entries.append(entry)
+                held += [entry] if root in files else []
+        if len(held) != len(files):
+            raise RuntimeError(f"{name}: {len(files) - len(held)} files with matching rows are not among the table's files")
+        self.tables[name] = entries
         return held
 
+    def _files(self, directory: str) -> list[str]:
+        """The data files below a directory."""
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(directory)
+        listed = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(jpath, True)
+        found = []
+        while listed.hasNext():
+            path = listed.next().getPath()
+            if not path.getName().startswith(("_", ".")):
+                found.append(path.toString())
+        return sorted(found)
+
     def partition_paths(self, name: str, column: str, values) -> list[str]:
         """The directories of a partitioned table holding the given partition values."""
         wanted = {f"{column}={v}" for v in values}

@@ -118,11 +118,20 @@ def test_lift_daily_max(t):
     ]
 
 
-def test_lift_progression_wide(t):
-    wide = tr.lift_progression(t.sessions, t.menus)
-    assert set(wide.columns) == {"user_id", "date", "clean (最大筋力)", "squat (意図なし)"}
-    row = wide.filter(F.col("date") == D("2024-05-10")).first()
-    assert row["squat (意図なし)"] == 100.0 and row["clean (最大筋力)"] is None
+def test_lift_progression(t):
+    got = {r.date: r.weights for r in tr.lift_progression(t.sessions, t.menus).collect()}
+    assert got[D("2024-05-10")] == {"squat (意図なし)": 100.0}
+    wide = tr.lift_progression(t.sessions, t.menus, ["clean (最大筋力)", "squat (意図なし)"])
+    assert wide.columns == ["user_id", "date", "clean (最大筋力)", "squat (意図なし)"]
+    assert tuple(wide.filter(F.col("date") == D("2024-05-10")).first())[2:] == (None, 100.0)
+
+
+def test_lift_progression_has_no_limit_on_labels(spark):
+    sessions = spark.createDataFrame([(1, 1, D("2024-05-10"))], "id long, user_id long, date date")
+    menus = spark.range(12_000).selectExpr(
+        "id", "1L AS session_id", "'ウエイト' AS category", "concat('lift ', id) AS menu_name", "CAST(NULL AS STRING) AS purpose",
+        "CAST(id + 1 AS DOUBLE) AS weight", "1 AS reps", "1 AS sets")
+    assert len(tr.lift_progression(sessions, menus).first().weights) == 12_000
 
 
 def test_peaking_daily(t):
@@ -166,15 +175,18 @@ def test_pre_race_load_totals(t):
 def test_best_rep_time(spark):
     cases = [("7.15, 7.10", 7.1), ("7.1,,7.0,", 7.0), ("0, 7.1", 0.0), ("７.１", 7.1), ("7.1, x", None),
              ("7.1、7.2", None), ("7.1f", None), (",", None), ("", None), ("nan", None), (" 7.3 ,　7.2 ", 7.2),
-             ("-1.5, 2", -1.5), (".5", 0.5), ("1e1, 20", 10.0)]
+             ("-1.5, 2", -1.5), (".5", 0.5), ("1e1, 20", 10.0), ("7 .1", None), ("1e, 7", None), ("+7.2,-", None),
+             (", ".join(["7.5"] * 19_999 + ["7.25"]), 7.25), (", ".join(["7.5"] * 20_000 + ["x"]), None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "t string").select(best_rep_time("t").alias("b"))
     assert [r.b for r in df.collect()] == [e for _, e in cases]
 
 
 def test_text_formats(spark):
-    df = spark.createDataFrame([(120.0,), (62.5,), (10.7,), (7.0,), (1e7,), (None,)], "v double")
+    df = spark.createDataFrame([(120.0,), (62.5,), (10.7,), (7.0,), (1e7,), (None,), (1.23456789012345e-5,), (-1.5e-20,), (5e-324,), (1.25e21,), (0.001,), (-0.0,), (1e22,), (100.0,)], "v double")
     got = [r.t for r in df.select(decimal_text("v").alias("t")).collect()]
-    assert got == ["120.0", "62.5", "10.7", "7.0", "10000000.0", None]
+    assert got == ["120.0", "62.5", "10.7", "7.0", "10000000.0", None, "0.0000123456789012345", "-0.000000000000000000015",
+                   got[8], "1250000000000000000000.0", "0.001", "-0.0", "10000000000000000000000.0", "100.0"]
+    assert float(got[8]) == 5e-324 and "E" not in got[8]
     winds = spark.createDataFrame([(1.2,), (-0.4,), (0.0,), (None,)], "w double")
     assert [r.t for r in winds.select(wind_text("w", " m/s").alias("t")).collect()] == [
         "+1.2 m/s", "-0.4 m/s", "+0.0 m/s", "N/A"]

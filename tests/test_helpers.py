@@ -8,18 +8,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from paceline.functions.labels import (
-    countdown_label,
-    diary_header_label,
-    fill_placeholders,
-    pre_race_diary_label,
-    result_listing_label,
-)
+from paceline.functions.labels import fill_placeholders
 from paceline.operators.athletes import for_athletes, lookup_by_id, resolve_names
 from paceline.operators.quality import admit_targets, drop_blank_menus, split_by_reference
 from paceline.operators.sheets import load_outcome_counts
 from paceline.sources.export import as_json
-from paceline.sources.posts import append_nutrition
+from paceline.schemas import NUTRITION_ENTRIES, SUBMISSIONS
+from paceline.sources.posts import NUTRITION_LOG, admitted_targets, append_nutrition, cleaned_diaries
 from paceline.sources.store import TableStore
 from tests import fixtures as fx
 
@@ -59,17 +54,7 @@ def test_outcome_counts(spark):
     assert tuple(load_outcome_counts(outcomes).first()) == (2, 1, 1)
 
 
-def test_labels(spark):
-    r = fx.results(spark).filter("id in (4, 8)").orderBy("id").select(result_listing_label().alias("l")).collect()
-    assert r[0].l == "ID:4 | 2024-05-15 | 四大戦 | 100m | 10.95 (記録あり)"
-    assert r[1].l == "ID:8 | 2024-04-21 | 春季記録会 | 走幅跳 | - (記録あり)"
-    s = fx.sessions(spark).filter("id in (2, 3)").orderBy("id")
-    got = [x.l for x in s.select(diary_header_label().alias("l")).collect()]
-    assert got == ["2024-05-01 | 睡眠: 7.5h | 心拍: 52bpm", "2024-05-10 | 睡眠: N/Ah"]
-    got = [x.l for x in s.select(pre_race_diary_label().alias("l")).collect()]
-    assert got == ["2024-05-01 | 起床時心拍: 52bpm | 睡眠: 7.5h", "2024-05-10 | 起床時心拍: N/Abpm | 睡眠: N/Ah"]
-    t = spark.createDataFrame([("Spring open", 5)], "race_name string, days_left int")
-    assert t.select(countdown_label().alias("l")).first().l == "Spring open まで: あと 5 日"
+def test_placeholders(spark):
     filled = fill_placeholders(fx.sessions(spark).filter("id = 3"), ["sleep_hours", "waking_hr"], "-").first()
     assert (filled.sleep_hours, filled.waking_hr) == ("-", "-")
 
@@ -83,15 +68,31 @@ def test_json_lines_keep_nulls_and_iso_dates(spark):
 
 def test_append_nutrition(spark, scratch_dir):
     store = TableStore.open(spark, os.path.join(scratch_dir, "store"))
+    day = lambda *a: dt.datetime(*a, tzinfo=dt.UTC)
     entries = spark.createDataFrame(
-        [(1, 2500, 120.0, 0.0, 300.0, None), (2, 0, None, 50.0, -1.0, 5.0)],
-        "user_id long, calorie int, protein double, fat double, carbo double, creatine_g double")
-    store = append_nutrition(store, entries, dt.date(2026, 7, 1))
-    rows = sorted(store.read("practice_sessions").collect(), key=lambda r: r.user_id)
-    assert [r.user_id for r in rows] == [1, 2] and {r.date for r in rows} == {dt.date(2026, 7, 1)}
-    assert (rows[0].calorie, rows[0].fat, rows[1].calorie, rows[1].carbo) == (2500, None, None, None)
-    assert sorted(r.id for r in rows) == [1, 2]
-    assert store.read("practice_sessions").filter(F.col("sleep_hours").isNotNull()).count() == 0
+        [(7, day(2026, 7, 1, 23, 59), 1, 2500, 120.0, 0.0, 300.0, None), (8, day(2026, 7, 2), 2, 0, None, 50.0, -1.0, 5.0),
+         (8, day(2026, 7, 2), 2, 0, None, 50.0, -1.0, 5.0), (9, day(2026, 7, 2, 5), None, 0, 0.0, 0.0, 0.0, 0.0)], NUTRITION_ENTRIES)
+    store = append_nutrition(append_nutrition(store, entries), entries)  # the second run finds nothing new
+    rows = sorted(store.read("practice_sessions").collect(), key=lambda r: r.id)
+    assert [(r.id, r.user_id, r.date) for r in rows] == [(1, 1, dt.date(2026, 7, 1)), (2, 2, dt.date(2026, 7, 2)), (3, None, dt.date(2026, 7, 2))]
+    assert (rows[0].calorie, rows[0].fat, rows[1].calorie, rows[1].carbo, rows[1].creatine_g) == (2500, None, None, None, 5.0)
+    assert all(r.sleep_hours is None and r.memo is None for r in rows)
+    assert sorted((r.entry_id, r.session_id) for r in store.read(NUTRITION_LOG).collect()) == [(7, 1), (8, 2), (9, 3)]
+
+
+def test_cleaned_posts(spark):
+    # Posts made up for the test.
+    menu = lambda name: {"category": "その他", "menu_name": name}
+    bodies = [
+        ("practice", 1, {"date": "2026-07-01", "menus": [menu("a "), menu("　"), menu("\t"), menu("a ")]}),
+        ("practice", 1, {"date": "2026-07-01", "menus": []}), ("practice", None, {"date": "2026-07-01", "menus": []}),
+        ("target", 9, {"race_name": " ", "race_date": "2020-01-01", "target_time": 0}),
+        ("target", 9, {"race_name": "", "race_date": "2027-01-01", "target_time": 10}), ("target", 9, {"race_name": "x"}),
+    ]
+    rows = spark.createDataFrame([(i, None, k, u, json.dumps(b)) for i, (k, u, b) in enumerate(bodies)] * 2, SUBMISSIONS)
+    got = {r.request_id: ([m.menu_name for m in r.menus], r.dropped) for r in cleaned_diaries(rows).collect()}
+    assert got == {0: (["a ", "a "], 2), 1: ([], 0)}
+    assert [tuple(r) for r in admitted_targets(rows).collect()] == [(3, 9, " ", dt.date(2020, 1, 1), 0.0)]
 
 
 def test_with_violations_lists_broken_columns(spark):

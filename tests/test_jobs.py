@@ -12,7 +12,9 @@ from paceline.operators.sheets import LOAD_MEET_SHEETS_SQL
 from paceline.operators.training import DAILY_TRAINING_LOAD_SQL, daily_training_load
 from paceline.plans import jobs
 from paceline.plans.daily_load import DAILY_TABLE, store_daily_load, upsert_daily_load
+from paceline.schemas import DELETION_REQUESTS, STORED_TABLES
 from paceline.sources import deletions, posts, sheet_loads
+from paceline.sources.deletions import apply_deletions
 from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet
 from paceline.streaming.jobs import start_daily_load_stream, start_meet_sheet_stream, start_submissions_stream
@@ -356,3 +358,44 @@ def test_ingest_stopped_before_publishing_leaves_nothing(spark, scratch_dir, sma
     assert done.read("practice_sessions").count() == t.practice_sessions.count() + accepted
     again = posts.ingest_practices(TableStore.open(spark, os.path.join(scratch_dir, "store")), t.submissions)
     assert again.read("practice_sessions").count() == t.practice_sessions.count() + accepted
+
+
+def test_deletion_finds_files_below_any_path_and_keeps_the_others(spark, tmp_path):
+    root = str(tmp_path / "my team 記録 100%25")
+    for name, schema in STORED_TABLES.items():
+        rows = spark.range(40).selectExpr("id", "1L AS user_id") if name == "match_results" else spark.createDataFrame([], schema)
+        padded = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+        padded.repartitionByRange(4, "id").write.parquet(f"{root}/{name}.parquet")
+    store = TableStore.open(spark, f"{root}/store", seed_from=root)
+    requests = spark.createDataFrame([(1, None, None, 3, None)], DELETION_REQUESTS)
+    after = apply_deletions(store, requests)
+    assert sorted(r.id for r in after.read("match_results").collect()) == [i for i in range(40) if i != 3]
+    seeded = [p for p in after.tables["match_results"] if "match_results.parquet" in p]
+    assert len(seeded) == 3  # of four files, one held the row
+
+
+def test_create_tables_reports_each_table(spark, tmp_path):
+    root, new = str(tmp_path / "a"), str(tmp_path / "b")
+    for name in ("athletes", "match_results"):
+        spark.createDataFrame([(1,)], "id long").write.parquet(f"{root}/{name}.parquet")
+    got = {r.table_name: (r.created, r.column_count) for r in jobs.create_tables(spark, root, create_in=new).collect()}
+    assert got == {"athletes": (False, 1), "match_results": (False, 1), "target_races": (True, 5), "practice_sessions": (True, 12), "practice_menus": (True, 12)}
+
+
+def test_jobs_add_to_a_lasting_store_once(spark, sf, tmp_path):
+    store = str(tmp_path / "store")
+    first = jobs.ingest_athlete_posts(spark, sf, store=store).count()
+    held = TableStore.open(spark, store).read("athletes").count()
+    assert jobs.ingest_athlete_posts(spark, sf, store=store).count() == first > 0
+    assert TableStore.open(spark, store).read("athletes").count() == held
+    jobs.load_meet_sheets(spark, sf, store=store)
+    assert TableStore.open(spark, store).read("athletes").count() == held
+
+
+def test_daily_merge_reads_only_touched_months(spark):
+    from paceline.plans.daily_load import in_months
+
+    days = spark.createDataFrame([("2024-01-31",), ("2024-02-01",), ("2024-03-31",), ("2024-04-01",), ("2024-12-31",), (None,)], "d string").selectExpr("CAST(d AS DATE) AS d")
+    got = lambda months: [str(r.d) for r in days.filter(in_months("d", months)).collect()]
+    assert got(["2024-02-01", "2024-03-01", "2024-12-01"]) == ["2024-02-01", "2024-03-31", "2024-12-31"]
+    assert got([]) == [] and got([None, "2024-01-01"]) == ["2024-01-31", "None"]

@@ -63,6 +63,9 @@ CASES = {
     "clean_menu_sentinels": qual.CLEAN_MENU_SENTINELS_SQL,
     "sheet_defaults": qual.SHEET_DEFAULTS_SQL,
     "meet_sheet_counts": sh.MEET_SHEET_COUNTS_SQL,
+    "event_rankings": render(res.EVENT_RANKINGS_SQL, as_of_year=reports.DEFAULT_AS_OF.year),
+    "peaking_profile": pk.PEAKING_PROFILE_SQL,
+    "sprint_condition_correlation": tr.SPRINT_CONDITION_CORRELATION_SQL,
 }
 
 
@@ -82,34 +85,16 @@ def test_report_on_dirty_tables(spark, data_dir, name):
     assert_same_rows(getattr(reports, name)(spark, odd), CASES[name], odd)
 
 
-def test_page_athletes_deep_page(spark, sf):
-    deep = reports.page_athletes(spark, sf, skip=10_000, limit=50)
-    assert deep.count() == 0
-    from paceline.operators.athletes import TOP_K_PAGE_DEPTH
+@pytest.mark.parametrize("skip, limit", [(250, 20), (0, 1), (299, 50), (10_000, 50), (3, 0)])
+def test_page_athletes(spark, sf, monkeypatch, skip, limit):
+    monkeypatch.setattr(ath, "ID_RUN_BITS", 4)  # many runs of ids in a small table
+    assert_same_rows(reports.page_athletes(spark, sf, skip=skip, limit=limit), render(ath.PAGE_ATHLETES_SQL, skip=skip, limit=limit), sf)
 
-    skip = TOP_K_PAGE_DEPTH - 5 if TOP_K_PAGE_DEPTH < 300 else 250
-    assert_same_rows(reports.page_athletes(spark, sf, skip=skip, limit=20),
-                     render(ath.PAGE_ATHLETES_SQL, skip=skip, limit=20), sf)
-
-
-def test_lift_progression_is_the_pivot_of_daily_maxima(spark, sf):
-    import math
 
+def test_lift_progression_holds_the_daily_maxima(spark, sf):
     from tests.oracle import duckdb_rows
 
-    wide = reports.lift_progression(spark, sf)
-    _, long_rows = duckdb_rows(tr.LIFT_DAILY_MAX_SQL, sf)
     expected = {}
-    for user_id, day, label, weight in long_rows:
-        expected.setdefault((user_id, day.isoformat()), {})[label] = weight
-    labels = sorted({r[2] for r in long_rows})
-    assert wide.columns == ["user_id", "date", *labels]
-    got = 0
-    for row in wide.collect():
-        cells = expected[(row.user_id, row.date.isoformat())]
-        for label in labels:
-            value = row[label]
-            want = cells.get(label)
-            assert (value is None and want is None) or math.isclose(value, want)
-        got += 1
-    assert got == len(expected)
+    for user_id, day, label, weight in duckdb_rows(tr.LIFT_DAILY_MAX_SQL, sf)[1]:
+        expected.setdefault((user_id, day), {})[label] = weight
+    assert {(r.user_id, r.date): r.weights for r in reports.lift_progression(spark, sf).collect()} == expected

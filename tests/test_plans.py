@@ -15,6 +15,7 @@ REPORTS = [
     "daily_training_load", "pre_race_window", "peaking_daily", "peaking_series", "nutrition_matrix",
     "pre_race_diary", "races_without_practice", "pre_race_load_totals", "check_references", "domain_violations",
     "clean_session_sentinels", "clean_menu_sentinels", "sheet_defaults", "repeated_results", "meet_sheet_counts",
+    "event_rankings", "peaking_profile", "sprint_condition_correlation", "lift_progression",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -33,9 +34,9 @@ def test_plan_has_no_pairs_python_or_single_partition(spark, sf, name):
     assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
 
 
-def test_paging_gathers_only_the_page(spark, sf):
+def test_paging_gathers_only_counts(spark, sf):
     plan = physical(reports.page_athletes(spark, sf, 0, 100))
-    assert "TakeOrderedAndProject" in plan
+    assert plan.count("SinglePartition") == 1  # the counts per run of ids
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf):

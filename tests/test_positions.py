@@ -34,20 +34,3 @@ def test_rank_in_groups_with_one_huge_group(spark):
         members = sorted((-d, i) for gg, d, i in data if gg == g)
         for place, (_, i) in enumerate(members, start=1):
             assert got[i] == place
-
-
-def test_page_athletes_both_paths_agree(spark):
-    df = spark.createDataFrame([(i * 7 % 1009, f"n{i}", None, None, None) for i in range(300)],
-                               "id long, name string, block string, enrollment_year int, is_active boolean")
-    import paceline.operators.athletes as ath
-
-    small = [tuple(r) for r in page_athletes(df, 40, 25).orderBy("position").collect()]
-    depth = ath.TOP_K_PAGE_DEPTH
-    try:
-        ath.TOP_K_PAGE_DEPTH = 0
-        deep = [tuple(r) for r in page_athletes(df, 40, 25).orderBy("position").collect()]
-    finally:
-        ath.TOP_K_PAGE_DEPTH = depth
-    ids = sorted(i * 7 % 1009 for i in range(300))[40:65]
-    assert small == deep
-    assert [r[1] for r in small] == ids and [r[0] for r in small] == list(range(41, 66))
