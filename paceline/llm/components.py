@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.session import checkpoint_base
+
 LINKS_AT_ONCE = 1 << 22
 
 
@@ -22,6 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a node with very many neighbours is never gathered in one task.  Every
     pass is checkpointed: lost executors cost no more than the current pass.
     """
+    checkpoint_base(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct().checkpoint()
     before = None
     while True:

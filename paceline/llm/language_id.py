@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from paceline.llm.texts import mixed, text_runs
+from paceline.session import checkpoint_base
 
 GRAM_BYTES = 4
 FILTER_BITS = 20
@@ -84,6 +85,7 @@ def fit_languages(
     much rarer there than in another language (``least_share`` of the highest
     rate).  Rows without text or language are ignored.
     """
+    checkpoint_base(labelled.sparkSession)
     rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     available = dict(rows.groupBy("lang").count().collect())
     languages = sorted(available)
@@ -116,11 +118,10 @@ def fit_languages(
     langs, code = np.array(found.column("lang").to_pylist(), object), found.column("gram").to_numpy().astype(np.uint64)
     rates = np.zeros(len(languages))
     for k, lang in enumerate(languages):
-        fills = []
         for i in range(HASHES):
             np.bitwise_or.at(table, slots(code[langs == lang], i), np.uint64(1 << k))
-        fills = np.count_nonzero((table >> np.uint64(k)) & np.uint64(1)) / len(table)
-        rates[k] = fills**HASHES
+        fill = np.count_nonzero((table >> np.uint64(k)) & np.uint64(1)) / len(table)
+        rates[k] = fill**HASHES
     return LanguageModel(languages, table, rates)
 
 

@@ -17,6 +17,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.session import checkpoint_base
+
 KEY_RANGE_BITS = 12  # 4096 key ranges per source
 WEIGHTS = (5, 2, 1)
 BROADCAST_SOURCES = 100_000  # a plan with more sources is joined by a shuffle
@@ -115,7 +117,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     Null is a source of its own.
     """
     key = mixing_key("doc_id", "text")
-    plan = mixing_plan(docs.select("source", word_count("text").alias("size"), key.alias("key")).checkpoint(), **options)
+    plan = mixing_plan(_sized(docs), **options)
     plan = _beside_documents(plan.select(F.col("source").alias("_source"), "epochs", "last_key"))
     times = docs.withColumn("_key", key).alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p._source")))
     repeats = F.col("p.epochs") + F.when(F.col("d._key") <= F.col("p.last_key"), 1).otherwise(0)
@@ -127,9 +129,15 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     )
 
 
+def _sized(docs: DataFrame, *keep: str) -> DataFrame:
+    """Size and key of every document, computed once: the texts are not read again for the plan."""
+    checkpoint_base(docs.sparkSession)
+    return docs.select(*keep, "source", word_count("text").alias("size"), mixing_key("doc_id", "text").alias("key")).checkpoint()
+
+
 def mixing_report(docs: DataFrame, **options) -> DataFrame:
     """What the mix takes of every document: ``doc_id``, ``size`` in words, ``source_size``, ``target`` of its source, ``taken`` words."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), mixing_key("doc_id", "text").alias("key")).checkpoint()
+    sized = _sized(docs, "doc_id")
     plan = _beside_documents(mixing_plan(sized.select("source", "size", "key"), **options))
     return sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * times_taken(F.col("key"))).alias("taken"))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from paceline.session import checkpoint_base
+
 RECORD_OVERHEAD = 16  # bytes that a stored document takes beside its text
 
 
@@ -41,6 +43,7 @@ def _placed(docs: DataFrame, size: str) -> DataFrame:
             if len(sizes):
                 rows, total = rows + len(sizes), int(ends[-1])
 
+    checkpoint_base(docs.sparkSession)
     # The checkpoint fixes the order of rows: totals and places below come from the same rows even if an executor is lost.
     return docs.mapInArrow(run, schema).checkpoint()
 
@@ -62,9 +65,8 @@ def balanced_shards(docs: DataFrame, size: Column, shards: int) -> DataFrame:
     whole = max(starts[-1], 1)
     offsets = spark.createDataFrame([(p, s) for (p, _), s in zip(totals, starts)], "_part long, _start long")
     middle = (F.col("_start") + F.col("_before")) * 2 + F.col("_size")
-    cut = placed.join(F.broadcast(offsets), "_part")  # one row per partition
-    cut = cut.withColumn("shard", F.least(
-        F.floor(middle.cast("decimal(38,0)") * shards / (2 * whole)), F.lit(shards - 1)).cast("int"))
+    shard = F.least(F.floor(middle.cast("decimal(38,0)") * shards / (2 * whole)), F.lit(shards - 1)).cast("int")
+    cut = placed.join(F.broadcast(offsets), "_part").withColumn("shard", shard)  # one row per partition is sent
     runs = sorted(cut.groupBy("_part", "shard").agg(F.min("_row"), F.count(F.lit(1))).collect())
     filled, slots = [0] * shards, []
     for part, shard, first, count in runs:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.components import connected_components, local_stars
+from paceline.session import checkpoint_base
 
 HASH_SEED = 42
 LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # A-Z only
@@ -211,6 +212,7 @@ def near_duplicates(
     Null ids never become a component's id unless it has no other.  Only the id
     and text columns are read.
     """
+    checkpoint_base(docs.sparkSession)
     prints = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
     labels = connected_components(near_links(classes.select("fingerprint"), max_bits)).withColumnsRenamed(
