@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paceline.operators.athletes import page_athletes
+
 from paceline.operators.positions import number_rows, rank_in_groups, with_positions
 
 
