@@ -25,9 +25,13 @@ SMOOTHING = 4.0  # weight of the shorter context, in observations
 CALIBRATION_SHARE = 5  # one labelled URL in so many is kept for calibration
 SCORE_STEPS = 200  # per unit of the score, when calibrating
 BLOCK, ALLOW = "block", "allow"
-# Host parts of sites whose text is not wanted: gambling and adult content.
+# Host parts of sites whose text is not wanted: adult content, gambling, mail-order drugs, advertising and spam.
 REJECTED_TERMS = (
-    "adult", "bet", "bets", "betting", "casino", "casinos", "escort", "gambling", "lottery", "poker", "porn", "sex", "slots", "xxx",
+    "adult", "escort", "porn", "sex", "xxx",
+    "bet", "bets", "betting", "casino", "casinos", "gambling", "lottery", "poker", "slots",
+    "cialis", "pharmacy", "pills", "viagra",
+    "ads", "adserver", "banners", "doubleclick", "tracker", "tracking",
+    "linkfarm", "spam", "torrent", "warez",
 )
 
 
