@@ -6,7 +6,7 @@
 
 Reports are the functions of ``paceline.plans.reports``; jobs those of
 ``paceline.plans.jobs`` that take (spark, folder).  Jobs leave the input
-folder untouched and keep their table store under ``spark.checkpoint.dir``, or,
+folder untouched and keep their table store under ``spark.checkpoint.dir`` (or ``--checkpoints``), or,
 to add to the same tables run after run, where ``--store`` says:
 
     python -m paceline run ingest_result_posts --tables /data/team --store /data/store --out /data/out/posts
@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--store", help="lasting table store that ingest, sheet, nutrition and deletion jobs add to")
+    run.add_argument("--checkpoints", help="folder for intermediate data, if the session's configuration names none")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
 
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.store and "store" not in inspect.signature(job).parameters:
         parser.error(f"{args.name} keeps no store")
     spark = SparkSession.builder.appName(f"paceline-{args.name}").getOrCreate()
+    if args.checkpoints and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoints)
     result = job(spark, args.tables, **({"store": args.store} if args.store else {}))
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

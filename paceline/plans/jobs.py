@@ -157,12 +157,11 @@ PEAKING_PARTS = ["peaking_daily", "peaking_series", "nutrition_matrix", "pre_rac
 def write_peaking_report(results: DataFrame, sessions: DataFrame, menus: DataFrame, folder: str) -> TableStore:
     """Write the five parts of the pre-race report for every race, published together.
 
-    The per-day load table and the race-window expansion are materialized once
-    and shared by the parts instead of being recomputed for each.
+    The races' practice days with their loads are joined and materialized once;
+    three of the parts are derived from them.
     """
-    daily = tr.daily_training_load(sessions, menus).checkpoint()
-    days = peak.race_window_days(results).select("result_id", "user_id", "race_day", "date").checkpoint()
-    joined = days.join(daily, ["user_id", "date"])
+    days = peak.race_window_days(results).select("result_id", "user_id", "race_day", "date")
+    joined = days.join(tr.daily_training_load(sessions, menus), ["user_id", "date"]).checkpoint()
     peaking_daily = joined.select("result_id", "date", "sprint_load", "weight_load", *tr.CONDITION_COLUMNS)
     nutrition_long = joined.withColumn("k", F.datediff("race_day", "date"))
     parts = {

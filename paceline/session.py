@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
+# A folder for local-mode sessions that name none; an application may set it.
+local_checkpoints: str | None = None
+
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's checkpoint location, where jobs keep materialized and scratch data.
 
-    On a cluster it must be set (``spark.checkpoint.dir``) to a folder every
-    executor shares.  A local-mode session without one gets a new temporary
-    folder, since all its tasks run on this machine.
+    It is set with ``spark.checkpoint.dir``; on a cluster it must be a folder
+    that every executor shares.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        if not (local_checkpoints and sc.master.startswith("local") and not sc.master.startswith("local-cluster")):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paceline-"))
-        base = sc.getCheckpointDir()
-    return base
+        sc.setCheckpointDir(local_checkpoints)
+    return sc.getCheckpointDir()
