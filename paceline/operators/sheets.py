@@ -39,16 +39,19 @@ def mask_marks(sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_outcomes(sheet_rows: DataFrame, athletes: DataFrame) -> DataFrame:
     """Every distinct sheet row with ``outcome`` and the resolved ``user_id`` (NULL unless saved)."""
-    rows = distinct_sheet_rows(sheet_rows)
     lookup = name_lookup(athletes).select(F.col("name").alias("athlete_name"), F.col("resolved_id"))
+    return with_outcome(distinct_sheet_rows(sheet_rows).join(lookup, "athlete_name", "left"))
+
+
+def with_outcome(rows: DataFrame) -> DataFrame:
+    """Sheet rows with ``outcome`` and ``user_id``, from the athlete their name resolves to (``resolved_id``)."""
     outcome = (
         F.when(recorded_without_mark(), F.lit(SKIPPED))
         .when(F.col("resolved_id").isNull(), F.lit(FAILED))
         .otherwise(F.lit(SAVED))
     )
     return (
-        rows.join(lookup, "athlete_name", "left")
-        .withColumn("outcome", outcome)
+        rows.withColumn("outcome", outcome)
         .withColumn("user_id", F.when(F.col("outcome") == SAVED, F.col("resolved_id")))
         .drop("resolved_id")
     )

@@ -22,7 +22,7 @@ from paceline.operators import peaking as peak
 from paceline.operators import training as tr
 from paceline.schemas import STORED_TABLES
 from paceline.session import checkpoint_base
-from paceline.sources import deletions, export, posts, sheet_loads
+from paceline.sources import deletions, export, posts, sheet_loads, updates
 from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet, table_path
 
@@ -120,6 +120,14 @@ def apply_deletion_requests(spark: SparkSession, root: str, store: str | None =
     return deletions.deletion_report(held)
 
 
+def update_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply all posts, nutrition entries, sheets and deletions in the order they arrived; report each input's outcome."""
+    t = TableSet(spark, root)
+    held = updates.update_store(
+        _store(spark, root, "updates", store), t.submissions, t.nutrition_entries, t.meet_sheet_rows, t.deletion_requests)
+    return updates.update_report(held)
+
+
 def append_nutrition(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Save nutrition-only diary entries as practice sessions without menus; list the new sessions."""
     held = posts.append_nutrition(_store(spark, root, "nutrition", store), TableSet(spark, root).nutrition_entries)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.sources.store import TableStore, without_seen
+from paceline.sources.store import Change, TableStore, without_seen
 
 DELETION_LOG = "deletion_log"
 
@@ -59,25 +59,42 @@ def deletion_outcomes(requests: DataFrame, athletes: DataFrame, results: DataFra
     return decided.unionByName(invalid)
 
 
+def pending_deletions(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Deletion requests that the store has not handled yet; copies of a request count once."""
+    requests = requests.dropDuplicates(["request_id"])
+    return without_seen(requests, store.read(DELETION_LOG), ["request_id"]) if store.has(DELETION_LOG) else requests
+
+
+def detached(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Rows of the athletes in ``gone`` (``user_id``) stay, with user_id set to NULL."""
+    return (
+        rows.join(gone.select("user_id").withColumn("__gone", F.lit(True)), "user_id", "left")
+        .withColumn("user_id", F.when(F.col("__gone").isNull(), F.col("user_id")))
+        .select(*rows.columns)
+    )
+
+
 def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
-    """Apply pending deletion requests and publish the three tables with the log.
+    """Apply pending deletion requests and publish the three tables with the log."""
+    athletes, results, targets = store.read("athletes"), store.read("match_results"), store.read("target_races")
+    outcomes = deletion_outcomes(pending_deletions(store, requests), athletes, results, targets).checkpoint()
+    return store.publish(deletions_change(store, outcomes))
+
+
+def deletions_change(store: TableStore, outcomes: DataFrame) -> Change:
+    """Remove what ``outcomes`` (materialized) calls deleted.
 
     Only the stored files that hold a deleted row, or a row of a deleted
     athlete, are read and rewritten; every other file is kept.
     """
-    if store.has(DELETION_LOG):
-        requests = without_seen(requests, store.read(DELETION_LOG), ["request_id"])
-    athletes, results, targets = store.read("athletes"), store.read("match_results"), store.read("target_races")
     # Pin the highest ids before rows disappear, so deleted ids are never issued again.
     pinned = {name: store.highest_id(name) for name in ("athletes", "match_results", "target_races")}
-    outcomes = deletion_outcomes(requests, athletes, results, targets).checkpoint()
     deleted = outcomes.filter(F.col("outcome") == "deleted")
 
     def ids(kind: str, name: str) -> DataFrame:
         return deleted.filter(F.col("kind") == kind).select(F.col("ref_id").alias(name))
 
     def rewrite(table: str, own_kind: str, detach: bool):
-        rows = store.read(table)
         located = store.read_with_files(table)
         hit = located.join(ids(own_kind, "id"), "id", "left_semi")
         if detach:
@@ -88,13 +105,7 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
         held = store.read(table, entries)
         kept = held.join(ids(own_kind, "id"), "id", "left_anti")
         if detach:
-            # A deleted athlete's rows stay, with user_id set to NULL.
-            gone = ids("athletes", "user_id").withColumn("__gone", F.lit(True))
-            kept = (
-                kept.join(gone, "user_id", "left")
-                .withColumn("user_id", F.when(F.col("__gone").isNull(), F.col("user_id")))
-                .select(*rows.columns)
-            )
+            kept = detached(kept, ids("athletes", "user_id"))
         return entries, kept
 
     swaps = {}
@@ -104,7 +115,7 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
         change = rewrite(table, kind, detach)
         if change is not None:
             swaps[table] = change
-    return store.commit(
+    return Change(
         swaps=swaps,
         appends={DELETION_LOG: outcomes.select("request_id", "kind", "ref_id", "outcome")},
         issued=pinned,

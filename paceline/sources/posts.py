@@ -25,7 +25,7 @@ from paceline.sources.ingest import (
     distinct_requests,
     parse_bodies,
 )
-from paceline.sources.store import TableStore, without_seen
+from paceline.sources.store import Change, TableStore, without_seen
 
 REQUEST_LOG = "request_log"
 QUARANTINE = "quarantine"
@@ -44,18 +44,23 @@ def pending_requests(store: TableStore, submissions: DataFrame, kind: str) -> Da
 
 
 def _athlete_check(parsed: DataFrame, athlete_ids: DataFrame) -> DataFrame:
-    """Reject requests whose user_id names no athlete (after any body error)."""
+    """Reject requests whose user_id names no athlete (after any body error).
+
+    With a column ``deleted_at``, an athlete is known to requests up to that time.
+    """
     asked = parsed.select("user_id").distinct()
+    until = F.col("deleted_at") if "deleted_at" in athlete_ids.columns else F.lit(None).cast("timestamp")
     known = (
-        athlete_ids.select(F.col("id").alias("user_id"))
+        athlete_ids.select(F.col("id").alias("user_id"), until.alias("__until"))
         .join(asked, "user_id", "left_semi")
         .distinct()
         .withColumn("__known", F.lit(True))
     )
+    unknown = F.col("__known").isNull() | F.coalesce(F.col("received_at") > F.col("__until"), F.lit(False))
     return (
         parsed.join(known, "user_id", "left")
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("__known").isNull(), F.lit("unknown athlete"))))
-        .drop("__known")
+        .withColumn("reason", F.coalesce("reason", F.when(unknown, F.lit("unknown athlete"))))
+        .drop("__known", "__until")
     )
 
 
@@ -90,7 +95,7 @@ def _rows(batch: DataFrame, table_schema_cols: list[str], mapping: dict[str, F.C
     return batch.filter(F.col("reason").isNull()).select(*[mapping[c].alias(c) for c in table_schema_cols])
 
 
-def ingest_athletes(store: TableStore, submissions: DataFrame) -> TableStore:
+def athletes_change(store: TableStore, submissions: DataFrame) -> Change:
     """Append valid athlete bodies to athletes; names are kept exactly as posted."""
     parsed = parse_bodies(pending_requests(store, submissions, "athlete"), ATHLETE_FIELDS)
     batch, high = _number(parsed, "athletes", store)
@@ -98,13 +103,18 @@ def ingest_athletes(store: TableStore, submissions: DataFrame) -> TableStore:
         "id": F.col("new_id"), "name": F.col("f_name"), "block": F.col("f_block"),
         "enrollment_year": F.col("f_enrollment_year"), "is_active": F.col("f_is_active"),
     })
-    return store.commit(
+    return Change(
         appends={"athletes": rows, REQUEST_LOG: _log(batch, "athlete"), QUARANTINE: _quarantine(batch, "athlete")},
         issued={"athletes": high},
     )
 
 
-def ingest_targets(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> TableStore:
+def ingest_athletes(store: TableStore, submissions: DataFrame) -> TableStore:
+    """Append valid athlete bodies to athletes and publish them."""
+    return store.publish(athletes_change(store, submissions))
+
+
+def targets_change(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> Change:
     """Append valid goal-race bodies of existing athletes to target_races."""
     athletes = athlete_ids if athlete_ids is not None else store.read("athletes")
     parsed = _athlete_check(parse_bodies(pending_requests(store, submissions, "target"), TARGET_FIELDS), athletes)
@@ -113,13 +123,18 @@ def ingest_targets(store: TableStore, submissions: DataFrame, athlete_ids: DataF
         "id": F.col("new_id"), "user_id": F.col("user_id"), "race_name": F.col("f_race_name"),
         "race_date": F.col("f_race_date"), "target_time": F.col("f_target_time"),
     })
-    return store.commit(
+    return Change(
         appends={"target_races": rows, REQUEST_LOG: _log(batch, "target"), QUARANTINE: _quarantine(batch, "target")},
         issued={"target_races": high},
     )
 
 
-def ingest_results(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> TableStore:
+def ingest_targets(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> TableStore:
+    """Append valid goal-race bodies of existing athletes to target_races and publish them."""
+    return store.publish(targets_change(store, submissions, athlete_ids))
+
+
+def results_change(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> Change:
     """Append valid result bodies of existing athletes to match_results, without deduplication."""
     athletes = athlete_ids if athlete_ids is not None else store.read("athletes")
     parsed = _athlete_check(parse_bodies(pending_requests(store, submissions, "result"), RESULT_FIELDS), athletes)
@@ -128,13 +143,18 @@ def ingest_results(store: TableStore, submissions: DataFrame, athlete_ids: DataF
     rows = _rows(batch, ["id", "user_id", *cols], {
         "id": F.col("new_id"), "user_id": F.col("user_id"), **{c: F.col(f"f_{c}") for c in cols},
     })
-    return store.commit(
+    return Change(
         appends={"match_results": rows, REQUEST_LOG: _log(batch, "result"), QUARANTINE: _quarantine(batch, "result")},
         issued={"match_results": high},
     )
 
 
-def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
+def ingest_results(store: TableStore, submissions: DataFrame, athlete_ids: DataFrame | None = None) -> TableStore:
+    """Append valid result bodies of existing athletes to match_results and publish them."""
+    return store.publish(results_change(store, submissions, athlete_ids))
+
+
+def practices_change(store: TableStore, submissions: DataFrame) -> Change:
     """Split valid diary documents into one session and its menus, both with new ids.
 
     The session is numbered first; its menus are exploded with their position
@@ -161,7 +181,7 @@ def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
     ).select("id", "session_id", "category", "menu_name", "purpose", "rpe", "distance", "weight", "reps",
              "sets", "time_seconds", "times_detail")
     menu_count = F.when(F.col("reason").isNull(), F.size("menus")).otherwise(F.lit(0))
-    return store.commit(
+    return Change(
         appends={
             "practice_sessions": sessions,
             "practice_menus": menu_rows,
@@ -172,6 +192,26 @@ def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
     )
 
 
+def ingest_practices(store: TableStore, submissions: DataFrame) -> TableStore:
+    """Append the sessions and menus of valid diary documents and publish them together."""
+    return store.publish(practices_change(store, submissions))
+
+
+def unknown_kinds_change(store: TableStore, submissions: DataFrame) -> Change:
+    """Quarantine requests whose kind is none of the four, or null."""
+    known = F.coalesce(F.col("kind").isin("athlete", "target", "result", "practice"), F.lit(False))
+    requests = submissions.filter(~known).dropDuplicates(["request_id"])
+    if store.has(REQUEST_LOG):
+        requests = without_seen(requests, store.read(REQUEST_LOG), ["request_id"])
+    kind, reason = F.col("kind"), F.lit("unknown kind").alias("reason")
+    return Change(appends={
+        REQUEST_LOG: requests.select(
+            "request_id", kind, "received_at", F.lit(False).alias("accepted"), reason,
+            F.lit(None).cast("long").alias("new_id"), F.lit(None).cast("int").alias("menu_count")),
+        QUARANTINE: requests.select("request_id", kind, "received_at", "user_id", "body", reason),
+    })
+
+
 def request_report(store: TableStore, kind: str | None = None) -> DataFrame:
     """The handled requests from the store's log, optionally of one kind."""
     log = store.read(REQUEST_LOG)
@@ -182,7 +222,7 @@ NUTRITION_COLUMNS = ["calorie", "protein", "fat", "carbo", "creatine_g"]
 NUTRITION_LOG = "nutrition_log"
 
 
-def append_nutrition(store: TableStore, entries: DataFrame) -> TableStore:
+def nutrition_change(store: TableStore, entries: DataFrame) -> Change:
     """Save nutrition entries as practice sessions without menus, dated on the UTC day of entry.
 
     Values not above 0 mean "not entered" and are stored as NULL.  Each entry_id
@@ -201,7 +241,12 @@ def append_nutrition(store: TableStore, entries: DataFrame) -> TableStore:
         (F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in PRACTICE_SESSIONS.fields
     ])
     log = numbered.select("entry_id", F.col("id").alias("session_id"), "user_id", "date", *NUTRITION_COLUMNS)
-    return store.commit(appends={"practice_sessions": sessions, NUTRITION_LOG: log}, issued={"practice_sessions": start + issued - 1})
+    return Change(appends={"practice_sessions": sessions, NUTRITION_LOG: log}, issued={"practice_sessions": start + issued - 1})
+
+
+def append_nutrition(store: TableStore, entries: DataFrame) -> TableStore:
+    """Save nutrition entries as practice sessions without menus and publish them."""
+    return store.publish(nutrition_change(store, entries))
 
 
 def admitted_targets(submissions: DataFrame) -> DataFrame:

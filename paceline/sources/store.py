@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,26 @@ from pyspark.sql import types as T
 from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import table_path
 
+
+@dataclass
+class Change:
+    """What a job wants to publish; the fields are those of ``TableStore.commit``."""
+
+    appends: dict[str, DataFrame] = field(default_factory=dict)
+    issued: dict[str, int] = field(default_factory=dict)
+    swaps: dict[str, tuple[list[str], DataFrame]] = field(default_factory=dict)
+
+    def add(self, other: Change) -> None:
+        """Take in another job's change; both may append to the same table, but not rewrite parts of it."""
+        for name, rows in other.appends.items():
+            self.appends[name] = self.appends[name].unionByName(rows) if name in self.appends else rows
+        for name, high in other.issued.items():
+            self.issued[name] = max(high, self.issued.get(name, high))
+        if self.swaps.keys() & other.swaps.keys():
+            raise ValueError("two changes rewrite the same table")
+        self.swaps |= other.swaps
+
+
 def without_seen(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` whose ``keys`` do not occur in ``seen`` (a log that keeps growing).
 
@@ -189,8 +210,17 @@ class TableStore:
         """The first id a new row of ``name`` may take: above every id ever issued."""
         return self.highest_id(name) + 1
 
+    def reserve(self, issued: dict[str, int]) -> None:
+        """Keep ids up to the given ones from being issued again through this object, before they are published."""
+        for name, high in issued.items():
+            self.high_water[name] = max(self.highest_id(name), high)
+
     # -- writing -----------------------------------------------------------
 
+    def publish(self, change: Change) -> "TableStore":
+        """Write and publish a change; returns the store at the new version."""
+        return self.commit(appends=change.appends, issued=change.issued, swaps=change.swaps)
+
     def _write_dir(self, df: DataFrame, name: str) -> str:
         path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
