@@ -57,9 +57,14 @@ DAILY_LOAD = T.StructType([
 
 
 def touched_days(new_sessions: DataFrame, new_menus: DataFrame | None = None, sessions: DataFrame | None = None) -> DataFrame:
-    """Distinct (user_id, date) of new sessions, plus the days of sessions that new menus belong to."""
+    """Distinct (user_id, date) of new sessions, plus the days of sessions that new menus belong to.
+
+    Menus that carry their session's ``user_id`` and ``date`` need no look at the sessions.
+    """
     days = new_sessions.select("user_id", "date")
-    if new_menus is not None and sessions is not None:
+    if new_menus is not None and "date" in new_menus.columns:
+        days = days.unionByName(new_menus.select("user_id", "date"))
+    elif new_menus is not None and sessions is not None:
         owners = sessions.select(F.col("id").alias("session_id"), "user_id", "date")
         days = days.unionByName(new_menus.select("session_id").join(owners, "session_id").select("user_id", "date"))
     return days.distinct()
@@ -81,13 +86,16 @@ def upsert_daily_load(
     new_sessions: DataFrame,
     new_menus: DataFrame | None = None,
     appends: dict[str, DataFrame] | None = None,
+    replaces: dict[str, DataFrame] | None = None,
 ) -> TableStore:
     """Merge new diary entries into the store's daily table and publish the new version.
 
     ``sessions`` and ``menus`` hold every entry, new ones included.  The daily
     table is stored partitioned by month; only the months that hold a touched
-    day are read and rewritten.  Optional ``appends`` are published in the
-    same manifest as the merged months.
+    day are read and rewritten.  Menus may carry their session's ``user_id`` and
+    ``date``; then only those of the touched months are read.  Optional
+    ``appends`` and ``replaces`` are published in the same manifest as the
+    merged months.
     """
     touched = touched_days(new_sessions, new_menus, sessions).checkpoint()
     # One value per touched calendar month: a short list.
@@ -97,9 +105,11 @@ def upsert_daily_load(
     else:
         stored = sessions.sparkSession.createDataFrame([], DAILY_LOAD)
     # Literal day ranges reach the scan of the sessions, so other months are not read.
+    if "date" in menus.columns:
+        menus = menus.filter(in_months("date", months)).drop("user_id", "date")
     merged = merge_daily_load(stored, sessions.filter(in_months("date", months)), menus, touched)
     merged = merged.withColumn(MONTH, month_key("date")).hint("rebalance", MONTH)
-    return store.commit(appends=appends, partitions={DAILY_TABLE: (merged, MONTH)})
+    return store.commit(appends=appends, replaces=replaces, partitions={DAILY_TABLE: (merged, MONTH)})
 
 
 def store_daily_load(store: TableStore, daily: DataFrame) -> TableStore:

@@ -292,13 +292,14 @@ class TableStore:
         nxt._write_manifest(nxt.version)
         return nxt
 
-    def compact(self, name: str, target_bytes_per_file: int = 128 * 1024 * 1024) -> "TableStore":
+    def compact(self, name: str, target_bytes_per_file: int = 128 * 1024 * 1024, order_by: str | None = None) -> "TableStore":
         """Merge a table's small directories (under half a target file each) into one.
 
         Appends add a directory each; compaction keeps scans and planning fast
         as they accumulate, without rewriting the large directories.  Rows are
         unchanged, and readers switch over with the manifest, as for any other
-        change.
+        change.  ``order_by`` keeps rows with near values of a column together,
+        so that filters on it skip most of what is stored.
         """
         conf = self.spark._jsc.hadoopConfiguration()
         small, total = [], 0
@@ -311,7 +312,9 @@ class TableStore:
         if len(small) <= 1:
             return self
         files = max(1, -(-total // target_bytes_per_file))
-        return self.commit(swaps={name: (small, self.read(name, small).repartition(int(files)))})
+        rows = self.read(name, small)
+        merged = rows.repartitionByRange(int(files), order_by).sortWithinPartitions(order_by) if order_by else rows.repartition(int(files))
+        return self.commit(swaps={name: (small, merged)})
 
     def _write_manifest(self, version: int) -> None:
         doc = json.dumps({

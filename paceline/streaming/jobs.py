@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paceline.plans.daily_load import DAILY_TABLE, upsert_daily_load
 from paceline.schemas import MEET_SHEET_ROWS, PRACTICE_MENUS, PRACTICE_SESSIONS, SUBMISSIONS
@@ -17,7 +18,9 @@ from paceline.sources.tables import table_path
 # Athlete ids (and names) as they stood when a stream first started.
 REFERENCE_ATHLETES = "stream_reference_athletes"
 SEEN_SESSIONS = "stream_seen_sessions"
-SEEN_MENUS = "stream_seen_menus"
+# Menus with the athlete and day of their session, and menus whose session has not arrived.
+PLACED_MENUS = "stream_placed_menus"
+WAITING_MENUS = "stream_waiting_menus"
 
 
 # A table that has gathered this many directories is compacted by the next micro-batch.
@@ -27,7 +30,7 @@ COMPACT_AFTER_DIRECTORIES = 64
 def _compact_grown(store: TableStore) -> TableStore:
     for name, paths in list(store.tables.items()):
         if len(paths) > COMPACT_AFTER_DIRECTORIES and name != DAILY_TABLE:
-            store = store.compact(name)
+            store = store.compact(name, order_by="date" if name in (SEEN_SESSIONS, PLACED_MENUS) else None)
     return store
 
 
@@ -118,11 +121,14 @@ def start_daily_load_stream(
     Both streams are unioned into one; each micro-batch records the new
     sessions and menus (skipping ids already seen), finds the days they touch
     -- including days of earlier sessions that receive late menus -- and
-    recomputes those days in one published change.
+    recomputes those days in one published change.  Menus are stored with
+    their session's day, so a batch reads back the touched months alone; menus
+    that arrive before their session are kept apart until it comes.
     """
     TableStore.open(spark, store_root)
     s_struct = F.struct(*[F.col(f.name) for f in PRACTICE_SESSIONS.fields])
     m_struct = F.struct(*[F.col(f.name) for f in PRACTICE_MENUS.fields])
+    owned = StructType([*PRACTICE_MENUS.fields, PRACTICE_SESSIONS["user_id"], PRACTICE_SESSIONS["date"]])
     sessions = _read_stream(spark, sessions_source, PRACTICE_SESSIONS, max_files_per_trigger).select(
         s_struct.alias("s"), F.lit(None).cast(PRACTICE_MENUS).alias("m")
     )
@@ -134,14 +140,24 @@ def start_daily_load_stream(
         rows = batch.persist()
         store = TableStore.open(spark, store_root)
         seen_s = store.read(SEEN_SESSIONS) if store.has(SEEN_SESSIONS) else spark.createDataFrame([], PRACTICE_SESSIONS)
-        seen_m = store.read(SEEN_MENUS) if store.has(SEEN_MENUS) else spark.createDataFrame([], PRACTICE_MENUS)
+        placed = store.read(PLACED_MENUS) if store.has(PLACED_MENUS) else spark.createDataFrame([], owned)
+        waiting = store.read(WAITING_MENUS) if store.has(WAITING_MENUS) else spark.createDataFrame([], PRACTICE_MENUS)
         new_s = without_seen(rows.filter(F.col("s").isNotNull()).select("s.*").dropDuplicates(["id"]),
                              seen_s, ["id"]).checkpoint()
         new_m = without_seen(rows.filter(F.col("m").isNotNull()).select("m.*").dropDuplicates(["id"]),
-                             seen_m, ["id"]).checkpoint()
-        all_s, all_m = seen_s.unionByName(new_s), seen_m.unionByName(new_m)
+                             placed.select("id").unionByName(waiting.select("id")), ["id"])
+        all_s = seen_s.unionByName(new_s)
+        open_m = new_m.unionByName(waiting).checkpoint()
+        wanted = open_m.select(F.col("session_id").alias("id")).distinct()
+        owners = all_s.select("id", "user_id", "date").join(wanted, "id", "left_semi").select(
+            F.col("id").alias("session_id"), "user_id", "date", F.lit(True).alias("__arrived"))
+        matched = open_m.join(owners, "session_id", "left").checkpoint()
+        now_placed = matched.filter("__arrived").select(*owned.fieldNames())
         # The seen entries and the merged days are published together.
-        merged = upsert_daily_load(store, all_s, all_m, new_s, new_m, appends={SEEN_SESSIONS: new_s, SEEN_MENUS: new_m})
+        merged = upsert_daily_load(
+            store, all_s, placed.unionByName(now_placed), new_s, now_placed,
+            appends={SEEN_SESSIONS: new_s, PLACED_MENUS: now_placed},
+            replaces={WAITING_MENUS: matched.filter("__arrived IS NULL").select(*PRACTICE_MENUS.fieldNames())})
         _compact_grown(merged)
         rows.unpersist()
 
