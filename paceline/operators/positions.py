@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paceline.session import checkpoint_base
 
+ID_RUN_BITS = 16
 _PID = "__pid"
 _LOCAL = "__local"
 
@@ -39,35 +40,37 @@ def rank_in_groups(
     df: DataFrame,
     group_cols: list[str],
     bucket_key: Column,
-    tiebreak_cols: list[str],
+    id_col: str,
     position_col: str,
 ) -> DataFrame:
-    """1-based place of each row in its group, ordered by ``bucket_key`` then ``tiebreak_cols``.
+    """1-based place of each row in its group, ordered by ``bucket_key`` then the unique id in ``id_col``.
 
     ``bucket_key`` is a non-NULL ascending sort key over a coarse value (for
-    example a day number).  Rows are counted per (group, bucket) first, so the
-    group-wide running total runs over one row per bucket value, and only rows
-    sharing a bucket are sorted together.  This keeps a very large group, such
-    as a shared team account, from being sorted by a single task.
+    example a day number).  Buckets are cut further into runs of 2^16 ids.  Rows
+    are counted per (group, bucket, run) first, so the group-wide running total
+    runs over one row per run, and at most 2^16 rows are sorted together.  This
+    keeps a very large group, such as a shared team account, from being sorted by
+    a single task, even if most of its rows fall on one day.
     """
-    keyed = df.withColumn(_BUCKET, bucket_key)
-    keys = [*group_cols, _BUCKET]
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn(_BUCKET, bucket_key).withColumn(_RUN, F.shiftright(id_col, ID_RUN_BITS))
+    keys = [*group_cols, _BUCKET, _RUN]
+    before = Window.partitionBy(*group_cols).orderBy(_BUCKET, _RUN).rowsBetween(Window.unboundedPreceding, -1)
     counts = (
         keyed.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"))
         .select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     )
-    within = Window.partitionBy(*keys).orderBy(*tiebreak_cols)
+    within = Window.partitionBy(*keys).orderBy(id_col)
     return (
         keyed.withColumn("__within", F.row_number().over(within))
         .join(counts, keys)
         .withColumn(position_col, (F.col("__before") + F.col("__within")).cast("int"))
-        .drop(_BUCKET, "__before", "__within")
+        .drop(_BUCKET, _RUN, "__before", "__within")
     )
 
 
 _BUCKET = "__bucket"
+_RUN = "__run"
 
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str, start: int, numbered=None) -> tuple[DataFrame, int]:

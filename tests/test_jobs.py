@@ -292,14 +292,15 @@ def test_deletion_rewrites_only_directories_it_touches(spark, scratch_dir, small
     assert [r.outcome for r in deletions.deletion_report(after).collect()] == ["deleted"]
 
 
-def test_compaction_keeps_rows(spark, scratch_dir, small):
+@pytest.mark.parametrize("order_by", [None, "date"])
+def test_compaction_keeps_rows(spark, scratch_dir, small, order_by):
     t = TableSet(spark, small)
     store = _store(spark, scratch_dir, small)
     store = posts.ingest_results(store, t.submissions)
     store = sheet_loads.load_sheets(store, t.meet_sheet_rows)
     assert len(store.tables["match_results"]) == 3
     before = store.read("match_results")
-    compacted = store.compact("match_results")
+    compacted = store.compact("match_results", order_by=order_by)
     assert len(compacted.tables["match_results"]) == 1
     # Large directories are left alone.
     assert compacted.compact("match_results", target_bytes_per_file=1).tables == compacted.tables

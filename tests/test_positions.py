@@ -26,10 +26,10 @@ def test_number_rows_numbers_only_flagged_rows(spark):
 
 
 def test_rank_in_groups_with_one_huge_group(spark):
-    # One group holds most rows, as a shared account would.
-    data = [(1 if i % 10 else 2, i % 37, i) for i in range(2000)]
+    # One group holds most rows, as a shared account would, and one day most of those; ids are far apart.
+    data = [(1 if i % 10 else 2, i % 37 if i % 3 else 5, i * 7919 % 2003 * 1000) for i in range(2000)]
     df = spark.createDataFrame(data, "g long, day long, id long")
-    got = {r.id: r.pos for r in rank_in_groups(df, ["g"], -F.col("day"), ["id"], "pos").collect()}
+    got = {r.id: r.pos for r in rank_in_groups(df, ["g"], -F.col("day"), "id", "pos").collect()}
     for g in (1, 2):
         members = sorted((-d, i) for gg, d, i in data if gg == g)
         for place, (_, i) in enumerate(members, start=1):
