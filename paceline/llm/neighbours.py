@@ -17,8 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 2048
+# Vectors on each side of a tile.  Every vector is sent once per block of the other side, so larger blocks mean less traffic.
+QUERY_BLOCK = 1 << 13
+CANDIDATE_BLOCK = 1 << 14
+# Pairs of a tile whose distances are held together.
+QUERIES_AT_ONCE = 512
+CANDIDATES_AT_ONCE = 2048
 # Products of 8-bit integers add up exactly in single precision over this many dimensions.
 EXACT_DIMENSIONS = 1024
 PAIRS_AT_ONCE = 1 << 15
@@ -47,31 +51,60 @@ def integer_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest_rows(row: np.ndarray, distance: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest entries of each row, sorted by row, distance and id, and each entry's place in its row."""
+    order = np.lexsort([ids, distance, row])
+    row, distance, ids = row[order], distance[order], ids[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return tuple(x[place < k] for x in (row, distance, ids, place))
+
+
 def tile_neighbours(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[int, list[tuple[float, int]]]]:
-    """For each query, its up to ``k`` nearest of the tile's candidates as sorted (distance, id)."""
-    q, q_scale, q_moved = quantised(queries)
-    c, c_scale, c_moved = quantised(vectors)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of queries, their up to ``k`` nearest of the tile's candidates: query ids, candidate ids, distances.
+
+    The tile is worked through in small rectangles, and what a query has found
+    so far rules out most pairs of the next ones.
+    """
+    small = quantised(vectors)
+    for i in range(0, len(query_ids), QUERIES_AT_ONCE):
+        asked, asked_ids = queries[i : i + QUERIES_AT_ONCE], query_ids[i : i + QUERIES_AT_ONCE]
+        asked_small = quantised(asked)
+        row, distance, found = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        worst = np.full(len(asked), np.inf)  # distance of the k-th neighbour so far
+        for j in range(0, len(ids), CANDIDATES_AT_ONCE):
+            part = slice(j, j + CANDIDATES_AT_ONCE)
+            own = asked_ids[:, None] == ids[part]
+            r, c = possible_pairs(asked_small, tuple(x[part] for x in small), own, worst, k)
+            exact = np.concatenate([np.zeros(0), *[
+                np.sqrt(((asked[r[p : p + PAIRS_AT_ONCE]] - vectors[part][c[p : p + PAIRS_AT_ONCE]]) ** 2).sum(axis=1))
+                for p in range(0, len(r), PAIRS_AT_ONCE)
+            ]])
+            row, distance, found, place = nearest_rows(
+                np.concatenate([row, r]), np.concatenate([distance, exact]), np.concatenate([found, ids[part][c]]), k)
+            worst[row[place == k - 1]] = distance[place == k - 1]
+        yield asked_ids[row], found, distance
+
+
+def possible_pairs(
+    queries: tuple[np.ndarray, ...], vectors: tuple[np.ndarray, ...], own: np.ndarray, worst: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of quantised vectors that the error bounds cannot rule out of a query's ``k`` nearest.
+
+    ``own`` marks pairs to leave out; ``worst`` is a distance that a neighbour
+    of each query must not exceed.
+    """
+    (q, q_scale, q_moved), (c, c_scale, c_moved) = queries, vectors
     norm = lambda x, s: (x.astype(np.int64) ** 2).sum(axis=1) * s**2
-    q_norm, c_norm = norm(q, q_scale), norm(c, c_scale)
-    squared = q_norm[:, None] + c_norm - 2 * q_scale[:, None] * c_scale * integer_products(q, c)
+    norms = norm(q, q_scale)[:, None] + norm(c, c_scale)
+    squared = norms - 2 * q_scale[:, None] * c_scale * integer_products(q, c)
     distance = np.sqrt(np.maximum(squared, 0))
     # Squares that nearly cancel lose digits; this much at most.
-    slack = np.sqrt(1e-13 * (q_norm[:, None] + c_norm)) + q_moved[:, None] + c_moved
-    own = query_ids[:, None] == ids
-    highest = np.where(own, np.inf, distance + slack)
-    limit = np.partition(highest, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-    row, col = np.nonzero((distance - slack <= limit[:, None]) & ~own)
-    exact = np.empty(len(row))
-    for i in range(0, len(row), PAIRS_AT_ONCE):
-        part = slice(i, i + PAIRS_AT_ONCE)
-        exact[part] = np.sqrt(((queries[row[part]] - vectors[col[part]]) ** 2).sum(axis=1))
-    bounds = np.searchsorted(row, np.arange(len(query_ids) + 1))
-    for i, query in enumerate(query_ids):
-        part = slice(bounds[i], bounds[i + 1])
-        order = np.lexsort([ids[col[part]], exact[part]])[:k]
-        yield int(query), list(zip(exact[part][order].tolist(), ids[col[part]][order].tolist()))
+    slack = np.sqrt(1e-13 * norms) + q_moved[:, None] + c_moved
+    last = min(k, len(c)) - 1
+    limit = np.partition(np.where(own, np.inf, distance + slack), last, axis=1)[:, last]
+    return np.nonzero((distance - slack <= np.minimum(limit, worst)[:, None]) & ~own)
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +140,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, i
     given = given.select("id", "vector", width, F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))).alias("q"), F.col("block").alias("c"))
 
     def tile(asked: pa.Table, given: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, float]] = []
-        if len(asked) and len(given):
-            for query, best in tile_neighbours(*_matrix(asked), *_matrix(given), k):
-                out += [(query, i, d) for d, i in best]
-        columns = zip(*out) if out else ([], [], [])
+        found = list(tile_neighbours(*_matrix(asked), *_matrix(given), k)) if len(asked) and len(given) else []
+        columns = [np.concatenate(x) for x in zip(*found)] if found else [[], [], []]
         return pa.table({n: pa.array(x, t) for n, x, t in zip(("query_id", "id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
 
     def merge_heaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

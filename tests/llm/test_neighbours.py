@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from paceline.llm.neighbours import integer_products, nearest_neighbours
+from paceline.llm.neighbours import integer_products, nearest_neighbours, tile_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
 
@@ -31,8 +31,8 @@ def check(spark, rows, k, width=None):
 
 
 def test_ties_copies_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr("paceline.llm.neighbours.QUERY_BLOCK", 16)
-    monkeypatch.setattr("paceline.llm.neighbours.CANDIDATE_BLOCK", 64)
+    for name, size in {"QUERY_BLOCK": 32, "CANDIDATE_BLOCK": 200, "QUERIES_AT_ONCE": 10, "CANDIDATES_AT_ONCE": 30}.items():
+        monkeypatch.setattr(f"paceline.llm.neighbours.{name}", size)
     rng = np.random.default_rng(2)
     vector = lambda: [float(x) for x in rng.normal(size=8).astype(np.float32)]
     rows = [(i, vector(), "x") for i in range(400)]
@@ -52,3 +52,15 @@ def test_few_candidates(spark):
 def test_integer_products_are_exact_in_many_dimensions():
     a = np.full((2, 5000), 127, np.int8)
     assert (integer_products(a, -a) == -5000 * 127 * 127).all()
+
+
+def test_a_tile_of_many_rectangles_equals_all_distances():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(5000, 12))
+    vectors[1000:2000] = vectors[0]  # many copies, so many ties
+    ids = rng.permutation(5000)
+    found = [np.concatenate(x) for x in zip(*tile_neighbours(ids[:700], vectors[:700], ids, vectors, 7))]
+    for i in range(0, 700, 23):
+        distance = np.sqrt(((vectors - vectors[i]) ** 2).sum(axis=1))
+        near = [j for j in np.lexsort([ids, distance]) if j != i][:7]
+        assert found[1][found[0] == ids[i]].tolist() == ids[near].tolist()
