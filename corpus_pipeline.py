@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm import decontamination, language_id, mixing, sharding, simhash
 from paceline.llm.queries import SHARDS, labelled_for_training
+from paceline.llm.texts import whole_rows
 from paceline.plans.jobs import scratch_folder
 from paceline.sources.tables import table_path
 
@@ -20,10 +21,8 @@ from paceline.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: null texts, texts without letters, and texts that no filter explains."""
     model = language_id.fit_languages(docs.filter(labelled_for_training()))
-    columns = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
-    judged = language_id.with_language(docs.select(*columns, "text"), model, keep=[f"_{i}" for i in range(len(columns))])
-    kept = judged.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0))
-    return kept.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
+    judged = language_id.with_language(whole_rows(docs, text=F.col("text")), model, keep=["row"])
+    return judged.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0)).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

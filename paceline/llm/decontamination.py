@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from paceline.llm.texts import mixed, text_runs
+from paceline.llm.texts import mixed, text_runs, whole_rows
 from paceline.session import checkpoint_base
 
 SHINGLE_WORDS = 3
@@ -265,5 +265,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10)
     """
     key = F.xxhash64("doc_id", "text")
     found = find_benchmark_passages(docs.select(key.alias("doc_key"), "text"), items, window_words, keep=("doc_key",))
-    hit = found.filter(F.size("spans") > 0).select(F.col("doc_key").alias("_document_key")).distinct()
-    return docs.withColumn("_document_key", key).join(hit, "_document_key", "left_anti").select(*docs.columns)
+    hit = found.filter(F.size("spans") > 0).select(F.col("doc_key").alias("key")).distinct()
+    return whole_rows(docs, key=key).join(hit, "key", "left_anti").select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from paceline.llm.texts import mixed, text_runs
+from paceline.llm.texts import mixed, quoted, text_runs
 from paceline.session import checkpoint_base
 
 GRAM_BYTES = 4
@@ -161,4 +161,4 @@ def with_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:n], pa.array(names[best], pa.string()), pa.array(score)], names=[*kept, "lang_pred", "score"])
 
-    return docs.select(*kept, F.col("text").alias("_text"), has_letter("text").alias("_lettered")).mapInArrow(run, schema)
+    return docs.select(*map(quoted, kept), F.col("text").alias("_text"), has_letter("text").alias("_lettered")).mapInArrow(run, schema)

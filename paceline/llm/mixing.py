@@ -17,6 +17,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.llm.texts import whole_rows
 from paceline.session import checkpoint_base
 
 KEY_RANGE_BITS = 12  # 4096 key ranges per source
@@ -116,17 +117,11 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     other texts without words follow their source's plan like any document.
     Null is a source of its own.
     """
-    key = mixing_key("doc_id", "text")
-    plan = mixing_plan(_sized(docs), **options)
-    plan = _beside_documents(plan.select(F.col("source").alias("_source"), "epochs", "last_key"))
-    times = docs.withColumn("_key", key).alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p._source")))
-    repeats = F.col("p.epochs") + F.when(F.col("d._key") <= F.col("p.last_key"), 1).otherwise(0)
-    return (
-        times.select(*[F.col(f"d.`{c}`") for c in docs.columns], repeats.alias("_repeats"))
-        .filter("_repeats > 0")
-        .withColumn("_repeats", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-        .drop("_repeats")
-    )
+    plan = _beside_documents(mixing_plan(_sized(docs), **options))
+    placed = whole_rows(docs, source=F.col("source"), key=mixing_key("doc_id", "text"))
+    times = placed.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
+        "row", times_taken(F.col("key")).alias("times"))
+    return times.filter("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def _sized(docs: DataFrame, *keep: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from paceline.llm.texts import whole_rows
 from paceline.session import checkpoint_base
 
 RECORD_OVERHEAD = 16  # bytes that a stored document takes beside its text
@@ -57,9 +58,8 @@ def balanced_shards(docs: DataFrame, size: Column, shards: int) -> DataFrame:
     empty.  ``size`` must be positive and not null.  Columns of ``docs`` with
     the names of the added ones are replaced.
     """
-    spark, added = docs.sparkSession, {"size", "shard", "slot"}
-    columns = [c for c in docs.columns if c not in added]
-    placed = _placed(docs.withColumn("_size", size.cast("long")).select(*columns, "_size"), "_size")
+    spark = docs.sparkSession
+    placed = _placed(whole_rows(docs, without=("size", "shard", "slot"), _size=size.cast("long")), "_size")
     totals = sorted(placed.groupBy("_part").agg(F.sum("_size")).collect())
     starts = [0, *accumulate(n for _, n in totals)]
     whole = max(starts[-1], 1)
@@ -75,4 +75,4 @@ def balanced_shards(docs: DataFrame, size: Column, shards: int) -> DataFrame:
     places = spark.createDataFrame(slots, "_part long, shard int, _shift long")
     # One row per partition and cut.
     return cut.join(F.broadcast(places), ["_part", "shard"]).select(
-        *columns, F.col("_size").alias("size"), "shard", (F.col("_row") + F.col("_shift")).alias("slot"))
+        "row.*", F.col("_size").alias("size"), "shard", (F.col("_row") + F.col("_shift")).alias("slot"))

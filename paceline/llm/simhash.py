@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.components import connected_components, local_stars
+from paceline.llm.texts import whole_rows
 from paceline.session import checkpoint_base
 
 HASH_SEED = 42
@@ -234,11 +235,5 @@ def drop_near_duplicates(
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     groups = near_duplicates(docs.select(key.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words, max_bits)
-    keep = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("_document_key")).distinct()
-    return (
-        docs.withColumn("_document_key", key)
-        .join(keep, "_document_key", "left_semi")
-        .dropDuplicates(["_document_key"])
-        .drop("_document_key")
-        .select(*docs.columns)
-    )
+    keep = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("key")).distinct()
+    return whole_rows(docs, key=key).join(keep, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -1,4 +1,4 @@
-"""Texts as long runs of bytes, for operators that work on them with numpy."""
+"""Helpers for documents: whole rows beside computed columns, and texts as long runs of bytes for numpy."""
 
 from __future__ import annotations
 
@@ -6,10 +6,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BYTES_AT_ONCE = 1 << 21
 
 
+def quoted(name: str) -> str:
+    """A column's name as an expression, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def whole_rows(docs: DataFrame, without: tuple[str, ...] = (), **columns: Column) -> DataFrame:
+    """``columns`` computed from ``docs``, and each document as one struct ``row``.
+
+    ``select("row.*")`` gives the documents back, so columns that an operator
+    adds for its own use never meet theirs, whatever those are called.
+    ``without`` names columns to leave out.
+    """
+    row = F.struct(*[F.col(quoted(c)) for c in docs.columns if c not in without])
+    return docs.select(row.alias("row"), *[c.alias(name) for name, c in columns.items()])
+
+
 def text_runs(column: pa.Array, bytes_at_once: int = BYTES_AT_ONCE) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a text column into runs of whole texts of about ``bytes_at_once``: first row, and UTF-8 texts (null: empty).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from tests.llm.rows import documents, frame
 
 
@@ -30,3 +31,13 @@ def test_whole_run_and_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, os.path.join(data_dir, "sf0.001"))
     assert docs.count() == 0
+
+
+def test_columns_of_any_name_come_through(spark, data_dir):
+    names = ["row", "key", "id", "times", "text_", "_text", "_size", "_row", "lang_pred", "score", "target", "epochs", "fingerprint", "spans", "a.b", "d"]
+    docs = frame(spark, documents(n=30)).select("*", *[F.lit(f"value of {n}").alias(n) for n in names]).checkpoint()
+    for _, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, os.path.join(data_dir, "sf0.001"))
+        assert out.columns[: len(docs.columns)] == docs.columns
+        kept = out.select(F.array(*[F.col(f"`{n}`") for n in names]).alias("values")).distinct().collect()
+        assert [r["values"] for r in kept] == [[f"value of {n}" for n in names]]
