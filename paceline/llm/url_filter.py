@@ -3,7 +3,8 @@
 Rules decide the URLs they fit.  The rest is judged by two character models of
 variable order, one of accepted and one of rejected URLs: a URL is blocked if its
 likelihood ratio per character passes a threshold calibrated on URLs that the
-models have not seen.
+models have not seen.  The models are tables of exact counts, which grow with the
+URLs they learn from.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from paceline.llm.texts import mixed, text_runs
+from paceline.llm.texts import text_runs
+from paceline.session import checkpoint_base
 
 ORDER = 5  # characters that a prediction looks back on, at most
-SLOT_BITS = 18
+SYMBOL_BITS = 9  # a byte, or the beginning of the text
+COUNTS = ("accepted", "rejected", "judged")
+UNIT = float(1 << 32)  # ratios are whole numbers, so that sums do not depend on their order
+FREQUENT = 1 << 16
 SMOOTHING = 4.0  # weight of the shorter context, in observations
 CALIBRATION_SHARE = 5  # one labelled URL in so many is kept for calibration
 SCORE_STEPS = 200  # per unit of the score, when calibrating
@@ -66,81 +70,97 @@ def fitting_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte and context length: slots of the context and of context and byte; and where each text begins."""
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with the ``ORDER`` bytes before it, packed into one number; and the length of each text."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    slot = lambda h: (mixed(h) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    before = np.zeros(len(data), np.uint64)
-    contexts, grams = [], []
-    for n in range(ORDER + 1):
-        if n:  # one byte further back; before the beginning of a text stands 0
-            back = np.where(place >= n, np.roll(data, n), np.uint64(0))
-            before = before * np.uint64(257) + back
-        salted = before + np.uint64(n << 56)
-        contexts.append(slot(salted))
-        grams.append(slot(salted * np.uint64(0x2545F4914F6CDD1D) + data))
-    return np.array(contexts), np.array(grams), sizes, np.cumsum(sizes) - sizes
-
-
-@dataclass
-class UrlModel:
-    """Counts by slot, for accepted (0) and rejected (1) URLs, and the calibrated threshold."""
-
-    contexts: np.ndarray
-    grams: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Mean log-likelihood per byte as a rejected URL, less that as an accepted one; 0 for an empty text."""
-        contexts, grams, sizes, _ = _contexts(texts)
-        likelihood = []
-        for side in (0, 1):
-            p = np.full(grams.shape[1], 1 / 256)
-            for n in range(ORDER + 1):
-                p = (self.grams[side][grams[n]] + SMOOTHING * p) / (self.contexts[side][contexts[n]] + SMOOTHING)
-            likelihood.append(np.concatenate([[0], np.cumsum(np.log(p))]))
-        ends = np.cumsum(sizes)
-        difference = likelihood[1] - likelihood[0]
-        return (difference[ends] - difference[ends - sizes]) / np.maximum(sizes, 1)
-
-
-def fit_url_model(labelled: DataFrame) -> UrlModel:
-    """Fit the two models on ``url`` and ``rejected`` (boolean) of all labelled rows.
-
-    Equal URLs count once, so a much repeated one has no more weight than any
-    other.  One URL in five is kept apart to calibrate the threshold, which
-    balances the errors on both sides.  Without URLs of both kinds nothing can be
-    told apart, and the threshold lets every URL pass.  Counts are kept in tables
-    of fixed size, whatever the number of URLs.
-    """
-    rows = labelled.filter("url IS NOT NULL AND rejected IS NOT NULL").select("url", F.col("rejected").cast("int").alias("side")).distinct()
-    apart = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
+    code = data.copy()
+    for n in range(1, ORDER + 1):  # before the beginning of a text stands 0
+        code |= np.where(place >= n, np.roll(data, n), 0) << (SYMBOL_BITS * n)
+    return code, sizes
+
+
+def count_grams(urls: DataFrame) -> DataFrame:
+    """Occurrences of every ``gram`` in ``url``: ``accepted`` (side 0), ``rejected`` (side 1) and ``judged`` (side 2)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, 1 << SLOT_BITS), np.int64)
         for batch in batches:
             sides = batch.column("side").to_numpy()
-            for first, texts in text_runs(batch.column("url"), 1 << 18):
-                contexts, grams, sizes, _ = _contexts(texts)
+            for first, texts in text_runs(batch.column("url")):
+                code, sizes = _grams(texts)
+                gram, at = np.unique(code, return_inverse=True)
                 side = np.repeat(sides[first : first + len(texts)], sizes)
-                for kind, found in enumerate((contexts, grams)):
-                    for s in (0, 1):
-                        total[kind, s] += np.bincount(found[:, side == s].ravel(), minlength=1 << SLOT_BITS)
-        kind, side, slot = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((kind * 2 + side << SLOT_BITS) + slot), pa.array(total[kind, side, slot])], names=["slot", "n"])
-
-    counted = rows.filter(~apart).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    tables = np.zeros(4 << SLOT_BITS)  # 8 MB; the collected rows are no more
-    tables[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
-    contexts, grams = tables.reshape(2, 2, -1)
-    model = UrlModel(contexts, grams)
-    seen = _scored(rows.filter(apart), "url", model, ["side"]).groupBy(
-        F.floor(F.col("score") * SCORE_STEPS).alias("step"), "side").count().collect()
-    model.threshold = balanced_threshold([(r.step, r.side, r["count"]) for r in seen])
-    return model
+                found = [np.bincount(at[side == s], minlength=len(gram)) for s in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, *found)], names=["gram", *COUNTS])
+
+    counted = urls.select("url", "side").mapInArrow(count, ", ".join(f"{c} long" for c in ("gram", *COUNTS)))
+    return counted.groupBy("gram").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """What every judged ``gram`` says for rejection: ``ratio``, the log-likelihood ratio of its last byte in units of 1 / ``UNIT``.
+
+    The prediction from each context is smoothed with that from the context one
+    byte shorter.  A context has at most 256 next bytes, and as many longer
+    contexts, so no key of these joins and windows has more rows than that.
+    """
+    sides = COUNTS[:2]
+    levels = [counts]
+    for n in range(ORDER, 0, -1):
+        levels.append(levels[-1].groupBy(_last(n).alias("gram")).agg(*[F.sum(c).alias(c) for c in sides]))
+    shorter = None
+    for n, level in enumerate(reversed(levels)):
+        context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
+        level = level.select("*", *[F.sum(c).over(context).alias(f"{c}_context") for c in sides], _last(n).alias("last"))
+        if shorter is not None:
+            level = level.join(shorter, "last")
+        before = {c: F.col(f"{c}_before") if n else F.lit(1 / 256) for c in sides}
+        chance = {c: (F.col(c) + SMOOTHING * before[c]) / (F.col(f"{c}_context") + SMOOTHING) for c in sides}
+        shorter = level.select(F.col("gram").alias("last"), *[chance[c].alias(f"{c}_before") for c in sides], *(["judged"] if n == ORDER else []))
+    ratio = F.log("rejected_before") - F.log("accepted_before")
+    return shorter.filter("judged > 0").select(F.col("last").alias("gram"), F.round(ratio * UNIT).cast("long").alias("ratio"), "judged")
+
+
+def _last(n: int) -> Column:
+    """The last ``n`` bytes of ``gram``."""
+    return F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * n) - 1))
+
+
+def score_urls(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add up the ratios of each ``url``: ``row`` and ``total``.
+
+    Grams that make up a large part of all occurrences are looked up in a table
+    sent to every task; ``FREQUENT`` bounds their number.  The others are joined,
+    and none of them is frequent enough to burden one task.
+    """
+    least = (ratios.agg(F.sum("judged")).first()[0] or 0) / FREQUENT
+    frequent = ratios.filter(F.col("judged") >= least).sort("gram").select("gram", "ratio").toArrow()
+    shared = urls.sparkSession.sparkContext.broadcast((frequent.column("gram").to_numpy(), frequent.column("ratio").to_numpy()))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ratio = shared.value
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            for first, texts in text_runs(batch.column("url")):
+                code, sizes = _grams(texts)
+                row = rows[first : first + len(texts)]
+                at = np.minimum(np.searchsorted(known, code), max(len(known) - 1, 0))
+                hit = known[at] == code if len(known) else np.zeros(len(code), bool)
+                sums = np.zeros(len(code) + 1, np.int64)
+                sums[1:][hit] = ratio[at[hit]]
+                sums = np.cumsum(sums)
+                ends = np.cumsum(sizes)
+                # What is known of a URL comes under a key of its own, below those of all grams.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([row, np.repeat(row, sizes)[~hit]])),
+                    pa.array(np.concatenate([-1 - row, code[~hit]])),
+                    pa.array(np.concatenate([sums[ends] - sums[ends - sizes], np.zeros(np.count_nonzero(~hit), np.int64)])),
+                ], names=["row", "gram", "known"])
+
+    found = urls.select("row", "url").mapInArrow(look_up, "row long, gram long, known long")
+    return found.join(ratios.select("gram", "ratio"), "gram", "left").groupBy("row").agg(
+        F.sum(F.col("known") + F.coalesce("ratio", F.lit(0))).alias("total"))
 
 
 def balanced_threshold(histogram: list[tuple[int, int, int]]) -> float:
@@ -162,19 +182,6 @@ def balanced_threshold(histogram: list[tuple[int, int, int]]) -> float:
     return (best[0] + best[-1]) / 2 / SCORE_STEPS
 
 
-def _scored(df: DataFrame, url: str, model: UrlModel, keep: list[str]) -> DataFrame:
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    n = len(keep)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.scores(texts) for _, texts in text_runs(batch.column(n), 1 << 18)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(np.concatenate([np.zeros(0), *scores]))], names=[*keep, "score"])
-
-    schema = StructType([*[df.schema[c] for c in keep], StructField("score", DoubleType())])
-    return df.select(*keep, F.col(url).alias("_url")).mapInArrow(run, schema)
-
-
 def label_by_terms(pages: DataFrame, terms: tuple[str, ...] = REJECTED_TERMS) -> DataFrame:
     """Training labels for URLs: ``rejected`` if a part of the host, between dots and hyphens, is one of ``terms``."""
     parts = F.split(host_and_path(F.col("url"))[0], "[.-]")
@@ -184,16 +191,31 @@ def label_by_terms(pages: DataFrame, terms: tuple[str, ...] = REJECTED_TERMS) ->
 def judge_urls(pages: DataFrame, rules: list[UrlRule], labelled: DataFrame) -> DataFrame:
     """Judge every page's ``url``: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``score``.
 
-    The longest fitting rule decides.  URLs without one are blocked if the score
-    of the models, trained on ``labelled`` (``url``, ``rejected``), is above the
-    threshold.  A null or empty URL has score 0 and is allowed.
+    The longest fitting rule decides.  URLs without one are blocked if their score
+    is above the threshold: the mean log-likelihood per byte as a rejected URL,
+    less that as an accepted one.  A null or empty URL has score 0 and is allowed.
+
+    The models learn from ``url`` and ``rejected`` (boolean) of all ``labelled``
+    rows.  Equal URLs count once, so a much repeated one has no more weight than
+    any other.  One URL in five is kept apart to calibrate the threshold, which
+    balances the errors on both sides.  Without URLs of both kinds nothing can be
+    told apart, and the threshold lets every URL pass.
     """
+    checkpoint_base(pages.sparkSession)
+    known = labelled.filter("url IS NOT NULL AND rejected IS NOT NULL").select("url", F.col("rejected").cast("int").alias("side")).distinct()
+    apart = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "url", "host", "path", F.col("_rule.name").alias("rule"),
         F.coalesce("_rule.verdict", F.when(F.coalesce("url", F.lit("")) == "", ALLOW)).alias("_ruled"))
-    model = fit_url_model(labelled)
-    judged = _scored(ruled, "url", model, ["page_id", "host", "path", "rule", "_ruled"])
-    verdict = F.coalesce("_ruled", F.when(F.col("score") > model.threshold, BLOCK).otherwise(ALLOW))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    urls = ruled.unionByName(known.filter(apart), allowMissingColumns=True).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+
+    counts = count_grams(known.filter(~apart).union(urls.select("url", F.lit(2)))).checkpoint()
+    totals = score_urls(urls, gram_ratios(counts).checkpoint())
+    score = F.col("total") / UNIT / F.greatest(F.coalesce(F.octet_length("url"), F.lit(0)), F.lit(1))
+    judged = urls.join(totals, "row").withColumn("score", score).drop("url", "total").checkpoint()
+    seen = judged.filter("side IS NOT NULL").groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"), "side").count().collect()
+    threshold = balanced_threshold([(r.step, r.side, r["count"]) for r in seen])
+    verdict = F.coalesce("_ruled", F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW))
+    return judged.filter("side IS NULL").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from paceline.llm.url_filter import ALLOW, BLOCK, UrlRule, balanced_threshold, judge_urls, label_by_terms
 
@@ -45,6 +50,32 @@ def test_models_tell_hosts_apart(spark):
     assert all(got[i] == (BLOCK if bad else ALLOW) for i, _, bad in new)
 
 
+def test_scores_come_from_exact_counts(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(5, 12)))
+    rows = [(i, f"http://{word()}.{word()}.example/{word()}", i % 2 == 0) for i in range(4000)]
+    seen = spark.createDataFrame([(u, bad) for _, u, bad in rows], "url string, rejected boolean")
+    learned = {r.url for r in seen.filter(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()}
+    before = lambda url, i, n: "".join(url[k] if k >= 0 else "\0" for k in range(i - n, i))
+    grams, contexts = Counter(), Counter()
+    for _, url, bad in rows:
+        for i, n in ((i, n) for i in range(len(url)) for n in range(6) if url in learned):
+            grams[bad, before(url, i, n), url[i]] += 1
+            contexts[bad, n, before(url, i, n)] += 1
+
+    def log_chance(url, i, bad):
+        p = 1 / 256
+        for n in range(6):
+            p = (grams[bad, before(url, i, n), url[i]] + 4 * p) / (contexts[bad, n, before(url, i, n)] + 4)
+        return math.log(p)
+
+    pages = [(i, u, "") for i, u, _ in rows[:100]] + [(9000, "http://never-seen.example/%7E", "")]
+    expected = {i: sum(log_chance(u, k, True) - log_chance(u, k, False) for k in range(len(u))) / len(u) for i, u, _ in pages}
+    everything = pages + [(-1, u, "") for _, u, _ in rows[100:]]
+    got = {r.page_id: r.score for r in judge_urls(spark.createDataFrame(everything, SCHEMA), [], seen).collect() if r.page_id >= 0}
+    assert got == pytest.approx(expected, abs=1e-6)
+
+
 def test_labels_match_whole_parts_of_hosts(spark):
     rows = [(0, "http://casino-win.com/", ""), (1, "http://casinova.com/casino", ""), (2, "http://m.bet.org", ""), (3, None, "")]
     got = {r.url: r.rejected for r in label_by_terms(spark.createDataFrame(rows, SCHEMA)).collect()}
