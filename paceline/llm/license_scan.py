@@ -1,7 +1,8 @@
 """Finding license notices in documents with MinHash bands over overlapping windows.
 
-Templates and texts are compared by the hashes of their five-word shingles.  For
-every template length class, a text is cut into windows twice as long as the
+Templates and texts are compared by the hashes of their five-word shingles.  A
+notice of fewer words is one shingle of its own length, and texts are hashed at
+that length too.  For every template length class, a text is cut into windows twice as long as the
 class, overlapping so that any run of that length lies whole in one of them.
 Half of such a window then belongs to the template, so each band (the minimum
 under one permutation) agrees with probability one half, and ``BANDS`` bands miss
@@ -27,6 +28,7 @@ TABLE_SLOTS = 1 << 16
 
 # Usual opening notices of public licenses.
 LICENSE_NOTICES = {
+    "All-rights-reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
     " the following conditions are met",
@@ -50,13 +52,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all five-word shingles in order; words are runs of a-z and 0-9 after lower-casing."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    return let(words, lambda w: F.when(
-        F.size(w) >= SHINGLE_WORDS,
-        F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*[w[i + k] for k in range(SHINGLE_WORDS)])),
-    ).otherwise(F.array().cast("array<long>")))
+def word_list(text: Column) -> Column:
+    """The words of a text: runs of a-z and 0-9 after lower-casing."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def shingle_hashes(words: Column, length: int) -> Column:
+    """Hashes of all shingles of ``length`` words in order."""
+    return F.when(
+        F.size(words) >= length,
+        F.transform(F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*[words[i + k] for k in range(length)])),
+    ).otherwise(F.array().cast("array<long>"))
 
 
 def length_class(shingles: int) -> int:
@@ -92,17 +98,22 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
     """License notices in documents: the id, ``license``, ``containment`` and ``first_word``, a row per document and notice.
 
     A notice is reported if at least 80% of its distinct five-word shingles occur
-    in the text; ``first_word`` is the place, from 0, of the first of them.
-    Documents without a notice, null and short texts among them, have no row;
-    repeated rows are reported each.  Other columns are ignored.
+    in the text, or all its words in a row if it has fewer than five;
+    ``first_word`` is the place, from 0, of the first of them.  Documents without
+    a notice, null texts among them, have no row; repeated rows are reported
+    each.  Other columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_base(spark)
-    templates = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select(
-        "license", F.array_distinct(shingle_hashes(F.col("notice"))).alias("shingles"))
+    worded = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select("license", word_list(F.col("notice")).alias("words"))
+    sizes = {r.license: min(r.size, SHINGLE_WORDS) for r in worded.select("license", F.size("words").alias("size")).collect()}
+    if empty := [n for n, size in sizes.items() if not size]:
+        raise ValueError(f"notices without words: {empty}")
+    lengths = sorted(set(sizes.values()))
+    templates = worded.select("license", F.array_distinct(F.coalesce(*[
+        F.when(F.least(F.size("words"), F.lit(SHINGLE_WORDS)) == n, shingle_hashes(F.col("words"), n)) for n in lengths
+    ])).alias("shingles"))
     known = {r.license: r.shingles for r in templates.collect()}
-    if short := [n for n, s in known.items() if not s]:
-        raise ValueError(f"notices need at least {SHINGLE_WORDS} words: {short}")
     classes = sorted({length_class(len(s)) for s in known.values()})
     pieces = templates.select("license", F.explode(F.concat(*[
         F.when(_in_class(F.size("shingles"), c), _runs(F.col("shingles"), c)).otherwise(F.array().cast("array<long>")) for c in classes
@@ -111,9 +122,11 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
 
     # A window can only agree with a template in a shingle of that template, so texts without one are done.
     shingles, retrieved = _slot_table([h for s in known.values() for h in s]), _slot_table([b for _, b in bands])
+    # A text is a row for each shingle length at which it has one.
+    hashed = let(word_list(F.col(text_col)), lambda words: F.filter(
+        F.array(*[shingle_hashes(words, n) for n in lengths]), lambda hashes: F.exists(hashes, lambda h: _maybe_in(shingles, h))))
     texts = (
-        docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("hashes"))
-        .filter(F.exists("hashes", lambda h: _maybe_in(shingles, h)))
+        docs.select(F.col(id_col).alias("id"), F.explode(hashed).alias("hashes"))
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )

@@ -11,9 +11,9 @@ from paceline.llm.license_scan import LICENSE_NOTICES, find_licenses
 from tests.llm.rows import documents, frame, prose
 
 
-def shingles(text):
+def shingles(text, length=5):
     words = re.findall("[a-z0-9]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
 
 
 def test_notices_are_found_wherever_they_stand(spark):
@@ -24,10 +24,10 @@ def test_notices_are_found_wherever_they_stand(spark):
     texts += [" ".join(n.split()[: len(n.split()) // 2]) for n in notices]  # half a notice
     texts += ["This license is released under the terms of MIT", notices[0] + " " + notices[0]]
     rows = documents() + [(1000 + i, t, None, None, None) for i, t in enumerate(texts)]
-    known = {name: shingles(n) for name, n in LICENSE_NOTICES.items()}
+    known = {name: shingles(n, min(5, len(n.split()))) for name, n in LICENSE_NOTICES.items()}
     expected = {}
     for doc_id, text, *_ in rows:
-        found = shingles(text)
+        found = shingles(text) | shingles(text, 3)
         expected |= {(doc_id, name): len(s & found) / len(s) for name, s in known.items() if len(s & found) >= 0.8 * len(s)}
     got = {(r.doc_id, r.license): r.containment for r in find_licenses(frame(spark, rows)).collect()}
     assert got == pytest.approx(expected)
@@ -38,7 +38,15 @@ def test_place_of_the_notice(spark):
     assert [(r.license, r.first_word) for r in find_licenses(frame(spark, rows)).collect()] == [("MIT", 3)]
 
 
-def test_empty_table_and_short_notices(spark):
+def test_notices_shorter_than_a_shingle(spark):
+    texts = ["(c) Somebody. All rights\nreserved.", "all rights reserved", "All rights are reserved", "Copyleft", "All rights", None]
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    got = find_licenses(frame(spark, rows), {"reserved": "All rights reserved.", "left": "copyleft"}).collect()
+    assert sorted((r.doc_id, r.license, r.containment, r.first_word) for r in got) == [
+        (0, "reserved", 1.0, 2), (1, "reserved", 1.0, 0), (3, "left", 1.0, 0)]
+
+
+def test_empty_table_and_notices_without_words(spark):
     assert find_licenses(frame(spark, [])).count() == 0
-    with pytest.raises(ValueError, match="at least 5 words"):
-        find_licenses(frame(spark, []), {"short": "All rights reserved"})
+    with pytest.raises(ValueError, match="without words"):
+        find_licenses(frame(spark, []), {"empty": "..."})
