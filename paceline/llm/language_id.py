@@ -2,7 +2,7 @@
 
 Every language has a Bloom filter of its common letter sequences.  The filters
 are stored bit-sliced: one table whose entries are bitmasks with a bit per
-language, so a single lookup returns all languages that contain an n-gram.  For
+language, in as many 64-bit words as that takes, so a single lookup returns all languages that contain an n-gram.  For
 a text, the hits of each language are counted over all n-grams, corrected for
 the false positives its filter's fill predicts, and the highest share wins.
 """
@@ -24,7 +24,7 @@ from paceline.session import checkpoint_base
 GRAM_BYTES = 4
 FILTER_BITS = 20
 HASHES = 2
-MAX_LANGUAGES = 64
+MASK_BITS = 64  # languages per word of a table entry
 UNDETERMINED = "und"
 # Lower-case letters and all bytes of other scripts stay; the rest separates words.
 LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -54,7 +54,7 @@ def slots(code: np.ndarray, i: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``table`` holds a bitmask of languages per entry; ``false_rate`` the share of strange n-grams each filter accepts."""
+    """``table`` holds a bitmask of languages per entry, a row for every 64 languages; ``false_rate`` the share of strange n-grams each filter accepts."""
 
     languages: list[str]
     table: np.ndarray
@@ -63,13 +63,14 @@ class LanguageModel:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Share of each text's n-grams that each language explains, without the expected false positives."""
         code, starts = grams(texts)
-        masks = self.table[slots(code, 0)]
-        for i in range(1, HASHES):
-            masks &= self.table[slots(code, i)]
+        entries = [slots(code, i) for i in range(HASHES)]
         total = np.maximum(np.diff(starts), 1)
         out = np.empty((len(texts), len(self.languages)))
         for k, rate in enumerate(self.false_rate):
-            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(k)) & np.uint64(1), dtype=np.int64)])
+            word, bit = divmod(k, MASK_BITS)
+            if not bit:
+                masks = np.bitwise_and.reduce([self.table[word][e] for e in entries])
+            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
             out[:, k] = ((hits[starts[1:]] - hits[starts[:-1]]) / total - rate) / (1 - rate)
         return np.clip(out, 0, 1)
 
@@ -89,9 +90,7 @@ def fit_languages(
     rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     available = dict(rows.groupBy("lang").count().collect())
     languages = sorted(available)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; the filters hold {MAX_LANGUAGES}")
-    table = np.zeros(1 << FILTER_BITS, np.uint64)
+    table = np.zeros((-(-len(languages) // MASK_BITS), 1 << FILTER_BITS), np.uint64)
     if not languages:
         return LanguageModel([], table, np.zeros(0))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
@@ -118,9 +117,10 @@ def fit_languages(
     langs, code = np.array(found.column("lang").to_pylist(), object), found.column("gram").to_numpy().astype(np.uint64)
     rates = np.zeros(len(languages))
     for k, lang in enumerate(languages):
+        word, bit = divmod(k, MASK_BITS)
         for i in range(HASHES):
-            np.bitwise_or.at(table, slots(code[langs == lang], i), np.uint64(1 << k))
-        fill = np.count_nonzero((table >> np.uint64(k)) & np.uint64(1)) / len(table)
+            np.bitwise_or.at(table[word], slots(code[langs == lang], i), np.uint64(1 << bit))
+        fill = np.count_nonzero((table[word] >> np.uint64(bit)) & np.uint64(1)) / table.shape[1]
         rates[k] = fill**HASHES
     return LanguageModel(languages, table, rates)
 
@@ -142,7 +142,7 @@ def with_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None
     kept = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
     fields = [docs.schema[c] for c in kept]
     schema = StructType([*fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB for every 64 languages, whatever the corpus
     n = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,15 @@ def test_accuracy_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(4)
+    syllables = {f"l{i:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(4)) for _ in range(5)] for i in range(70)}
+    rows = [(" ".join(rng.choice(known) for _ in range(20)), lang) for _ in range(10) for lang, known in syllables.items()]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    got = with_language(docs, fit_languages(docs)).collect()
+    assert all(r.lang == r.lang_pred for r in got)
+
+
 def test_rows_without_a_language(spark):
     model = fit_languages(spark.createDataFrame(texts(30, 1), "doc_id long, text string, lang string"))
     rows = [(1, None), (2, ""), (3, "12 -- 34"), (4, "²Ⅷ"), (5, "q"), (6, "漢字")]
