@@ -81,21 +81,22 @@ def fit_languages(
     """Fit the filters on ``text`` and ``lang`` of ``labelled``.
 
     About ``rows_per_language`` texts of each language are used, chosen by a
-    hash of their text; languages with fewer give all.  An n-gram belongs to a
+    hash of their text; languages with fewer give all.  Copies of a text count
+    once, so a much repeated one does not outweigh the others.  An n-gram belongs to a
     language if it makes up at least ``least_rate`` of its n-grams and is not
     much rarer there than in another language (``least_share`` of the highest
     rate).  Rows without text or language are ignored.
     """
     checkpoint_base(labelled.sparkSession)
     rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
-    available = dict(rows.groupBy("lang").count().collect())
+    available = dict(rows.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count().collect())
     languages = sorted(available)
     table = np.zeros((-(-len(languages) // MASK_BITS), 1 << FILTER_BITS), np.uint64)
     if not languages:
         return LanguageModel([], table, np.zeros(0))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     quota = F.create_map(*[F.lit(x) for lang, n in available.items() for x in (lang, rows_per_language / n)])
-    sample = rows.filter(place < quota[F.col("lang")])
+    sample = rows.filter(place < quota[F.col("lang")]).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,6 +34,12 @@ def test_more_languages_than_bits_in_a_word(spark):
     assert all(r.lang == r.lang_pred for r in got)
 
 
+def test_copies_of_a_text_count_once(spark):
+    rows = [(t, lang) for _, t, lang in texts(30, 1)] + [("lis mak " * 40, "aa")]
+    fit = lambda rows: fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert (fit(rows).table == fit(rows + rows[-1:] * 2000).table).all()
+
+
 def test_rows_without_a_language(spark):
     model = fit_languages(spark.createDataFrame(texts(30, 1), "doc_id long, text string, lang string"))
     rows = [(1, None), (2, ""), (3, "12 -- 34"), (4, "²Ⅷ"), (5, "q"), (6, "漢字")]
