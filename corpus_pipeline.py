@@ -19,10 +19,10 @@ from paceline.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: null texts, texts without letters, and texts that no filter explains."""
+    """Drop documents without a language: null texts and texts without letters."""
     model = language_id.fit_languages(docs.filter(labelled_for_training()))
     judged = language_id.with_language(whole_rows(docs, text=F.col("text")), model, keep=["row"])
-    return judged.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0)).select("row.*")
+    return judged.filter(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

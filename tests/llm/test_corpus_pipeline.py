@@ -25,6 +25,12 @@ def test_stages_keep_columns_and_take_effect(spark, data_dir, scratch_dir):
     assert docs.filter("text IS NULL").count() == 0
 
 
+def test_short_texts_with_letters_have_a_language(spark, data_dir):
+    docs = frame(spark, documents(n=200) + [(5000, "A.", None, None, None), (5001, "1.", None, None, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, os.path.join(data_dir, "sf0.001"))
+    assert [r.doc_id for r in kept.filter("doc_id >= 5000").collect()] == [5000]
+
+
 def test_whole_run_and_no_documents(spark, data_dir):
     assert {"doc_id", "text", "shard", "slot"} <= set(corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).columns)
     docs = frame(spark, [])
