@@ -6,8 +6,9 @@ that length too.  For every template length class, a text is cut into windows tw
 class, overlapping so that any run of that length lies whole in one of them.
 Half of such a window then belongs to the template, so each band (the minimum
 under one permutation) agrees with probability one half, and ``BANDS`` bands miss
-a notice about once in a thousand, even for the shortest class.  Retrieved
-templates are verified by exact containment of their shingles.
+a notice about once in a million.  For templates of one shingle, every shingle is
+a window, and none is missed.  Retrieved templates are verified by exact
+containment of their shingles.
 
 Everything runs as SQL expressions.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from paceline.session import checkpoint_base
 
 SHINGLE_WORDS = 5
-BANDS = 10
+BANDS = 20
 CONTAINMENT = 0.8
 TABLE_SLOTS = 1 << 16
 
@@ -75,7 +76,7 @@ def band_values(hashes: Column, cls: int, length: int, step: int) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(step))
     return F.flatten(F.transform(starts, lambda i: let(F.slice(hashes, i + 1, length), lambda window: F.array(*[
         F.xxhash64(F.lit(cls), F.lit(band), F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(band)))))
-        for band in range(BANDS)
+        for band in range(BANDS if length > 1 else 1)
     ]))))
 
 
@@ -126,11 +127,12 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
     hashed = let(word_list(F.col(text_col)), lambda words: F.filter(
         F.array(*[shingle_hashes(words, n) for n in lengths]), lambda hashes: F.exists(hashes, lambda h: _maybe_in(shingles, h))))
     texts = (
-        docs.select(F.col(id_col).alias("id"), F.explode(hashed).alias("hashes"))
+        docs.select(F.col(id_col).alias("id"), F.explode_outer(hashed).alias("hashes"))
+        .filter("hashes IS NOT NULL")
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    windows = F.concat(*[band_values(F.col("hashes"), c, 2 * c, c + 1) for c in classes])
+    windows = F.concat(*[band_values(F.col("hashes"), c, *((2 * c, c + 1) if c > 1 else (1, 1))) for c in classes])
     hits = texts.select("row", F.explode(F.array_distinct(F.filter(windows, lambda b: _maybe_in(retrieved, b)))).alias("band"))
     # The template tables are as small as the given notices.
     candidates = hits.join(F.broadcast(spark.createDataFrame(bands, "license string, band long")), "band").select("row", "license").distinct()

@@ -38,6 +38,12 @@ def test_place_of_the_notice(spark):
     assert [(r.license, r.first_word) for r in find_licenses(frame(spark, rows)).collect()] == [("MIT", 3)]
 
 
+def test_no_notice_is_missed_for_its_neighbours(spark):
+    notices = [LICENSE_NOTICES["MIT"], LICENSE_NOTICES["Apache-2.0"]]
+    rows = [(i, f"a{i} b{i} c{i} {notices[i % 2]} d{i} e{i} f{i}", None, None, None) for i in range(12000)]
+    assert find_licenses(frame(spark, rows)).count() == len(rows)
+
+
 def test_notices_shorter_than_a_shingle(spark):
     texts = ["(c) Somebody. All rights\nreserved.", "all rights reserved", "All rights are reserved", "Copyleft", "All rights", None]
     rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
