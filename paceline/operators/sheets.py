@@ -24,11 +24,11 @@ def distinct_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def recorded_without_mark() -> F.Column:
     """A row claiming a recorded mark (記録あり) without a mark above 0: the form skips it."""
-    return (F.col("status") == F.lit(MARK_RECORDED)) & ~F.coalesce(F.col("mark") > 0, F.lit(False))
+    return F.col("status").eqNullSafe(MARK_RECORDED) & ~F.coalesce(F.col("mark") > 0, F.lit(False))
 
 
 def admit_result_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Sheet rows the entry form accepts: any non-recorded status, or a recorded mark above 0."""
+    """Sheet rows the entry form accepts: any other status or none, or a recorded mark above 0."""
     return sheet_rows.filter(~recorded_without_mark())
 
 

@@ -171,7 +171,7 @@ def write_peaking_report(results: DataFrame, sessions: DataFrame, menus: DataFra
     days = peak.race_window_days(results).select("result_id", "user_id", "race_day", "date")
     joined = days.join(tr.daily_training_load(sessions, menus), ["user_id", "date"]).checkpoint()
     peaking_daily = joined.select("result_id", "date", "sprint_load", "weight_load", *tr.CONDITION_COLUMNS)
-    nutrition_long = joined.withColumn("k", F.datediff("race_day", "date"))
+    nutrition_long = peak.nutrition_texts(joined).withColumn("k", F.datediff("race_day", "date"))
     parts = {
         "peaking_daily": peaking_daily,
         "peaking_series": peak.peaking_series(peaking_daily),

@@ -111,10 +111,11 @@ def test_sheet_entry_rules(spark):
 
     # Sheet rows made up for the test.
     rows = spark.createDataFrame(
-        [("Ren", "記録あり", 7.0), ("Ren", "記録あり", 0.0), ("Ren", "DNS", 6.5), ("Ren", "記録あり", None)],
+        [("Ren", "記録あり", 7.0), ("Ren", "記録あり", 0.0), ("Ren", "DNS", 6.5), ("Ren", "記録あり", None), ("Ren", None, 0.0), ("Ren", None, None)],
         "athlete_name string, status string, mark double")
-    assert [(r.status, r.mark) for r in admit_result_rows(rows).collect()] == [("記録あり", 7.0), ("DNS", 6.5)]
-    assert [r.mark for r in mask_marks(rows).collect()] == [7.0, 0.0, None, None]
+    assert [(r.status, r.mark) for r in admit_result_rows(rows).collect()] == [
+        ("記録あり", 7.0), ("DNS", 6.5), (None, 0.0), (None, None)]
+    assert [r.mark for r in mask_marks(rows).collect()] == [7.0, 0.0, None, None, None, None]
 
 
 def test_profiles_write_nested_nulls_and_empty_arrays(spark, scratch_dir):
