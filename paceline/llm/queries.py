@@ -5,10 +5,12 @@ Each takes the session and the folder and returns the result for the whole table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm import decontamination, language_id, license_scan, mixing, neighbours, sharding, simhash, url_filter, warc
+from paceline.llm import clustering, decontamination, language_id, license_scan, mixing, neighbours, sharding, simhash, token_counts, url_filter, warc
 from paceline.plans.jobs import scratch_folder
 from paceline.sources.tables import table_path
 
@@ -20,6 +22,8 @@ URL_RULES = [
     url_filter.UrlRule(url_filter.BLOCK, "example.com", "/de/"),
     url_filter.UrlRule(url_filter.ALLOW, "org", "/fr/"),
 ]
+TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +89,18 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_folder(spark, "archives")
     warc.write_archives(_table(spark, root, "pages"), path)
     return warc.archive_catalogue(spark, path)
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens every document has, and which are too long for a context of 512.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return token_counts.count_tokens(_table(spark, root, "documents"), path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 8, its distance to the centroid, and how tight the clusters are."""
+    centroid = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return clustering.cluster_vectors(_table(spark, root, "embeddings")).withColumn("centroid_sha256", centroid).drop("centroid")
