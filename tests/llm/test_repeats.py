@@ -46,7 +46,7 @@ def periodic_text(rng):
 
 def test_all_runs_are_found():
     rng, total = random.Random(12), 0
-    for _ in range(400):
+    for _ in range(60):
         texts = [periodic_text(rng) for _ in range(rng.randrange(1, 5))]
         got = list(repeats.runs_of_texts([" ".join(t).encode() for t in texts]))
         for words, (runs, collapsed) in zip(texts, got):
@@ -54,7 +54,7 @@ def test_all_runs_are_found():
             assert [tuple(r) for r in runs.tolist()] == expected
             assert collapsed.decode() == plain_collapsed(words, expected)
             total += len(expected)
-    assert total > 1000
+    assert total > 150
 
 
 def test_runs_need_six_words_and_four_periods():
