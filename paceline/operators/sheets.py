@@ -117,3 +117,65 @@ def load_outcome_counts(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == FAILED).alias("failed"),
         F.count_if(F.col("outcome") == SKIPPED).alias("skipped"),
     )
+
+
+# -- names that match nobody -----------------------------------------------------
+
+
+def _squeezed(name: str) -> F.Column:
+    """The name without any white space, full-width and no-break spaces included."""
+    return F.regexp_replace(name, r"(?U)\s+", "")
+
+
+def _forms(names: DataFrame, prefix: str) -> DataFrame:
+    """Each ``squeezed`` name as it is (``cut`` 0), and without its n-th character (``cut`` n)."""
+    whole = F.struct(F.lit(0).alias("cut"), F.col("squeezed").alias("form"))
+    without = lambda n: F.struct(n.alias("cut"), F.concat(
+        F.substr("squeezed", F.lit(1), n - 1), F.substr("squeezed", n + 1)).alias("form"))
+    forms = F.concat(F.array(whole), F.transform(F.sequence(F.lit(1), F.char_length("squeezed")), without))
+    return names.select(F.col("squeezed").alias(prefix), F.explode(forms).alias("f")).select(prefix, "f.cut", "f.form")
+
+
+def name_suggestions(sheet_rows: DataFrame, athletes: DataFrame) -> DataFrame:
+    """Athletes whose names differ by at most one character from a sheet name that matches nobody.
+
+    White space is ignored.  Two names are one edit apart if they are equal
+    without the same character of both (a replacement), or if one equals the other
+    without one character (an insertion or deletion).  So names are joined on
+    such forms, and every pair that meets is a suggestion: nothing is compared in vain.
+    """
+    unknown = sheet_rows.select("athlete_name").distinct().join(
+        athletes.select(F.col("name").alias("athlete_name")), "athlete_name", "left_anti").select(
+        "athlete_name", _squeezed("athlete_name").alias("squeezed")).filter("squeezed <> ''")
+    known = athletes.select(F.col("id").alias("user_id"), "name", _squeezed("name").alias("squeezed")).filter("squeezed <> ''")
+    written = _forms(unknown.select("squeezed").distinct(), "written").withColumnRenamed("cut", "w")
+    meant = _forms(known.select("squeezed").distinct(), "meant").withColumnRenamed("cut", "m")
+    # Forms cut at different places say nothing, so the place is part of the key; an uncut form meets any cut of the other side.
+    same = written.join(meant, (F.col("w") == F.col("m")) & (written["form"] == meant["form"])).select("written", "meant")
+    longer = written.filter("w > 0").join(meant.filter("m = 0"), "form").select("written", "meant")
+    shorter = written.filter("w = 0").join(meant.filter("m > 0"), "form").select("written", "meant")
+    pairs = same.unionByName(longer).unionByName(shorter).distinct()
+    edits = (F.col("written") != F.col("meant")).cast("int").alias("edits")
+    return (
+        pairs.join(unknown.withColumnRenamed("squeezed", "written"), "written")
+        .join(known.withColumnRenamed("squeezed", "meant"), "meant")
+        .select("athlete_name", "user_id", "name", edits)
+    )
+
+
+NAME_SUGGESTIONS_SQL = r"""
+WITH unknown AS (
+  SELECT DISTINCT athlete_name, regexp_replace(athlete_name, '[\x09-\x0D\x{85}\p{Z}]+', '', 'g') AS w
+  FROM meet_sheet_rows s WHERE athlete_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM athletes a WHERE a.name = s.athlete_name)
+), known AS (
+  SELECT id AS user_id, name, regexp_replace(name, '[\x09-\x0D\x{85}\p{Z}]+', '', 'g') AS k FROM athletes
+), pairs AS (
+  SELECT * FROM unknown, known WHERE w <> '' AND k <> '' AND abs(length(w) - length(k)) <= 1
+)
+SELECT athlete_name, user_id, name, CAST(w <> k AS INTEGER) AS edits FROM pairs
+WHERE w = k OR list_bool_or(list_transform(range(1, greatest(length(w), length(k)) + 1), lambda i:
+  substring(w, 1, i - 1) = substring(k, 1, i - 1) AND (
+    (length(w) = length(k) AND substring(w, i + 1) = substring(k, i + 1))
+    OR (length(w) > length(k) AND substring(w, i + 1) = substring(k, i))
+    OR (length(w) < length(k) AND substring(w, i) = substring(k, i + 1)))))
+"""

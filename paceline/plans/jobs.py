@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
+from paceline.operators import team
 from paceline.operators import training as tr
+from paceline.plans import standards
 from paceline.schemas import STORED_TABLES
 from paceline.session import checkpoint_base
 from paceline.sources import deletions, export, posts, sheet_loads, updates
@@ -134,6 +136,12 @@ def append_nutrition(spark: SparkSession, root: str, store: str | None = None) -
     return held.read(posts.NUTRITION_LOG)
 
 
+def mark_percentiles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Summarise new marks per event and month, and derive each year's performance standards from the summaries."""
+    held = standards.summarise_new_marks(_store(spark, root, "mark-summaries", store))
+    return team.mark_percentiles(held.read(standards.MARK_SUMMARIES))
+
+
 # -- export ----------------------------------------------------------------------
 
 

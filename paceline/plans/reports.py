@@ -11,12 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators import athletes as ath
+from paceline.operators import habits
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
 from paceline.operators import quality as qual
 from paceline.operators import results as res
 from paceline.operators import sheets as sh
+from paceline.operators import team
 from paceline.operators import training as tr
+from paceline.session import checkpoint_base
 from paceline.sources import posts
 from paceline.sources.tables import TableSet
 
@@ -297,3 +300,33 @@ def admit_targets(spark: SparkSession, root: str) -> DataFrame:
 def drop_blank_menus(spark: SparkSession, root: str) -> DataFrame:
     """Posted diaries without menus whose name is blank, with the number dropped."""
     return posts.cleaned_diaries(TableSet(spark, root).submissions)
+
+
+def training_load_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Each practice day's last 7 days of load against the last 28, to spot loads that rise too fast."""
+    t = TableSet(spark, root)
+    return habits.training_load_ratio(t.practice_sessions, t.practice_menus)
+
+
+def practice_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive training days per athlete, with the rest before each."""
+    t = TableSet(spark, root)
+    return habits.practice_streaks(t.practice_sessions, t.practice_menus)
+
+
+def squad_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Results by squad, event and year, with all subtotals and the grand total."""
+    t = TableSet(spark, root)
+    return team.squad_summary(t.match_results, t.athletes)
+
+
+def sheet_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes probably meant by sheet names that match nobody."""
+    t = TableSet(spark, root)
+    return sh.name_suggestions(t.meet_sheet_rows, t.athletes)
+
+
+def menus_trained_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of exercises that share at least 1% of all sessions, and how much more often than by chance."""
+    checkpoint_base(spark)
+    return habits.menus_trained_together(TableSet(spark, root).practice_menus)

@@ -7,11 +7,13 @@ import os
 import pytest
 
 from paceline.operators import athletes as ath
+from paceline.operators import habits
 from paceline.operators import history as hist
 from paceline.operators import peaking as pk
 from paceline.operators import quality as qual
 from paceline.operators import results as res
 from paceline.operators import sheets as sh
+from paceline.operators import team
 from paceline.operators import training as tr
 from paceline.operators.sql_parts import render
 from paceline.plans import reports
@@ -66,6 +68,10 @@ CASES = {
     "event_rankings": render(res.EVENT_RANKINGS_SQL, as_of_year=reports.DEFAULT_AS_OF.year),
     "peaking_profile": pk.PEAKING_PROFILE_SQL,
     "sprint_condition_correlation": tr.SPRINT_CONDITION_CORRELATION_SQL,
+    "training_load_ratio": habits.TRAINING_LOAD_RATIO_SQL,
+    "practice_streaks": habits.PRACTICE_STREAKS_SQL,
+    "squad_summary": team.SQUAD_SUMMARY_SQL,
+    "sheet_name_suggestions": sh.NAME_SUGGESTIONS_SQL,
 }
 
 
