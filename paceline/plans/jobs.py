@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
@@ -214,15 +215,41 @@ def peaking_report(spark: SparkSession, root: str, folder: str | None = None) ->
 # -- streams run to completion over a folder's tables -------------------------------
 
 
-def _run_stream(start, spark: SparkSession, purpose: str, **kwargs) -> TableStore:
-    work = scratch_folder(spark, purpose)
-    query = start(spark, store_root=f"{work}/store", checkpoint=f"{work}/checkpoint", **kwargs)
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def _run_stream(start, spark: SparkSession, purpose: str, **kwargs) -> TableStore:
+    work = scratch_folder(spark, purpose)
+    _finish(start(spark, store_root=f"{work}/store", checkpoint=f"{work}/checkpoint", **kwargs))
     return TableStore.open(spark, f"{work}/store")
 
 
+def submission_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Follow ``root``'s request log as a stream and group each athlete's posts into sessions of activity."""
+    from paceline.streaming import follow
+    from paceline.streaming.jobs import source_of
+
+    work = scratch_folder(spark, "activity-stream")
+    follow.write_heartbeat(TableSet(spark, root).submissions, f"{work}/heartbeats")
+    _finish(follow.start_activity_stream(
+        spark, source_of(spark, root, "submissions"), f"{work}/heartbeats", f"{work}/sessions", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/sessions")
+
+
+def live_personal_bests(spark: SparkSession, root: str) -> DataFrame:
+    """Follow ``root``'s request log as a stream and announce results that beat their athlete's best."""
+    from paceline.streaming import follow
+    from paceline.streaming.jobs import source_of
+
+    work = scratch_folder(spark, "bests-stream")
+    _finish(follow.start_bests_stream(
+        spark, source_of(spark, root, "submissions"), f"{work}/store", f"{work}/bests", f"{work}/checkpoint", seed_from=root))
+    return spark.read.parquet(f"{work}/bests")
+
+
 def stream_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Run the submissions stream over ``root``'s request log until it is consumed."""
     from paceline.streaming.jobs import source_of, start_submissions_stream

@@ -34,14 +34,14 @@ def _compact_grown(store: TableStore) -> TableStore:
     return store
 
 
-def _open_with_reference(spark: SparkSession, store_root: str, seed_from: str | None) -> TableStore:
+def open_with_reference(spark: SparkSession, store_root: str, seed_from: str | None) -> TableStore:
     store = TableStore.open(spark, store_root, seed_from=seed_from)
     if not store.has(REFERENCE_ATHLETES):
         store = store.commit(replaces={REFERENCE_ATHLETES: store.read("athletes").select("id", "name")})
     return store
 
 
-def _read_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -71,7 +71,7 @@ def start_submissions_stream(
     job first started.  Each micro-batch runs the four batch ingests, which
     skip requests already in the log.
     """
-    _open_with_reference(spark, store_root, seed_from)
+    open_with_reference(spark, store_root, seed_from)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
@@ -83,7 +83,7 @@ def start_submissions_stream(
         _compact_grown(posts.ingest_practices(store, rows))
         rows.unpersist()
 
-    stream = _read_stream(spark, source, SUBMISSIONS, max_files_per_trigger)
+    stream = read_stream(spark, source, SUBMISSIONS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "submissions")
 
 
@@ -97,13 +97,13 @@ def start_meet_sheet_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load meet-sheet rows as they land under ``source``, names resolved as at first start."""
-    _open_with_reference(spark, store_root, seed_from)
+    open_with_reference(spark, store_root, seed_from)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = TableStore.open(spark, store_root)
         _compact_grown(sheet_loads.load_sheets(store, batch, store.read(REFERENCE_ATHLETES)))
 
-    stream = _read_stream(spark, source, MEET_SHEET_ROWS, max_files_per_trigger)
+    stream = read_stream(spark, source, MEET_SHEET_ROWS, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, "meet_sheets")
 
 
@@ -129,10 +129,10 @@ def start_daily_load_stream(
     s_struct = F.struct(*[F.col(f.name) for f in PRACTICE_SESSIONS.fields])
     m_struct = F.struct(*[F.col(f.name) for f in PRACTICE_MENUS.fields])
     owned = StructType([*PRACTICE_MENUS.fields, PRACTICE_SESSIONS["user_id"], PRACTICE_SESSIONS["date"]])
-    sessions = _read_stream(spark, sessions_source, PRACTICE_SESSIONS, max_files_per_trigger).select(
+    sessions = read_stream(spark, sessions_source, PRACTICE_SESSIONS, max_files_per_trigger).select(
         s_struct.alias("s"), F.lit(None).cast(PRACTICE_MENUS).alias("m")
     )
-    menus = _read_stream(spark, menus_source, PRACTICE_MENUS, max_files_per_trigger).select(
+    menus = read_stream(spark, menus_source, PRACTICE_MENUS, max_files_per_trigger).select(
         F.lit(None).cast(PRACTICE_SESSIONS).alias("s"), m_struct.alias("m")
     )
 
