@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.sources.store import Change, TableStore, without_seen
+from paceline.sources.store import ID_RANGE, Change, TableStore, id_range, without_seen
 
 DELETION_LOG = "deletion_log"
 
@@ -84,8 +84,8 @@ def apply_deletions(store: TableStore, requests: DataFrame) -> TableStore:
 def deletions_change(store: TableStore, outcomes: DataFrame) -> Change:
     """Remove what ``outcomes`` (materialized) calls deleted.
 
-    Only the stored files that hold a deleted row, or a row of a deleted
-    athlete, are read and rewritten; every other file is kept.
+    Only the stored directories that hold a deleted row, or a row of a deleted
+    athlete, are read and rewritten, by range of ids; the others are kept.
     """
     # Pin the highest ids before rows disappear, so deleted ids are never issued again.
     pinned = {name: store.highest_id(name) for name in ("athletes", "match_results", "target_races")}
@@ -95,18 +95,17 @@ def deletions_change(store: TableStore, outcomes: DataFrame) -> Change:
         return deleted.filter(F.col("kind") == kind).select(F.col("ref_id").alias(name))
 
     def rewrite(table: str, own_kind: str, detach: bool):
-        located = store.read_with_files(table)
-        hit = located.join(ids(own_kind, "id"), "id", "left_semi")
-        if detach:
-            hit = hit.unionByName(located.join(ids("athletes", "user_id"), "user_id", "left_semi"))
-        entries = store.entries_holding(table, hit)
-        if not entries:
+        def chosen(rows: DataFrame) -> DataFrame:
+            hit = rows.join(ids(own_kind, "id"), "id", "left_semi")
+            return hit.unionByName(rows.join(ids("athletes", "user_id"), "user_id", "left_semi")) if detach else hit
+
+        directories = store.directories_holding(table, chosen)
+        if not directories:
             return None
-        held = store.read(table, entries)
-        kept = held.join(ids(own_kind, "id"), "id", "left_anti")
+        kept = store.read(table, directories).join(ids(own_kind, "id"), "id", "left_anti")
         if detach:
             kept = detached(kept, ids("athletes", "user_id"))
-        return entries, kept
+        return directories, kept.withColumn(ID_RANGE, id_range()).hint("rebalance", ID_RANGE)
 
     swaps = {}
     for table, kind, detach in (

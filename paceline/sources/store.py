@@ -3,8 +3,8 @@
 Parquet has no multi-table transactions, so every change is written to fresh
 directories first and made visible afterwards by one small manifest file:
 
-* a table is a list of Parquet directories; an append adds a directory, a
-  rewrite (after deletions) replaces the list with one new directory;
+* a table is a list of Parquet directories; an append adds a directory, and a
+  deletion replaces those that hold its rows with new ones, one per range of ids;
 * manifest ``N`` (``_manifests/v=N``, one JSON line written by a Spark job)
   names every table's directories and the highest id ever issued per table
   (recorded once a job issues ids in it or deletes from it);
@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,11 @@ from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import table_path
 
 
+# Rewritten rows are stored by range of ids, so that the next rewrite touches few of them.
+ID_RANGE = "id_range"
+ID_RANGE_BITS = 24
+
+
 @dataclass
 class Change:
     """What a job wants to publish; the fields are those of ``TableStore.commit``."""
@@ -65,14 +71,9 @@ def without_seen(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFram
     return batch.join(seen_here, keys, "left_anti")
 
 
-def _strip_scheme(path: str) -> str:
-    """A path without its URI scheme, so file names and stored paths compare equal."""
-    if "://" in path:
-        path = path.split("://", 1)[1]
-        return "/" + path.lstrip("/")
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return path
+def id_range() -> Column:
+    """The range of ids that a row belongs to."""
+    return F.shiftright("id", ID_RANGE_BITS)
 
 
 _MANIFEST_SCHEMA = T.StructType([
@@ -155,44 +156,22 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(*chosen)
 
-    def read_with_files(self, name: str) -> DataFrame:
-        """The table with ``__file``, the file each row was read from (taken at the scan)."""
-        return self.read(name).withColumn("__file", F.input_file_name())
+    def directories_holding(self, name: str, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The table's directories with rows that ``chosen`` keeps.
 
-    def entries_holding(self, name: str, rows: DataFrame) -> list[str]:
-        """The table's files holding ``rows``, which carry ``__file`` from read_with_files.
-
-        A directory that holds some of the rows is listed file by file from now
-        on, so a rewrite can leave its other files alone.  Only the distinct file
-        names of the matching rows reach the driver.
+        Rows of a rewritten table lie in directories by range of ids; an appended
+        batch, or the folder that a store started from, is looked at as a whole.
         """
-        # Spark reports encoded names: a space as %20.
-        files = {_strip_scheme(unquote(r[0])) for r in rows.select("__file").distinct().collect()}
-        entries, held = [], []
-        for entry in self.tables[name]:
-            root = _strip_scheme(entry).rstrip("/")
-            if any(f.startswith(root + "/") for f in files):
-                parts = self._files(entry)
-                entries += parts
-                held += [p for p in parts if _strip_scheme(p) in files]
-            else:
-                entries.append(entry)
-                held += [entry] if root in files else []
-        if len(held) != len(files):
-            raise RuntimeError(f"{name}: {len(files) - len(held)} files with matching rows are not among the table's files")
-        self.tables[name] = entries
-        return held
-
-    def _files(self, directory: str) -> list[str]:
-        """The data files below a directory."""
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(directory)
-        listed = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(jpath, True)
-        found = []
-        while listed.hasNext():
-            path = listed.next().getPath()
-            if not path.getName().startswith(("_", ".")):
-                found.append(path.toString())
-        return sorted(found)
+        paths = self.tables[name]
+        dealt = [p for p in paths if f"/{ID_RANGE}=" in p]
+        whole = [p for p in paths if p not in set(dealt)]
+        tagged = [self.read(name, [p]).withColumn("__at", F.lit(f"{i}")) for i, p in enumerate(whole)]
+        if dealt:
+            tagged.append(self.read(name, dealt).withColumn("__at", F.concat(F.lit(f"{ID_RANGE}="), id_range())))
+        if not tagged:
+            return []
+        held = {r[0] for r in chosen(reduce(DataFrame.unionByName, tagged)).select("__at").distinct().collect()}
+        return [p for i, p in enumerate(whole) if str(i) in held] + [p for p in dealt if p.rsplit("/", 1)[-1] in held]
 
     def partition_paths(self, name: str, column: str, values) -> list[str]:
         """The directories of a partitioned table holding the given partition values."""
@@ -253,7 +232,8 @@ class TableStore:
         by this change).  ``partitions`` maps a table to (rows, column): the
         rows are the complete new content of every ``column`` value they hold,
         written partitioned by it, and replace only those partitions.  ``swaps``
-        maps a table to (directories to drop, rows to write in their place).
+        maps a table to (directories to drop, rows to write in their place);
+        rows with an ``id_range`` column are written partitioned by it.
         Returns the store at the new version.
         """
         tables = {k: list(v) for k, v in self.tables.items()}
@@ -267,7 +247,10 @@ class TableStore:
             for name, (df, column) in (partitions or {}).items():
                 jobs[("partitions", name)] = pool.submit(self._write_partitions, df, name, column)
             for name, (_, df) in (swaps or {}).items():
-                jobs[("swap", name)] = pool.submit(self._write_dir, df, name)
+                if ID_RANGE in df.columns:
+                    jobs[("swap", name)] = pool.submit(lambda df=df, name=name: sorted(self._write_partitions(df, name, ID_RANGE).values()))
+                else:
+                    jobs[("swap", name)] = pool.submit(lambda df=df, name=name: [self._write_dir(df, name)])
             for name, df in (appends or {}).items():
                 jobs[("append", name)] = pool.submit(self._write_dir, df, name)
         written = {key: job.result() for key, job in jobs.items()}
@@ -280,7 +263,7 @@ class TableStore:
             tables[name] = kept + sorted(parts.values())
             schemas[name] = df.drop(column).schema.json()
         for name, (dropped, df) in (swaps or {}).items():
-            tables[name] = [p for p in tables[name] if p not in set(dropped)] + [written[("swap", name)]]
+            tables[name] = [p for p in tables[name] if p not in set(dropped)] + written[("swap", name)]
         for name, df in (appends or {}).items():
             if name not in tables:
                 tables[name] = []
@@ -293,7 +276,7 @@ class TableStore:
         return nxt
 
     def compact(self, name: str, target_bytes_per_file: int = 128 * 1024 * 1024, order_by: str | None = None) -> "TableStore":
-        """Merge a table's small directories (under half a target file each) into one.
+        """Merge a table's small directories (under half a target file each) into one, but for those by range of ids.
 
         Appends add a directory each; compaction keeps scans and planning fast
         as they accumulate, without rewriting the large directories.  Rows are
@@ -304,6 +287,8 @@ class TableStore:
         conf = self.spark._jsc.hadoopConfiguration()
         small, total = [], 0
         for entry in self.tables.get(name, []):
+            if f"/{ID_RANGE}=" in entry:
+                continue
             jpath = self.spark._jvm.org.apache.hadoop.fs.Path(entry)
             size = jpath.getFileSystem(conf).getContentSummary(jpath).getLength()
             if size < target_bytes_per_file // 2:

@@ -14,6 +14,7 @@ from paceline.plans import jobs
 from paceline.plans.daily_load import DAILY_TABLE, store_daily_load, upsert_daily_load
 from paceline.schemas import DELETION_REQUESTS, STORED_TABLES
 from paceline.sources import deletions, posts, sheet_loads
+from paceline.sources import store as store_module
 from paceline.sources.deletions import apply_deletions
 from paceline.sources.store import TableStore
 from paceline.sources.tables import TableSet
@@ -361,18 +362,27 @@ def test_ingest_stopped_before_publishing_leaves_nothing(spark, scratch_dir, sma
     assert again.read("practice_sessions").count() == t.practice_sessions.count() + accepted
 
 
-def test_deletion_finds_files_below_any_path_and_keeps_the_others(spark, tmp_path):
+def test_deletions_rewrite_touched_id_ranges_below_any_path(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "ID_RANGE_BITS", 3)
     root = str(tmp_path / "my team 記録 100%25")
     for name, schema in STORED_TABLES.items():
-        rows = spark.range(40).selectExpr("id", "1L AS user_id") if name == "match_results" else spark.createDataFrame([], schema)
+        rows = spark.range(40).selectExpr("id", "id % 20 AS user_id") if name == "match_results" else (
+            spark.range(20) if name == "athletes" else spark.createDataFrame([], schema))
         padded = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
         padded.repartitionByRange(4, "id").write.parquet(f"{root}/{name}.parquet")
     store = TableStore.open(spark, f"{root}/store", seed_from=root)
-    requests = spark.createDataFrame([(1, None, None, 3, None)], DELETION_REQUESTS)
-    after = apply_deletions(store, requests)
-    assert sorted(r.id for r in after.read("match_results").collect()) == [i for i in range(40) if i != 3]
-    seeded = [p for p in after.tables["match_results"] if "match_results.parquet" in p]
-    assert len(seeded) == 3  # of four files, one held the row
+    first = apply_deletions(store, spark.createDataFrame([(1, None, None, 3, None)], DELETION_REQUESTS))
+    assert sorted(r.id for r in first.read("match_results").collect()) == [i for i in range(40) if i != 3]
+    ranges = lambda s: {p.rsplit("/", 1)[-1]: p for p in s.tables["match_results"]}
+    assert list(ranges(first)) == [f"id_range={i}" for i in range(5)] and first.tables["athletes"] == store.tables["athletes"]
+    # Athlete 1 has the results 1 and 21; result 39 goes.
+    second = apply_deletions(first, spark.createDataFrame([(2, None, 1, None, None), (3, None, None, 39, None)], DELETION_REQUESTS))
+    kept = {r.id: r.user_id for r in second.read("match_results").collect()}
+    assert kept == {i: None if i in (1, 21) else i % 20 for i in range(39) if i != 3}
+    assert {name for name, path in ranges(second).items() if ranges(first)[name] == path} == {"id_range=1", "id_range=3"}
+    # A range that loses all its rows goes with them.
+    third = apply_deletions(second, spark.createDataFrame([(10 + i, None, None, i, None) for i in range(8, 16)], DELETION_REQUESTS))
+    assert "id_range=1" not in ranges(third) and third.read("match_results").count() == len(kept) - 8
 
 
 def test_create_tables_reports_each_table(spark, tmp_path):
