@@ -3,12 +3,13 @@
 Templates and texts are compared by the hashes of their five-word shingles.  A
 notice of fewer words is one shingle of its own length, and texts are hashed at
 that length too.  For every template length class, a text is cut into windows twice as long as the
-class, overlapping so that any run of that length lies whole in one of them.
+class, overlapping so that any run of that length lies whole in one of them;
+only windows that hold a shingle of some template are looked at.
 Half of such a window then belongs to the template, so each band (the minimum
 under one permutation) agrees with probability one half, and ``BANDS`` bands miss
 a notice about once in a million.  For templates of one shingle, every shingle is
 a window, and none is missed.  Retrieved templates are verified by exact
-containment of their shingles.
+containment of their shingles in the text around the window.
 
 Everything runs as SQL expressions.
 """
@@ -27,7 +28,7 @@ BANDS = 20
 CONTAINMENT = 0.8
 TABLE_SLOTS = 1 << 16
 
-# Usual opening notices of public licenses.
+# Usual opening notices of public licenses, and one license in full.
 LICENSE_NOTICES = {
     "All-rights-reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -44,6 +45,15 @@ LICENSE_NOTICES = {
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     " documentation files",
+    "MIT-in-full": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the"
+    " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+    " persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and"
+    " this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED"
+    " \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF"
+    " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS"
+    " BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,"
+    " OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -71,13 +81,29 @@ def length_class(shingles: int) -> int:
     return 1 << (shingles.bit_length() - 1)
 
 
-def band_values(hashes: Column, cls: int, length: int, step: int) -> Column:
-    """MinHash bands of all windows of ``length`` shingles that begin ``step`` apart."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(step))
-    return F.flatten(F.transform(starts, lambda i: let(F.slice(hashes, i + 1, length), lambda window: F.array(*[
+def band_values(window: Column, cls: int) -> Column:
+    """MinHash bands of a window of shingle hashes, for templates of one length class."""
+    return F.array(*[
         F.xxhash64(F.lit(cls), F.lit(band), F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(band)))))
-        for band in range(BANDS if length > 1 else 1)
-    ]))))
+        for band in range(BANDS if cls > 1 else 1)
+    ])
+
+
+def windows_around(hashes: Column, hits: Column, cls: int) -> Column:
+    """The windows of one length class that hold a position of ``hits``: their bands, and the stretch to verify a template in.
+
+    Windows are ``2 * cls`` shingles long and begin ``cls + 1`` apart, so that
+    every run of ``cls`` lies whole in one.  A template of the class is shorter than a
+    window, so it lies in the stretch that goes one window further on both sides.
+    """
+    if cls == 1:
+        return F.transform(hits, lambda p: F.struct(p.alias("start"), F.slice(hashes, p + 1, 1).alias("stretch"), band_values(F.slice(hashes, p + 1, 1), 1).alias("bands")))
+    length, step = 2 * cls, cls + 1
+    holding = lambda p: F.sequence(F.greatest(F.lit(0), F.floor((p - length) / step) + 1), F.floor(p / step))
+    numbers = F.array_distinct(F.flatten(F.transform(hits, holding)))
+    return F.transform(F.transform(numbers, lambda n: (n * step).cast("int")), lambda at: let(F.greatest(F.lit(0), at - length), lambda start: F.struct(
+        start.alias("start"), F.slice(hashes, start + 1, at - start + 2 * length).alias("stretch"),
+        let(F.slice(hashes, at + 1, length), lambda window: band_values(window, cls)).alias("bands"))))
 
 
 def _slot_table(hashes: list[int]) -> Column:
@@ -99,8 +125,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
     """License notices in documents: the id, ``license``, ``containment`` and ``first_word``, a row per document and notice.
 
     A notice is reported if at least 80% of its distinct five-word shingles occur
-    in the text, or all its words in a row if it has fewer than five;
-    ``first_word`` is the place, from 0, of the first of them.  Documents without
+    together, in a stretch of the text not much longer than the notice, or all its words in a row if it has fewer than five.
+    The first of the fullest stretches counts;
+    ``first_word`` is the place there, from 0, of the notice's first shingle.  Documents without
     a notice, null texts among them, have no row; repeated rows are reported
     each.  Other columns are ignored.
     """
@@ -115,9 +142,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
         F.when(F.least(F.size("words"), F.lit(SHINGLE_WORDS)) == n, shingle_hashes(F.col("words"), n)) for n in lengths
     ])).alias("shingles"))
     known = {r.license: r.shingles for r in templates.collect()}
-    classes = sorted({length_class(len(s)) for s in known.values()})
+    # The length classes that there are at each shingle length.
+    classes = sorted({(sizes[name], length_class(len(s))) for name, s in known.items()})
     pieces = templates.select("license", F.explode(F.concat(*[
-        F.when(_in_class(F.size("shingles"), c), _runs(F.col("shingles"), c)).otherwise(F.array().cast("array<long>")) for c in classes
+        F.when(_in_class(F.size("shingles"), c), _runs(F.col("shingles"), c)).otherwise(F.array().cast("array<long>")) for c in sorted({c for _, c in classes})
     ])).alias("band")).distinct()
     bands = [(r.license, r.band) for r in pieces.collect()]
 
@@ -125,25 +153,30 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_NOTICES, id
     shingles, retrieved = _slot_table([h for s in known.values() for h in s]), _slot_table([b for _, b in bands])
     # A text is a row for each shingle length at which it has one.
     hashed = let(word_list(F.col(text_col)), lambda words: F.filter(
-        F.array(*[shingle_hashes(words, n) for n in lengths]), lambda hashes: F.exists(hashes, lambda h: _maybe_in(shingles, h))))
+        F.array(*[F.struct(F.lit(n).alias("length"), shingle_hashes(words, n).alias("hashes")) for n in lengths]),
+        lambda text: F.exists(text["hashes"], lambda h: _maybe_in(shingles, h))))
     texts = (
-        docs.select(F.col(id_col).alias("id"), F.explode_outer(hashed).alias("hashes"))
-        .filter("hashes IS NOT NULL")
-        .withColumn("row", F.monotonically_increasing_id())
+        docs.select(F.col(id_col).alias("id"), F.explode(hashed).alias("text"))
+        .select("id", "text.length", "text.hashes", F.monotonically_increasing_id().alias("row"))
         .checkpoint()
     )
-    windows = F.concat(*[band_values(F.col("hashes"), c, *((2 * c, c + 1) if c > 1 else (1, 1))) for c in classes])
-    hits = texts.select("row", F.explode(F.array_distinct(F.filter(windows, lambda b: _maybe_in(retrieved, b)))).alias("band"))
+    hits = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: _maybe_in(shingles, F.get("hashes", i)))
+    placed = texts.withColumn("hits", hits)
+    windows = placed.select("id", "row", F.explode(F.flatten(F.array(*[
+        F.when(F.col("length") == n, windows_around(F.col("hashes"), F.col("hits"), c)).otherwise(F.array()) for n, c in classes
+    ]))).alias("w"))
+    near = windows.select("id", "row", "w.start", "w.stretch", F.explode(F.array_distinct(F.filter("w.bands", lambda b: _maybe_in(retrieved, b)))).alias("band"))
     # The template tables are as small as the given notices.
-    candidates = hits.join(F.broadcast(spark.createDataFrame(bands, "license string, band long")), "band").select("row", "license").distinct()
-    common = F.array_intersect("shingles", "hashes")
-    return (
-        texts.join(candidates, "row")
+    common = F.array_intersect("shingles", "stretch")
+    first_word = F.col("start") + F.array_position("stretch", common[0]).cast("int") - 1
+    verified = (
+        near.join(F.broadcast(spark.createDataFrame(bands, "license string, band long")), "band")
         .join(F.broadcast(spark.createDataFrame(sorted(known.items()), "license string, shingles array<long>")), "license")
-        .withColumn("containment", F.size(common) / F.size("shingles"))
+        .select("id", "row", "license", (F.size(common) / F.size("shingles")).alias("containment"), first_word.alias("first_word"))
         .filter(F.col("containment") >= CONTAINMENT)
-        .select(F.col("id").alias(id_col), "license", "containment", (F.array_position("hashes", common[0]) - 1).cast("int").alias("first_word"))
     )
+    best = verified.groupBy("row", "id", "license").agg(F.max(F.struct("containment", (-F.col("first_word")).alias("back"))).alias("best"))
+    return best.select(F.col("id").alias(id_col), "license", "best.containment", (-F.col("best.back")).alias("first_word"))
 
 
 def _in_class(size: Column, cls: int) -> Column:
@@ -152,4 +185,5 @@ def _in_class(size: Column, cls: int) -> Column:
 
 def _runs(shingles: Column, cls: int) -> Column:
     """Bands of every run of ``cls`` shingles of a template."""
-    return band_values(shingles, cls, cls, 1)
+    starts = F.sequence(F.lit(1), F.size(shingles) - cls + 1)
+    return F.flatten(F.transform(starts, lambda i: let(F.slice(shingles, i, cls), lambda run: band_values(run, cls))))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ CANDIDATES_AT_ONCE = 2048
 # Products of 8-bit integers add up exactly in single precision over this many dimensions.
 EXACT_DIMENSIONS = 1024
 PAIRS_AT_ONCE = 1 << 15
+ROWS_AT_ONCE = 1 << 14
 
 
 def usable(vector: str) -> Column:
@@ -117,6 +120,11 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[order][first], vectors[order][first]
 
 
+def _neighbour_batch(rows: list[tuple[int, int, float]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "id", "score"])
+
+
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest candidates of every query by Euclidean distance: ``query_id``, ``rank``, the candidate's id, ``score``.
 
@@ -145,22 +153,26 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, i
         return pa.table({n: pa.array(x, t) for n, x, t in zip(("query_id", "id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
 
     def merge_heaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep a heap of the best per query over all tiles of this task."""
-        heaps: dict[int, list[tuple[float, int]]] = {}
-        for batch in batches:
-            for query, i, d in zip(*[batch.column(c).to_pylist() for c in ("query_id", "id", "score")]):
-                heap, entry = heaps.setdefault(query, []), (-d, -i)
+        """The best of each query over all tiles; its rows come together, so there is one heap at a time."""
+        found = (row for b in batches for row in zip(*[b.column(c).to_pylist() for c in ("query_id", "id", "score")]))
+        rows: list[tuple[int, int, float]] = []
+        for query, own in groupby(found, itemgetter(0)):
+            heap: list[tuple[float, int]] = []
+            for _, i, d in own:
+                entry = (-d, -i)
                 if len(heap) < k:
                     heapq.heappush(heap, entry)
                 elif entry > heap[0]:
                     heapq.heapreplace(heap, entry)
-        rows = [(query, -i, -d) for query, heap in heaps.items() for d, i in heap]
-        columns = zip(*rows) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "id", "score"])
+            rows += [(query, -i, -d) for d, i in heap]
+            if len(rows) >= ROWS_AT_ONCE:
+                yield _neighbour_batch(rows)
+                rows = []
+        yield _neighbour_batch(rows)
 
     best = "query_id long, id long, score double"
     per_tile = asked.groupBy("q", "c", "width").cogroup(given.groupBy("q", "c", "width")).applyInArrow(tile, best)
-    merged = per_tile.repartition("query_id").mapInArrow(merge_heaps, best)
+    merged = per_tile.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge_heaps, best)
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

@@ -32,6 +32,7 @@ HASH_SEED = 42
 LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # A-Z only
 SHINGLES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
+VALUES_AT_ONCE = 1 << 18
 LEAF_PAIRS = 32
 # A block value shared by more fingerprints than this is dealt to several tasks.
 ROOT_LIMIT = 1 << 15
@@ -143,6 +144,22 @@ def _blocks(max_bits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+def whole_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Fingerprints with their block, value and tile, in runs of about ``VALUES_AT_ONCE`` that split no root.  The rows come sorted by root."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        held.append([batch.column(c).to_numpy() for c in ("fingerprint", "block", "value", "tile")])
+        if sum(len(x[0]) for x in held) >= VALUES_AT_ONCE:
+            columns = [np.concatenate(x) for x in zip(*held)]
+            edges = np.flatnonzero(np.any([x[1:] != x[:-1] for x in columns[1:]], axis=0))
+            end = edges[-1] + 1 if len(edges) else 0
+            if end:
+                yield [x[:end] for x in columns]
+            held = [[x[end:] for x in columns]]
+    if held and sum(len(x[0]) for x in held):
+        yield [np.concatenate(x) for x in zip(*held)]
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` bits of each other.
 
@@ -153,23 +170,19 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     blocks = _blocks(max_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [[b.column(c).to_numpy() for c in ("fingerprint", "block", "value", "tile")] for b in batches]
-        if not got:
-            return
-        prints, block, value, tile = (np.concatenate(x) for x in zip(*got))
-        prints = prints.view(np.uint64)
-        for i, (first, width) in enumerate(blocks):
-            mine = block == i
-            turn, back = np.uint64(first), np.uint64((64 - first) % 64)
-            turned = prints[mine] if first == 0 else (prints[mine] << turn) | (prints[mine] >> back)
-            order = np.lexsort([turned, tile[mine], value[mine]])
-            turned, values, tiles = turned[order], value[mine][order], tile[mine][order]
-            if not len(turned):
-                continue
-            roots = np.concatenate([[0], np.cumsum((values[1:] != values[:-1]) | (tiles[1:] != tiles[:-1]))])
-            for child, root in local_stars(len(turned), near_pairs(turned, roots, width, max_bits)):
-                ends = [turned[x] if first == 0 else (turned[x] >> turn) | (turned[x] << back) for x in (child, root)]
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in ends], ["a", "b"])
+        for prints, block, value, tile in whole_roots(batches):
+            prints = prints.view(np.uint64)
+            for i in np.unique(block):
+                first, width = blocks[i]
+                mine = block == i
+                turn, back = np.uint64(first), np.uint64((64 - first) % 64)
+                turned = prints[mine] if first == 0 else (prints[mine] << turn) | (prints[mine] >> back)
+                order = np.lexsort([turned, tile[mine], value[mine]])
+                turned, values, tiles = turned[order], value[mine][order], tile[mine][order]
+                roots = np.concatenate([[0], np.cumsum((values[1:] != values[:-1]) | (tiles[1:] != tiles[:-1]))])
+                for child, root in local_stars(len(turned), near_pairs(turned, roots, width, max_bits)):
+                    ends = [turned[x] if first == 0 else (turned[x] >> turn) | (turned[x] << back) for x in (child, root)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in ends], ["a", "b"])
 
     dealt = prints.select("fingerprint", F.explode(F.array(*[
         F.struct(
@@ -193,6 +206,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         dealt.join(large, ["block", "value"], "left")
         .select("fingerprint", "block", "value", F.explode(tiles).alias("tile"))
         .repartition("block", "value", "tile")
+        .sortWithinPartitions("block", "value", "tile")
         .mapInArrow(run, "a long, b long")
     )
 
@@ -236,4 +250,6 @@ def drop_near_duplicates(
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     groups = near_duplicates(docs.select(key.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words, max_bits)
     keep = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("key")).distinct()
-    return whole_rows(docs, key=key).join(keep, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # A second hash tells documents apart whose keys happen to be equal.
+    other = F.xxhash64(F.col(text_col), F.col(id_col))
+    return whole_rows(docs, key=key, other=other).join(keep, "key", "left_semi").dropDuplicates(["key", "other"]).select("row.*")

@@ -3,7 +3,7 @@
 An archive begins with a skippable frame that holds a compression dictionary;
 then every record is a frame of its own, so records can be read one by one.
 Spark's own writer stores the frames, which works on every file system that Spark
-reaches and survives lost executors.  It puts a separator after each frame: an
+reaches and survives lost executors.  It puts a separator after every few frames: an
 empty skippable frame, which Zstandard readers pass over.
 """
 
@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 import zstandard as zstd
@@ -28,6 +30,9 @@ DICTIONARY_BYTES = 64 << 10
 # Dictionaries are trained on the first records of each archive.
 SAMPLE_RECORDS = 256
 SAMPLE_BYTES = 16 << 10
+# Archives are written in parts; a file takes so many of them.
+PARTS = 64
+PART_BYTES = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
 
@@ -69,27 +74,50 @@ def train_dictionary(records: list[bytes]) -> bytes:
         return b""
 
 
-def frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """An archive: the dictionary in a skippable frame, if there is one, then a frame per record."""
-    head = [r for _, r in zip(range(SAMPLE_RECORDS), records)]
-    if not head:
+def frames(records: Iterator[bytes], ahead: deque[bytes] | None = None) -> Iterator[bytes]:
+    """An archive: the dictionary in a skippable frame, if there is one, then a frame per record.
+
+    ``ahead`` holds records that were read to train dictionaries and are still to be stored.
+    """
+    ahead = deque() if ahead is None else ahead
+    ahead.extend(islice(records, max(0, SAMPLE_RECORDS - len(ahead))))
+    if not ahead:
         return
-    trained = train_dictionary(head)
+    trained = train_dictionary(list(ahead))
     if trained:
         yield DICTIONARY_MAGIC.to_bytes(4, "little") + len(trained).to_bytes(4, "little") + trained
     packer = zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(trained) if trained else None, write_checksum=True)
-    for part in (head, records):
-        yield from map(packer.compress, part)
-
-
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+    while ahead:
+        yield packer.compress(ahead.popleft())
+    yield from map(packer.compress, records)
+
+
+def archive_parts(records: Iterator[bytes], part_bytes: int) -> Iterator[bytes]:
+    """The records in archives of ``PARTS`` parts each, the last one maybe shorter; a part is ``part_bytes`` long, or ends with the record that makes it longer."""
+    ahead: deque[bytes] = deque()
+    while True:
+        archive = frames(records, ahead)
+        for _ in range(PARTS):
+            part, size = [], 0
+            for frame in archive:
+                part.append(frame)
+                size += len(frame)
+                if size >= part_bytes:
+                    break
+            if not part:
+                return
+            yield b"".join(part)
+
+
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, part_bytes: int = PART_BYTES) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into new archives under ``path``.
 
     Among pages with the same payload of at least ``min_revisit_bytes``, the one
     with the largest id is stored as a response and the others as revisits that
     refer to it.  A null ``html`` is an empty payload; rows that repeat the id
     and payload of a response are responses too; a page without an id refers to
-    another if any copy has one.  There is one archive per partition.
+    another if any copy has one.  A task that has more than ``PARTS * part_bytes``
+    to store begins a new archive then, so archives stay readable however much there is.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     stored = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
@@ -102,17 +130,12 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*[_values(c) for c in b.columns]))
-        held, size = [], 0
-        for frame in frames(record(i, url, payload, original, again, date) for i, url, payload, original, again in rows):
-            held.append(frame)
-            size += len(frame)
-            if size > 4 << 20:
-                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
-                held, size = [], 0
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
+        stored = (record(i, url, payload, original, again, date) for i, url, payload, original, again in rows)
+        for part in archive_parts(stored, part_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], ["part"])
 
-    archive = linked.mapInArrow(run, "frame binary").select(F.col("frame").cast("string").alias("value"))
-    archive.write.option("lineSep", SEPARATOR.decode("ascii")).text(path)
+    archive = linked.mapInArrow(run, "part binary").select(F.col("part").cast("string").alias("value"))
+    archive.write.option("lineSep", SEPARATOR.decode("ascii")).option("maxRecordsPerFile", PARTS).text(path)
 
 
 def _values(column: pa.Array) -> Iterator:
@@ -198,7 +221,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Any ``.warc.zst`` file with a frame per record can be read, with or without a
     dictionary.  A broken record or archive raises ``BrokenArchive``.  A task
-    holds one archive in memory, so archives should stay below about 1 GB.
+    holds one archive in memory; those of ``write_archives`` are about 256 MB long at most, unless single records are larger.
     ``payloads=False`` checks payloads but leaves them out.
     """
 

@@ -44,6 +44,15 @@ def test_no_notice_is_missed_for_its_neighbours(spark):
     assert find_licenses(frame(spark, rows)).count() == len(rows)
 
 
+def test_scattered_shingles_are_no_notice(spark):
+    rng = random.Random(4)
+    words = LICENSE_NOTICES["GPL-3.0-or-later"].split()
+    pieces = [" ".join(words[i : i + 9]) for i in range(0, len(words), 5)]
+    rows = [(1, f" {prose(rng, 400)} ".join(pieces), None, None, None), (2, " ".join([prose(rng, 500), *words, prose(rng, 500)]), None, None, None)]
+    assert shingles(LICENSE_NOTICES["GPL-3.0-or-later"]) <= shingles(rows[0][1])
+    assert [(r.doc_id, r.license, r.first_word) for r in find_licenses(frame(spark, rows)).collect()] == [(2, "GPL-3.0-or-later", 500)]
+
+
 def test_notices_shorter_than_a_shingle(spark):
     texts = ["(c) Somebody. All rights\nreserved.", "all rights reserved", "All rights are reserved", "Copyleft", "All rights", None]
     rows = [(i, t, None, None, None) for i, t in enumerate(texts)]

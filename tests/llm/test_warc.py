@@ -36,6 +36,18 @@ def test_pages_come_back_whole(spark, scratch_dir):
             assert r.type == "revisit" and r.payload is None and r.refers_to == f"<urn:page:{original}>"
 
 
+@pytest.mark.parametrize("part_bytes, least", [(50, 10), (400, 4)])
+def test_long_partitions_make_several_archives(spark, scratch_dir, part_bytes, least):
+    rows = [(i, "u", f"<p>{i * i}</p>" * (i % 50), "x") for i in range(1500)]
+    warc.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), f"{scratch_dir}/a", part_bytes=part_bytes)
+    archives = spark.read.format("binaryFile").load(f"{scratch_dir}/a").select("content").collect()
+    assert len(archives) >= least
+    for a in archives:
+        assert len(a.content) <= 2 * warc.DICTIONARY_BYTES + warc.PARTS * (part_bytes + 600) and list(warc.read_frames(memoryview(a.content)))
+    got = warc.archive_catalogue(spark, f"{scratch_dir}/a").collect()
+    assert sorted((r.page_id, r.payload_bytes) for r in got) == [(i, len(html)) for i, _, html, _ in rows]
+
+
 def test_small_payloads_are_not_revisited(spark, scratch_dir):
     rows = [(1, "u", "ab", ""), (2, "u", "ab", ""), (3, "u", "abcdef", ""), (4, "u", "abcdef", "")]
     warc.write_archives(spark.createDataFrame(rows, PAGES), f"{scratch_dir}/a", min_revisit_bytes=3)
