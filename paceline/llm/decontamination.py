@@ -261,9 +261,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, window_words: int =
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """``docs`` without those that repeat a benchmark passage, all columns kept.
 
-    Documents are told apart by id and text together, so null and repeated ids are safe.
+    Documents are told apart by two hashes of id and text together, so null and repeated ids are safe.
     """
-    key = F.xxhash64("doc_id", "text")
-    found = find_benchmark_passages(docs.select(key.alias("doc_key"), "text"), items, window_words, keep=("doc_key",))
-    hit = found.filter(F.size("spans") > 0).select(F.col("doc_key").alias("key")).distinct()
-    return whole_rows(docs, key=key).join(hit, "key", "left_anti").select("row.*")
+    keys = {"key": F.xxhash64("doc_id", "text"), "other": F.xxhash64("text", "doc_id")}
+    found = find_benchmark_passages(docs.select(*[k.alias(n) for n, k in keys.items()], "text"), items, window_words, keep=tuple(keys))
+    hit = found.filter(F.size("spans") > 0).select(*keys).distinct()
+    return whole_rows(docs, **keys).join(hit, list(keys), "left_anti").select("row.*")
