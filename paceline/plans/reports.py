@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators import athletes as ath
-from paceline.operators import habits
+from paceline.operators import goals, habits
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
 from paceline.operators import quality as qual
@@ -330,3 +330,9 @@ def menus_trained_together(spark: SparkSession, root: str) -> DataFrame:
     """Sets of exercises that share at least 1% of all sessions, and how much more often than by chance."""
     checkpoint_base(spark)
     return habits.menus_trained_together(TableSet(spark, root).practice_menus)
+
+
+def goal_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How close each goal race's athlete came to the target time by race day, and when it was reached."""
+    t = TableSet(spark, root)
+    return goals.goal_progress(t.target_races, t.match_results)

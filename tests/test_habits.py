@@ -123,3 +123,16 @@ def test_sets_of_exercises_hold_their_subsets(spark, sf):
     for menus, n in got.items():
         assert list(menus) == sorted(menus)
         assert all(got[some] >= n for some in itertools.combinations(menus, len(menus) - 1) if len(some) > 1)
+
+
+def test_goals_count_marks_up_to_race_day(spark):
+    from paceline.operators.goals import goal_progress
+    from paceline.schemas import TARGET_RACES
+
+    marks = [("2023-05-01", 11.2), ("2023-09-01", 10.9), ("2024-04-01", 11.0), ("2024-05-20", 10.95), ("2024-05-21", 10.5), ("2024-13-01", 9.0)]
+    results = rows(spark, MATCH_RESULTS, *[
+        {"id": i, "user_id": 1, "event_name": "100m", "competition_name": "meet", "date": d, "time_seconds": m} for i, (d, m) in enumerate(marks)])
+    goals = [(1, 1, "2024-05-20", 11.0), (2, 1, "2024-05-20", 0.0), (3, 1, "2022-01-01", 11.0), (4, None, "2024-05-20", 11.0), (5, 1, "2024-05-20", 10.0)]
+    targets = rows(spark, TARGET_RACES, *[{"id": i, "user_id": u, "race_name": "goal", "race_date": D(d), "target_time": t} for i, u, d, t in goals])
+    got = {r.id: (r.pb, r.sb, r.gap, r.reached_on) for r in goal_progress(targets, results).collect()}
+    assert got == {1: (10.9, 10.95, pytest.approx(-0.1), D("2023-09-01")), 2: (10.9, 10.95, None, None), 3: (None,) * 4, 5: (10.9, 10.95, pytest.approx(0.9), None)}

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from paceline.operators import athletes as ath
-from paceline.operators import habits
+from paceline.operators import goals, habits
 from paceline.operators import history as hist
 from paceline.operators import peaking as pk
 from paceline.operators import quality as qual
@@ -70,6 +70,7 @@ CASES = {
     "sprint_condition_correlation": tr.SPRINT_CONDITION_CORRELATION_SQL,
     "training_load_ratio": habits.TRAINING_LOAD_RATIO_SQL,
     "practice_streaks": habits.PRACTICE_STREAKS_SQL,
+    "goal_progress": goals.GOAL_PROGRESS_SQL,
     "squad_summary": team.SQUAD_SUMMARY_SQL,
     "sheet_name_suggestions": sh.NAME_SUGGESTIONS_SQL,
 }
