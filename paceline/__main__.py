@@ -24,6 +24,7 @@ from paceline.plans import jobs, reports
 _JOBS = [
     "create_tables_in_scratch", "ingest_athlete_posts", "ingest_target_posts", "ingest_result_posts",
     "ingest_practice_posts", "load_meet_sheets", "apply_deletion_requests", "append_nutrition", "update_store", "mark_percentiles",
+    "clean_tables", "season_review",
     "export_athlete_profiles", "export_practice_documents", "peaking_report", "stream_submissions", "stream_meet_sheets",
     "stream_daily_training_load", "submission_activity", "live_personal_bests",
 ]

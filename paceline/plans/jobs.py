@@ -13,11 +13,13 @@ later runs add to it, and inputs that it has handled are skipped.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paceline.operators import cleaning, review
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
 from paceline.operators import team
@@ -143,9 +145,29 @@ def mark_percentiles(spark: SparkSession, root: str, store: str | None = None) -
     return team.mark_percentiles(held.read(standards.MARK_SUMMARIES))
 
 
+def clean_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish clean versions of the five tables together, and list the rows left out with the reason."""
+    checkpoint_base(spark)
+    t = TableSet(spark, root)
+    tables = {name: getattr(t, name) for name in STORED_TABLES}
+    held = TableStore.open(spark, store or scratch_folder(spark, "clean-tables"))
+    left_out = cleaning.rows_to_leave_out(tables).checkpoint()
+    held = held.commit(replaces=cleaning.clean_tables(tables, left_out))
+    lists = [held.read(cleaning.LEFT_OUT + name).select(F.lit(name).alias("table_name"), "id", "reason") for name in cleaning.SIFTED]
+    return reduce(DataFrame.unionByName, lists)
+
+
 # -- export ----------------------------------------------------------------------
 
 
+def season_review(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write a review of every athlete's every year as one JSON document each, and read them back."""
+    t = TableSet(spark, root)
+    out = folder or scratch_folder(spark, "season-reviews")
+    export.write_json_documents(review.season_review(t.athletes, t.match_results, t.practice_sessions, t.practice_menus), out)
+    return spark.read.schema(review.REVIEW).json(out)
+
+
 def export_athlete_profiles(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write one JSON document per athlete with its results and goal races; count them back."""
     t = TableSet(spark, root)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators import athletes as ath
-from paceline.operators import goals, habits
+from paceline.operators import forecast, goals, habits
 from paceline.operators import history as hist
 from paceline.operators import peaking as peak
 from paceline.operators import quality as qual
@@ -26,6 +26,8 @@ from paceline.sources.tables import TableSet
 # Reference date for season and countdown reports when none is given: the day
 # after the stored results end.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
+# Races from this day on are forecast from earlier ones when no day is given.
+FORECAST_AS_OF = dt.date(2026, 1, 1)
 
 
 def parse_result_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -336,3 +338,10 @@ def goal_progress(spark: SparkSession, root: str) -> DataFrame:
     """How close each goal race's athlete came to the target time by race day, and when it was reached."""
     t = TableSet(spark, root)
     return goals.goal_progress(t.target_races, t.match_results)
+
+
+def race_forecast(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
+    """Marks of the races from ``as_of`` on, forecast from athletes' form and training before."""
+    checkpoint_base(spark)
+    t = TableSet(spark, root)
+    return forecast.race_forecast(t.match_results, t.practice_sessions, t.practice_menus, as_of)
