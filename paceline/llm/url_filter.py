@@ -9,6 +9,7 @@ URLs they learn from.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -183,9 +184,14 @@ def balanced_threshold(histogram: list[tuple[int, int, int]]) -> float:
 
 
 def label_by_terms(pages: DataFrame, terms: tuple[str, ...] = REJECTED_TERMS) -> DataFrame:
-    """Training labels for URLs: ``rejected`` if a part of the host, between dots and hyphens, is one of ``terms``."""
-    parts = F.split(host_and_path(F.col("url"))[0], "[.-]")
-    return pages.select("url", F.arrays_overlap(parts, F.array(*map(F.lit, terms))).alias("rejected"))
+    """Training labels for URLs: ``rejected`` if a part of the host, between dots and hyphens, is one of ``terms``.
+
+    A host that only holds a term inside a longer part, such as ``casinowin`` or
+    ``alphabet``, has a NULL label: it teaches neither side, and the models judge it.
+    """
+    host = host_and_path(F.col("url"))[0]
+    part = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, terms)))
+    return pages.select("url", F.when(part, True).when(~host.rlike("|".join(map(re.escape, terms))), False).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], labelled: DataFrame) -> DataFrame:

@@ -77,9 +77,27 @@ def test_scores_come_from_exact_counts(spark):
 
 
 def test_labels_match_whole_parts_of_hosts(spark):
-    rows = [(0, "http://casino-win.com/", ""), (1, "http://casinova.com/casino", ""), (2, "http://m.bet.org", ""), (3, None, "")]
-    got = {r.url: r.rejected for r in label_by_terms(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert list(got.values())[:3] == [True, False, True]
+    expected = {
+        "http://casino-win.com/": True, "http://casinova.com/casino": None, "http://m.bet.org": True, "http://alphabet.org": None,
+        "http://maps.org/casino": False}
+    rows = [(i, url, "") for i, url in enumerate(expected)]
+    assert {r.url: r.rejected for r in label_by_terms(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
+def test_unwanted_hosts_without_a_listed_part_are_blocked(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(("ga", "ri", "ver", "mu", "sic", "ten", "lo", "ka")) for _ in range(3))
+    host = lambda term, between: between.join(rng.sample([term, word()], 2))
+    known = [f"http://{host(rng.choice(('casino', 'poker', 'viagra')), '-')}.example.com/{rng.randrange(999)}" for _ in range(400)]
+    clean = [f"http://{word()}-{word()}.example.com/{rng.randrange(999)}" for _ in range(1000)]
+    new = [f"http://{host(term, '')}.example.com/{rng.randrange(999)}" for term in ("casino", "poker", "viagra") for _ in range(20)]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(known + clean + new)], SCHEMA)
+    labels = label_by_terms(pages)
+    assert {r.rejected for r in labels.collect() if r.url in new} == {None}
+    blocked = {r.page_id for r in judge_urls(pages, [], labels).collect() if r.verdict == BLOCK}
+    first = len(known) + len(clean)
+    assert sum(i >= first for i in blocked) >= 0.9 * len(new)
+    assert sum(len(known) <= i < first for i in blocked) <= 0.02 * len(clean)
 
 
 def test_nothing_to_learn_from(spark):
