@@ -34,6 +34,19 @@ def test_plan_has_no_pairs_python_or_single_partition(spark, sf, name):
     assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
 
 
+WINDOW_REPORTS = ["nutrition_matrix"]
+
+
+@pytest.mark.parametrize("name", WINDOW_REPORTS)
+def test_race_windows_are_not_sent_whole_to_every_task(spark, sf, name):
+    lines = physical(getattr(reports, name)(spark, sf)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+            assert not any("Generate explode" in x for x in lines[at:end]), f"{name} broadcasts race windows"
+
+
 def test_paging_gathers_only_counts(spark, sf):
     plan = physical(reports.page_athletes(spark, sf, 0, 100))
     assert plan.count("SinglePartition") == 1  # the counts per run of ids
