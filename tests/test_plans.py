@@ -34,7 +34,7 @@ def test_plan_has_no_pairs_python_or_single_partition(spark, sf, name):
     assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
 
 
-WINDOW_REPORTS = ["nutrition_matrix", "peaking_daily", "pre_race_load_totals", "races_without_practice", "pre_race_window", "pre_race_diary"]
+WINDOW_REPORTS = ["nutrition_matrix", "peaking_series", "peaking_daily", "pre_race_load_totals", "races_without_practice", "pre_race_window", "pre_race_diary"]
 
 
 @pytest.mark.parametrize("name", WINDOW_REPORTS)
