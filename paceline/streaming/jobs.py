@@ -123,7 +123,9 @@ def start_daily_load_stream(
     -- including days of earlier sessions that receive late menus -- and
     recomputes those days in one published change.  Menus are stored with
     their session's day, so a batch reads back the touched months alone; menus
-    that arrive before their session are kept apart until it comes.
+    that arrive before their session are kept apart until it comes.  A batch is
+    read again from its compact files where it is needed: kept in memory, one
+    task's part of it would take many times its size.
     """
     TableStore.open(spark, store_root)
     s_struct = F.struct(*[F.col(f.name) for f in PRACTICE_SESSIONS.fields])
@@ -137,14 +139,13 @@ def start_daily_load_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
         store = TableStore.open(spark, store_root)
         seen_s = store.read(SEEN_SESSIONS) if store.has(SEEN_SESSIONS) else spark.createDataFrame([], PRACTICE_SESSIONS)
         placed = store.read(PLACED_MENUS) if store.has(PLACED_MENUS) else spark.createDataFrame([], owned)
         waiting = store.read(WAITING_MENUS) if store.has(WAITING_MENUS) else spark.createDataFrame([], PRACTICE_MENUS)
-        new_s = without_seen(rows.filter(F.col("s").isNotNull()).select("s.*").dropDuplicates(["id"]),
+        new_s = without_seen(batch.filter(F.col("s").isNotNull()).select("s.*").dropDuplicates(["id"]),
                              seen_s, ["id"]).checkpoint()
-        new_m = without_seen(rows.filter(F.col("m").isNotNull()).select("m.*").dropDuplicates(["id"]),
+        new_m = without_seen(batch.filter(F.col("m").isNotNull()).select("m.*").dropDuplicates(["id"]),
                              placed.select("id").unionByName(waiting.select("id")), ["id"])
         all_s = seen_s.unionByName(new_s)
         open_m = new_m.unionByName(waiting).checkpoint()
@@ -159,7 +160,6 @@ def start_daily_load_stream(
             appends={SEEN_SESSIONS: new_s, PLACED_MENUS: now_placed},
             replaces={WAITING_MENUS: matched.filter("__arrived IS NULL").select(*PRACTICE_MENUS.fieldNames())})
         _compact_grown(merged)
-        rows.unpersist()
 
     return _start(sessions.unionByName(menus), handle, checkpoint, available_now, "daily_load")
 

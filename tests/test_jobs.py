@@ -277,6 +277,15 @@ def test_daily_load_stream_with_menus_before_sessions(spark, scratch_dir, small)
     assert_same_rows(TableStore.open(spark, store_root).read(DAILY_TABLE), DAILY_TRAINING_LOAD_SQL, small)
 
 
+def test_daily_load_stream_keeps_no_batch_in_memory(spark, small, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: kept.append(self.columns) or persist(self, *a))
+    assert jobs.stream_daily_training_load(spark, small).count() > 0
+    assert kept == []
+
+
 def test_deletion_rewrites_only_directories_it_touches(spark, scratch_dir, small):
     t = TableSet(spark, small)
     store = sheet_loads.load_sheets(_store(spark, scratch_dir, small), t.meet_sheet_rows)
