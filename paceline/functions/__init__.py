@@ -1,6 +1,6 @@
 """Column expressions shared by the reports."""
 
-from paceline.functions.days import academic_year, enrollment_start, parse_day, window_days
+from paceline.functions.days import academic_year, enrollment_start, parse_day
 from paceline.functions.labels import fill_placeholder, fill_placeholders
 from paceline.functions.loads import lift_label, sprint_load, weight_load
 from paceline.functions.marks import best_of, is_field_event, is_valid_status, result_outcome, wind_text
@@ -10,6 +10,6 @@ from paceline.functions.text import blank_to_null, date_text, decimal_text, has_
 __all__ = [
     "academic_year", "best_of", "best_rep_time", "blank_to_null", "date_text", "decimal_text",
     "enrollment_start", "has_text", "is_field_event", "is_valid_status", "lift_label", "parse_day",
-    "result_outcome", "sprint_load", "strip", "weight_load", "wind_text", "window_days",
+    "result_outcome", "sprint_load", "strip", "weight_load", "wind_text",
     "fill_placeholder", "fill_placeholders",
 ]

@@ -31,9 +31,3 @@ def academic_year(day) -> Column:
     """The school year a day belongs to: years start on 1 April."""
     d = _c(day)
     return F.when(F.month(d) >= 4, F.year(d)).otherwise(F.year(d) - 1)
-
-
-def window_days(day, days_before: int) -> Column:
-    """Array of the dates from ``day - days_before`` through ``day``, both included."""
-    d = _c(day)
-    return F.sequence(F.date_sub(d, days_before), d)

@@ -9,8 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions import is_valid_status, parse_day, window_days
-from paceline.operators.peaking import WINDOW_DAYS_BEFORE
+from paceline.functions import is_valid_status, parse_day
+from paceline.operators.peaking import in_windows
 from paceline.operators.training import daily_training_load
 
 FORM = ["known", "usual", "latest"]
@@ -51,9 +51,9 @@ def _form(races: DataFrame, as_of: dt.date) -> DataFrame:
 
 def _training(days: DataFrame, sessions: DataFrame, menus: DataFrame) -> DataFrame:
     """Practice in the 15 days up to each race day of an athlete; no row without any."""
-    window = days.select("user_id", "day").distinct().withColumn("date", F.explode(window_days("day", WINDOW_DAYS_BEFORE)))
+    race_days = days.select("user_id", F.col("day").alias("race_day")).distinct()
     load = lambda c: F.log1p(F.greatest(F.sum(c), F.lit(0.0)))
-    return window.join(daily_training_load(sessions, menus), ["user_id", "date"]).groupBy("user_id", "day").agg(
+    return in_windows(race_days, daily_training_load(sessions, menus)).groupBy("user_id", F.col("race_day").alias("day")).agg(
         F.count(F.lit(1)).cast("double").alias("practice_days"), load("sprint_load").alias("sprint"), load("weight_load").alias("weight"),
         F.avg(F.when(F.col("sleep_hours").between(1, 24), F.col("sleep_hours"))).alias("sleep"))
 

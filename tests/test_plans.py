@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from paceline.functions import parse_day
+from paceline.operators import forecast
 from paceline.plans import reports
+from paceline.sources.tables import TableSet
 
 REPORTS = [
     "best_marks", "personal_best", "season_best", "university_best", "yearly_bests", "athlete_events",
@@ -39,7 +42,17 @@ WINDOW_REPORTS = ["nutrition_matrix", "peaking_series", "peaking_daily", "pre_ra
 
 @pytest.mark.parametrize("name", WINDOW_REPORTS)
 def test_race_windows_are_not_sent_whole_to_every_task(spark, sf, name):
-    lines = physical(getattr(reports, name)(spark, sf)).splitlines()
+    assert_windows_are_shuffled(getattr(reports, name)(spark, sf), name)
+
+
+def test_training_before_forecast_races_is_not_sent_whole_to_every_task(spark, sf):
+    t = TableSet(spark, sf)
+    days = t.match_results.select("user_id", parse_day("date").alias("day"))
+    assert_windows_are_shuffled(forecast._training(days, t.practice_sessions, t.practice_menus), "race_forecast")
+
+
+def assert_windows_are_shuffled(report, name):
+    lines = physical(report).splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
     for at, line in enumerate(lines):
         if "BroadcastExchange" in line:
