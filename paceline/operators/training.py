@@ -128,9 +128,11 @@ def daily_training_load(sessions: DataFrame, menus: DataFrame) -> DataFrame:
     Menus are reduced to one row per session before the join, and sessions to
     one row per day with partial aggregation, so neither a session with many
     menus nor an athlete with many sessions concentrates work in one task.
+    The join is shuffled: there is a load for nearly every session, many times
+    larger in memory than the files let Spark expect.
     """
     per_session = _sessions(sessions, "user_id", "date", *CONDITION_COLUMNS).join(
-        session_loads(menus), "session_id", "left"
+        session_loads(menus).hint("merge"), "session_id", "left"
     )
     return per_session.groupBy("user_id", "date").agg(
         F.coalesce(F.sum("sprint_load"), F.lit(0.0)).alias("sprint_load"),

@@ -45,6 +45,11 @@ def test_race_windows_are_not_sent_whole_to_every_task(spark, sf, name):
     assert_windows_are_shuffled(getattr(reports, name)(spark, sf), name)
 
 
+@pytest.mark.parametrize("name", ["daily_training_load", "peaking_daily", "peaking_series"])
+def test_session_loads_are_not_sent_whole_to_every_task(spark, sf, name):
+    assert "BroadcastExchange" not in physical(getattr(reports, name)(spark, sf)), f"{name} broadcasts session loads"
+
+
 def test_training_before_forecast_races_is_not_sent_whole_to_every_task(spark, sf):
     t = TableSet(spark, sf)
     days = t.match_results.select("user_id", parse_day("date").alias("day"))
